@@ -26,6 +26,9 @@ ZERO_MEANS_NULL = {"nationality", "position"}
 _QUOTED = r'"(?:[^"\\]|\\.)*"'
 _FIELD = rf"({_QUOTED}|[^,\"]*)"
 LINE_PATTERN = "^" + ",".join([_FIELD] * len(FIELDS)) + "$"
+# One field with the comma before it; on a line of the right shape the
+# successive matches are exactly its fields, in order.
+FIELD_PATTERN = rf"(?:^|,)({_QUOTED}|[^,\"]*)"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 FILE_PATTERN = r"^squad_([0-9]+)_([0-9]+)( \(1\))?\.csv$"
 
@@ -45,25 +48,40 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, line, season, is_copy, ``raw_<field>`` for
     the 16 fields, and ``ok`` when the line has 16 fields and the integer
-    fields hold integers that fit their types.
+    fields hold integers that fit their types. The integer check runs as
+    one higher-order function over the field array, so the plan refers to
+    the split line once instead of once per field.
     """
     non_empty = lines.filter(F.trim(F.col("line")) != "")
-    raw = [F.regexp_extract("line", LINE_PATTERN, i + 1).alias(f"raw_{f}") for i, f in enumerate(FIELDS)]
-    df = non_empty.select(
+    split = non_empty.select(
         "file_name",
         "line_no",
         "line",
         F.regexp_extract("file_name", FILE_PATTERN, 1).try_cast("int").alias("season"),
         (F.regexp_extract("file_name", FILE_PATTERN, 3) != "").alias("is_copy"),
         F.col("line").rlike(LINE_PATTERN).alias("shape_ok"),
-        *raw,
+        F.regexp_extract_all("line", F.lit(FIELD_PATTERN), 1).alias("fields"),
     )
-    ok = F.col("shape_ok") & F.col("season").isNotNull()
-    for name, dtype in schemas.PLAYER_COLUMNS:
-        if name in FIELDS and name not in TEXT_FIELDS:
-            rc = F.col(f"raw_{name}")
-            ok = ok & rc.rlike(INTEGER_PATTERN) & rc.try_cast(dtype).isNotNull()
-    return df.withColumn("ok", ok)
+    types = dict(schemas.PLAYER_COLUMNS)
+    checks = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(types[f].simpleString()).alias("t"))
+        for i, f in enumerate(FIELDS) if f not in TEXT_FIELDS
+    ])
+
+    def integer_ok(check: Column) -> Column:
+        value = F.get(F.col("fields"), check.getField("i"))
+        fits = F.when(check.getField("t") == "bigint", value.try_cast("long").isNotNull()).otherwise(
+            value.try_cast("int").isNotNull()
+        )
+        return value.rlike(INTEGER_PATTERN) & fits
+
+    flagged = split.select(
+        "file_name", "line_no", "line", "season", "is_copy", "fields",
+        (F.col("shape_ok") & F.col("season").isNotNull() & (F.size("fields") == len(FIELDS))
+         & F.forall(checks, integer_ok)).alias("ok"),
+    )
+    raw = [F.get(F.col("fields"), i).alias(f"raw_{f}") for i, f in enumerate(FIELDS)]
+    return flagged.select("file_name", "line_no", "line", "season", "is_copy", "ok", *raw)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
