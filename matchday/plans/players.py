@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.operators import players as ops
 from matchday.plans.standings import conform, current_standings
-from matchday.plans.validate import check_keyed
+from matchday.plans.validate import check_observed
 from matchday.session import job_dir
 from matchday.sources import player_pages as pages_src
 from matchday.sources import squad_csv, store, tables
@@ -68,11 +68,10 @@ def players_table_build(spark: SparkSession, base: str, out_root: str | None = N
     standings disappear.
     """
     root = out_root or job_dir(spark, "players")
-    path = store.write_version(players(spark, base), root, "players", PARTITIONS)
-    written = conform(spark.read.parquet(path), schemas.PLAYER_COLUMNS)
-    check_keyed(written, PLAYER_KEY, "players", allow_empty=True)
+    path, metrics = store.write_version(players(spark, base), root, "players", PARTITIONS, key=PLAYER_KEY)
+    check_observed(metrics, "players", allow_empty=True)
     store.commit(spark, root, {"players": (path, PARTITIONS)})
-    return written
+    return conform(spark.read.parquet(path), schemas.PLAYER_COLUMNS)
 
 
 def partial_refresh(

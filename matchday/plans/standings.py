@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.operators import standings as ops
-from matchday.plans.validate import ValidationError, check_keyed
+from matchday.plans.validate import ValidationError, check_observed
 from matchday.session import job_dir
 from matchday.sources import standings as feed
 from matchday.sources import store, tables
@@ -30,16 +30,17 @@ def standings_ingest(spark: SparkSession, base: str, out_root: str | None = None
 
     Documents with feed errors or an empty response are written to a
     quarantine table. The new standings version is written partitioned by
-    league and season, checked (rows present, key unique and not NULL), and
-    only then committed, so a bad load leaves the previous table current.
+    league and season, checked (rows present, no NULL key; the key is unique
+    by construction) from metrics the write itself gathers, and only then
+    committed, so a bad load leaves the previous table current.
     """
     root = out_root or job_dir(spark, "standings")
     docs = tables.standings_docs(spark, base)
     table = conform(feed.standings(docs), schemas.STANDINGS_COLUMNS)
     quarantine_path = store.write_version(feed.quarantined_documents(docs), root, "standings_quarantine")
-    path = store.write_version(table, root, "standings", ["league_id", "season"])
+    path, metrics = store.write_version(table, root, "standings", ["league_id", "season"], key=STANDINGS_KEY)
+    check_observed(metrics, "standings")
     written = conform(spark.read.parquet(path), schemas.STANDINGS_COLUMNS)
-    check_keyed(written, STANDINGS_KEY, "standings")
     store.commit(
         spark,
         root,

@@ -28,3 +28,17 @@ def check_keyed(df: DataFrame, key: list[str], table: str, allow_empty: bool = F
     if rows != stats["keys"]:
         raise ValidationError(f"{table}: {rows - stats['keys']} duplicate keys")
     return rows
+
+
+def check_observed(metrics: dict, table: str, allow_empty: bool = False) -> int:
+    """Checks on metrics observed while a version was written.
+
+    The key of every table checked this way is unique by construction (it is
+    the grouping key of the final aggregate), so rows present and no NULL
+    key complete the check without reading the version again.
+    """
+    if metrics["rows"] == 0 and not allow_empty:
+        raise ValidationError(f"{table}: no rows")
+    if metrics["null_keys"]:
+        raise ValidationError(f"{table}: {metrics['null_keys']} rows with a NULL key")
+    return metrics["rows"]

@@ -29,6 +29,8 @@ def local_session(cores: int = 8, app: str = "matchday") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "8g")
+        # Task outputs are moved into place once, at task commit.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)

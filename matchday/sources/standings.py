@@ -23,20 +23,34 @@ SIDE_FIELDS = [
 ]
 
 
+def _league(field: str) -> Column:
+    """``response[0].league.<field>``, written so that Parquet reads only that field."""
+    return F.get(F.col("response.league").getField(field), 0)
+
+
 def is_valid(docs: DataFrame) -> Column:
     """A document is usable when it has no feed errors and a non-empty response."""
-    return (F.size("errors") == 0) & (F.size("response") > 0)
+    return (F.size("errors") == 0) & (F.size(F.col("response.league.id")) > 0)
+
+
+def document_heads(docs: DataFrame) -> DataFrame:
+    """Valid documents' fetch, league and season only; the scan skips the payload."""
+    return docs.filter(is_valid(docs)).select(
+        "fetch_id",
+        "fetched_at",
+        _league("id").alias("league_id"),
+        _league("season").alias("season"),
+    )
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:
-    """Valid documents with their league and season from ``response[0].league``."""
-    league = F.get(F.col("response"), 0).getField("league")
+    """Valid documents with their league, season and standings groups."""
     return docs.filter(is_valid(docs)).select(
         "fetch_id",
         "fetched_at",
-        league.getField("id").alias("league_id"),
-        league.getField("season").alias("season"),
-        league.getField("standings").alias("standings"),
+        _league("id").alias("league_id"),
+        _league("season").alias("season"),
+        _league("standings").alias("standings"),
     )
 
 
@@ -50,7 +64,7 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def current_fetches(valid: DataFrame) -> DataFrame:
+def current_fetches(heads: DataFrame) -> DataFrame:
     """The fetch_id of the current snapshot of every league-season.
 
     A grouped ``max_by`` keeps a partial aggregate per task before the
@@ -58,8 +72,7 @@ def current_fetches(valid: DataFrame) -> DataFrame:
     costs one small row per task, not one task holding all of them.
     """
     return (
-        valid.select("fetch_id", "fetched_at", "league_id", "season")
-        .groupBy("league_id", "season")
+        heads.groupBy("league_id", "season")
         .agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
     )
 
@@ -72,9 +85,8 @@ def current_documents(docs: DataFrame) -> DataFrame:
     small side adaptive execution broadcasts after measuring it. Re-saved
     copies of the chosen fetch are collapsed to one.
     """
-    valid = valid_documents(docs)
-    chosen = current_fetches(valid).select("fetch_id")
-    return valid.join(chosen, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    chosen = current_fetches(document_heads(docs)).select("fetch_id")
+    return valid_documents(docs).join(chosen, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
 
 
 def _entry_columns(entry: Column, prefix_sides: dict[str, str] = SIDES) -> list[Column]:

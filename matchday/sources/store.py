@@ -13,7 +13,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,14 +37,30 @@ def write_version(
     table: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
-) -> str:
+    key: list[str] | None = None,
+) -> str | tuple[str, dict]:
     """Write ``df`` as a new version folder of ``table``; returns its path.
 
     Partitioned writes are rebalanced on the partition columns first, so
     each partition folder gets few files while adaptive execution splits a
     partition value that holds an outsized share of the rows.
+
+    With ``key``, the write also observes the row count and the rows with a
+    NULL key column, gathered by the write job itself, and returns
+    ``(path, {"rows": ..., "null_keys": ...})``.
     """
     path = os.path.join(root, table, _new_id())
+    observation = None
+    if key:
+        observation = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
+        null_key = F.lit(False)
+        for k in key:
+            null_key = null_key | F.col(k).isNull()
+        df = df.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.when(null_key, 1).otherwise(0)).alias("null_keys"),
+        )
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
@@ -52,6 +68,9 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if observation is not None:
+        metrics = observation.get
+        return path, {"rows": metrics.get("rows") or 0, "null_keys": metrics.get("null_keys") or 0}
     return path
 
 

@@ -97,12 +97,23 @@ def test_form_points_and_rank(spark):
     assert got == {10: (10, 2), 11: (13, 1), 12: (5, 4), 13: (None, None), 14: (10, 2)}
 
 
-def test_ingest_refuses_empty_input_and_keeps_old_table(spark, scratch):
-    docs = frame(spark, [doc(1, day(0), 100, 2021, [[entry(1, 10, "A", 3)]], errors=["down"])])
-    table = feed.standings(docs)
+def test_ingest_refuses_input_without_valid_documents_and_keeps_old_table(spark, scratch):
+    import os
+
+    from matchday.sources import store
+
+    good_dir, bad_dir, out = (os.path.join(scratch, d) for d in ("good", "bad", "out"))
+    frame(spark, [doc(1, day(0), 100, 2021, [[entry(1, 10, "A", 3)]])]).write.parquet(
+        os.path.join(good_dir, "standings_docs.parquet")
+    )
+    frame(spark, [doc(2, day(1), 100, 2021, [[entry(1, 10, "B", 3)]], errors=["down"])]).write.parquet(
+        os.path.join(bad_dir, "standings_docs.parquet")
+    )
+    first = jobs.standings_ingest(spark, good_dir, out)
+    assert [r.team for r in first.collect()] == ["A"]
     with pytest.raises(ValidationError):
-        from matchday.plans.validate import check_keyed
-        check_keyed(table, ["league_id", "season", "team_id"], "standings")
+        jobs.standings_ingest(spark, bad_dir, out)
+    assert [r.team for r in store.read_current(spark, out, "standings").collect()] == ["A"]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
