@@ -146,3 +146,14 @@ def account_batch_apply(spark: SparkSession, base: str, out_root: str | None = N
     accounts, requests = _inputs(spark, base)
     result, rejected = changes.batch_apply(accounts, requests, latest_season_teams(spark, base))
     return _publish_accounts(spark, result, "account_batch", out_root, {"rejected_requests": rejected})
+
+
+def sequential_request_replay(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Replay every request alone, in request order, and write the final accounts table."""
+    from matchday.operators import replay as replay_ops
+    from matchday.session import shared_dir
+
+    shared_dir(spark)
+    accounts, requests = _inputs(spark, base)
+    result = replay_ops.replay(accounts, requests, latest_season_teams(spark, base))
+    return _publish_accounts(spark, result, "account_replay", out_root)
