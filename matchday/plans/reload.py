@@ -38,7 +38,7 @@ def reload_tables(spark: SparkSession, base: str, warehouse: str | None = None)
     )
     check_observed(p_metrics, "players", allow_empty=True)
     versions = {"standings": (s_path, ["league_id", "season"]), "players": (p_path, PLAYERS_PARTITIONS)}
-    known = {r.table_name for r in store.current_versions(spark, root).collect()} if _has_log(spark, root) else set()
+    known = {r.table_name for r in store.current_versions(spark, root).collect()}
     if "accounts" not in known:
         versions["accounts"] = (os.path.join(base, "accounts.parquet"), None)
     store.commit(spark, root, versions)
@@ -49,14 +49,6 @@ def reload_tables(spark: SparkSession, base: str, warehouse: str | None = None)
     )
 
 
-def _has_log(spark: SparkSession, root: str) -> bool:
-    try:
-        store.current_versions(spark, root).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def table_create_append(spark: SparkSession, base: str, location: str | None = None,
                         name: str = "league_standings") -> DataFrame:
     """Create the fixed-schema standings table if absent, then append the current standings.

@@ -34,12 +34,15 @@ def requests_stream_ingest(
 
 def login_failures_windowed(
     spark: SparkSession, base: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
-    file_glob: str = REQUEST_LOG,
+    file_glob: str = REQUEST_LOG, accounts_dir: str | None = None,
 ) -> DataFrame:
-    """Log-in attempts and failures per username in 10-minute windows with a failure."""
+    """Log-in attempts and failures per username in 10-minute windows with a failure.
+
+    ``accounts_dir`` holds the stored accounts; it defaults to ``base``.
+    """
     root = out_root or job_dir(spark, "login_failures")
     stream = rs.request_stream(spark, base, file_glob, max_files_per_trigger)
-    counts = rs.login_failure_counts(stream, tables.accounts(spark, base))
+    counts = rs.login_failure_counts(stream, tables.accounts(spark, accounts_dir or base))
     path = os.path.join(root, "updates")
     rs.run_to_end(rs.start_upserts(counts, path, os.path.join(root, "_checkpoint")))
     current = rs.read_upserts(spark, path, ["window_start", "window_end", "username"])
@@ -74,3 +77,28 @@ def action_counts_hourly(
         users = reqs.select(*key).withColumn("users", F.lit(0).cast("long")).limit(0)
     joined = reqs.join(users, key, "left")
     return joined.select(*key, "requests", F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"))
+
+
+def account_requests_stream_apply(
+    spark: SparkSession, base: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str = REQUEST_LOG, accounts_dir: str | None = None,
+) -> DataFrame:
+    """Apply the request stream to the accounts table; returns the current accounts table.
+
+    ``accounts_dir`` holds the stored accounts and standings feed; it
+    defaults to ``base``, the folder of the request log.
+    """
+    from matchday.operators.accounts import latest_season_teams
+    from matchday.plans.standings import current_standings
+    from matchday.session import shared_dir
+    from matchday.sources import store
+    from matchday.streaming import accounts_apply
+
+    shared_dir(spark)
+    tables_dir = accounts_dir or base
+    root = out_root or job_dir(spark, "accounts_stream")
+    teams = latest_season_teams(current_standings(spark, tables_dir)).checkpoint()
+    initial = tables.accounts(spark, tables_dir)
+    stream = rs.request_stream(spark, base, file_glob, max_files_per_trigger)
+    rs.run_to_end(accounts_apply.start(stream, root, os.path.join(root, "_checkpoint"), initial, teams))
+    return accounts_apply.current_accounts(spark, root, initial)

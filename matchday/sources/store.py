@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 LOG_SCHEMA = T.StructType(
     [
@@ -89,7 +90,10 @@ def commit(spark: SparkSession, root: str, versions: dict[str, tuple[str, list[s
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every committed table under ``root``."""
-    log = spark.read.schema(LOG_SCHEMA).json(os.path.join(root, "_commits"))
+    try:
+        log = spark.read.schema(LOG_SCHEMA).json(os.path.join(root, "_commits"))
+    except AnalysisException:
+        log = spark.createDataFrame([], LOG_SCHEMA)
     return log.groupBy("table_name").agg(
         F.max_by(F.struct("path", "partition_by"), "commit_id").alias("v")
     ).select("table_name", "v.path", "v.partition_by")
