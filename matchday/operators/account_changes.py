@@ -242,9 +242,10 @@ def batch_apply(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame
     claim the same username go to the smaller request_id. ``rejected`` lists
     every changing request that was not applied, with a reason.
     """
+    requests = distinct_requests(requests).filter(F.col("action").isin(MUTATING_ACTIONS)).persist()
     users = new_user_rows(accounts, requests)
     admins = new_admin_rows(accounts, requests)
-    removed = deletions(requests).unionByName(admin_removals(accounts, requests)).distinct()
+    removed = deletions(requests).unionByName(admin_removals(accounts, requests)).distinct().persist()
     teams = team_changes(accounts, requests, valid_teams).join(removed, "user_id", "left_anti")
     passwords = password_changes(accounts, requests).join(removed, "user_id", "left_anti")
     names = renames(accounts, requests).join(removed, "user_id", "left_anti")
@@ -255,11 +256,15 @@ def batch_apply(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame
         .unionByName(names.select(F.col("new_username").alias("username"), "request_id"))
     )
     winners = claims.groupBy("username").agg(F.min("request_id").alias("request_id"))
-    users = users.join(winners, ["username", "request_id"], "left_semi")
-    admins = admins.join(winners, ["username", "request_id"], "left_semi")
+    # The accepted changes feed both the new table and the rejected list;
+    # they are small and cached for the second use.
+    users = users.join(winners, ["username", "request_id"], "left_semi").persist()
+    admins = admins.join(winners, ["username", "request_id"], "left_semi").persist()
     names = names.join(
         winners.withColumnRenamed("username", "new_username"), ["new_username", "request_id"], "left_semi"
-    )
+    ).persist()
+    teams = teams.persist()
+    passwords = passwords.persist()
 
     changes = fold_changes(removed=removed, teams=teams, passwords=passwords, names=names)
     result = apply_changes(accounts, changes, users.unionByName(admins))

@@ -71,9 +71,8 @@ def credential_match(accounts: DataFrame, requests: DataFrame) -> DataFrame:
 def list_admins(accounts: DataFrame) -> DataFrame:
     """Administrator accounts without their credentials."""
     return (
-        accounts.filter(F.col("role") == "admin")
+        distinct_rows(accounts.filter(F.col("role") == "admin"))
         .select("user_id", "username", "first_name", "last_name", "team_id", "role")
-        .distinct()
     )
 
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from matchday.functions import parse_int_text
 from matchday.operators.account_changes import NEW_ID_OFFSET
 from matchday.operators.accounts import ACCOUNT_COLUMNS, NO_TEAM, distinct_requests
+from matchday.session import materialize
 
 BEFORE_ALL = -1
 CHANGING = [
@@ -169,11 +170,7 @@ def _fold_groups(df: DataFrame, key: str, order: list[str], fold, schema: str) -
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder once and cut its lineage."""
-    df.persist()
-    try:
-        return df.checkpoint()
-    finally:
-        df.unpersist()
+    return materialize(df)
 
 
 def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame, max_rounds: int = 50) -> DataFrame:

@@ -157,3 +157,10 @@ def sequential_request_replay(spark: SparkSession, base: str, out_root: str | No
     accounts, requests = _inputs(spark, base)
     result = replay_ops.replay(accounts, requests, latest_season_teams(spark, base))
     return _publish_accounts(spark, result, "account_replay", out_root)
+
+
+def rejected_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Changing requests that one mixed batch of the whole log would not apply, with a reason."""
+    accounts, requests = _inputs(spark, base)
+    _, rejected = changes.batch_apply(accounts, requests, latest_season_teams(spark, base))
+    return rejected

@@ -147,3 +147,8 @@ def standings_json_export(spark: SparkSession, base: str, out_root: str | None =
 
 
 __all__ = ["ValidationError"]
+
+
+def standings_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Saved standings documents held back: feed errors or an empty response."""
+    return feed.quarantined_documents(tables.standings_docs(spark, base))

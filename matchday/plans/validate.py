@@ -31,11 +31,11 @@ def check_keyed(df: DataFrame, key: list[str], table: str, allow_empty: bool = F
 
 
 def check_observed(metrics: dict, table: str, allow_empty: bool = False) -> int:
-    """Checks on metrics observed while a version was written.
+    """Checks on the key metrics of a written version.
 
     The key of every table checked this way is unique by construction (it is
     the grouping key of the final aggregate), so rows present and no NULL
-    key complete the check without reading the version again.
+    key complete the check.
     """
     if metrics["rows"] == 0 and not allow_empty:
         raise ValidationError(f"{table}: no rows")

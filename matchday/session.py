@@ -69,3 +69,17 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), "jobs", job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    The frame is cached while the checkpoint is written so it is computed
+    once; the checkpoint itself survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()

@@ -13,7 +13,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -46,22 +46,11 @@ def write_version(
     each partition folder gets few files while adaptive execution splits a
     partition value that holds an outsized share of the rows.
 
-    With ``key``, the write also observes the row count and the rows with a
-    NULL key column, gathered by the write job itself, and returns
-    ``(path, {"rows": ..., "null_keys": ...})``.
+    With ``key``, the row count and the rows with a NULL key column are
+    read back from the written files, and ``(path, {"rows": ...,
+    "null_keys": ...})`` is returned.
     """
     path = os.path.join(root, table, _new_id())
-    observation = None
-    if key:
-        observation = Observation(f"{table}-{uuid.uuid4().hex[:8]}")
-        null_key = F.lit(False)
-        for k in key:
-            null_key = null_key | F.col(k).isNull()
-        df = df.observe(
-            observation,
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(null_key, 1).otherwise(0)).alias("null_keys"),
-        )
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
@@ -69,12 +58,27 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    if observation is not None:
-        metrics = observation.get
-        return path, {"rows": metrics.get("rows") or 0, "null_keys": metrics.get("null_keys") or 0}
+    if key:
+        written = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+        return path, key_metrics(written, key)
     return path
 
 
+def key_metrics(written: DataFrame, key: list[str]) -> dict:
+    """Row count and rows with a NULL key column of a written version.
+
+    Only the key columns are read back.
+    """
+    null_key = F.lit(False)
+    for k in key:
+        null_key = null_key | F.col(k).isNull()
+    row = written.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(null_key, 1).otherwise(0)).alias("null_keys"),
+    ).first()
+    return {"rows": row["rows"] or 0, "null_keys": row["null_keys"] or 0}
+
+
 def commit(spark: SparkSession, root: str, versions: dict[str, tuple[str, list[str] | None]]) -> str:
     """Make the given versions current together with one appended log row set."""
     commit_id = _new_id()

@@ -206,3 +206,49 @@ def test_active_users_daily_counts_distinct_users(spark):
     assert (got.requests, got.active_users) == (4, 2)
     approx = activity.active_users_daily_approx(reqs).first()
     assert approx.active_users_estimate == 2.0
+
+
+ACCOUNT_SQL_CASES = [
+    ("list_admins", "list_admins", False),
+    ("users_without_team", "users_without_team", False),
+    ("accounts_clean_load", "accounts_clean_load", False),
+    ("credential_match", "credential_match", False),
+    ("username_conflicts", "username_conflicts", False),
+    ("user_id_collisions", "user_id_collisions", False),
+    ("delete_users", "delete_users", False),
+    ("register_users", "register_users", False),
+    ("fans_per_team", "fans_per_team", True),
+    ("stale_favourite_teams", "stale_favourite_teams", True),
+    ("favourite_team_stats", "favourite_team_stats", True),
+]
+
+
+import pytest  # noqa: E402
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,needs_standings", ACCOUNT_SQL_CASES)
+def test_account_jobs_match_reference_sql(spark, data_root, scratch, name, job, sql, needs_standings):
+    import os
+
+    from matchday.plans import accounts as jobs
+    from matchday.plans import sql as reference_sql
+    from tests.helpers import assert_same_rows, duckdb_rows
+
+    base = os.path.join(data_root, name)
+    text = reference_sql.load(sql)
+    if needs_standings:
+        text = reference_sql.with_current_standings(text)
+    fn = getattr(jobs, job)
+    writes = job in {"accounts_clean_load", "delete_users", "register_users"}
+    got = fn(spark, base, scratch) if writes else fn(spark, base)
+    assert_same_rows(got.collect(), duckdb_rows(base, text))
+
+
+def test_active_users_daily_matches_reference_sql(spark, sf001):
+    from matchday.plans import activity as jobs
+    from matchday.plans import sql as reference_sql
+    from tests.helpers import assert_same_rows, duckdb_rows
+
+    assert_same_rows(jobs.active_users_daily(spark, sf001).collect(),
+                     duckdb_rows(sf001, reference_sql.load("active_users_daily")))
