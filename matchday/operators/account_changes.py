@@ -53,9 +53,10 @@ def new_user_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Accepted sign-ups as new rows, with their request_id.
 
     A sign-up is accepted when no stored row has exactly its username and it
-    is the first sign-up for that username. Empty fields are accepted.
+    is the first sign-up for that username. Empty fields are accepted; a
+    missing (NULL) username names nobody and is rejected.
     """
-    signups = distinct_requests(requests, "sign_up")
+    signups = distinct_requests(requests, "sign_up").filter(F.col("username").isNotNull())
     free = signups.join(_stored_usernames(accounts), "username", "left_anti")
     accepted = _first_claims(signups, free)
     return accepted.select(
@@ -66,9 +67,13 @@ def new_user_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _first_claims(all_claims: DataFrame, free: DataFrame) -> DataFrame:
-    """Free claims that also hold the smallest request_id among all claims of the name."""
-    first = all_claims.groupBy("username").agg(F.min("request_id").alias("request_id"))
-    return free.join(first, ["username", "request_id"], "left_semi")
+    """Free claims that also hold the smallest request_id among all claims of the name.
+
+    A missing (NULL) username is one name like any other here.
+    """
+    first = all_claims.groupBy("username").agg(F.min("request_id").alias("first_id"))
+    cond = free["username"].eqNullSafe(first["username"]) & (free["request_id"] == first["first_id"])
+    return free.join(first, cond, "left_semi")
 
 
 def new_admin_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:

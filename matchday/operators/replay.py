@@ -196,8 +196,9 @@ def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame, max
         "user_id", "rid"
     )
     claims = (
-        reqs.filter(F.col("action") == "sign_up").select("rid", F.col("username").alias("name"),
-                                                          F.lit(None).cast("long").alias("user_id"), "action")
+        reqs.filter((F.col("action") == "sign_up") & F.col("username").isNotNull()).select(
+            "rid", F.col("username").alias("name"), F.lit(None).cast("long").alias("user_id"), "action"
+        )
         .unionByName(reqs.filter(F.col("action") == "add_admin").select(
             "rid", F.col("username").alias("name"), "user_id", "action"))
         .unionByName(reqs.filter((F.col("action") == "change_username")

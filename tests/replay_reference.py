@@ -32,7 +32,7 @@ def replay(accounts, requests, valid_teams):
         mine = [r for r in rows if r[0] == uid] if uid is not None else []
         is_admin = any(r[6] == "admin" for r in mine)
         if action == "sign_up":
-            if req["username"] not in names:
+            if req["username"] is not None and req["username"] not in names:
                 rows.append([NEW_ID_OFFSET + rid, req["username"], req["password"], req["first_name"],
                              req["last_name"], -1, "user"])
         elif action == "add_admin":
