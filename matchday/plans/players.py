@@ -169,3 +169,32 @@ def players_csv_export(spark: SparkSession, base: str, out_root: str | None = No
 
 def minutes_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return ops.minutes_percentiles(squad_report(spark, base))
+
+
+def _squad_group(spark: SparkSession, base: str, group: str) -> DataFrame:
+    return squad_report(spark, base).filter(F.col("position_group") == group)
+
+
+def squad_defenders(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's defenders, most minutes first."""
+    return _squad_group(spark, base, "Defender")
+
+
+def squad_midfielders(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's midfielders, most minutes first."""
+    return _squad_group(spark, base, "Midfielder")
+
+
+def squad_attackers(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's attackers, most minutes first."""
+    return _squad_group(spark, base, "Attacker")
+
+
+def squad_goalkeepers(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's goalkeepers, most minutes first."""
+    return _squad_group(spark, base, "Goalkeeper")
+
+
+def players_in_league(spark: SparkSession, base: str) -> DataFrame:
+    """Player rows of both sources whose team plays in the current standings (not written)."""
+    return players(spark, base)

@@ -152,3 +152,52 @@ __all__ = ["ValidationError"]
 def standings_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Saved standings documents held back: feed errors or an empty response."""
     return feed.quarantined_documents(tables.standings_docs(spark, base))
+
+
+def _zone(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return ops.qualification_zones(current_standings(spark, base)).filter(F.col("zone") == name)
+
+
+def zone_champions(spark: SparkSession, base: str) -> DataFrame:
+    """Teams in the champions qualification places (ranks 1 to 4) of every league-season."""
+    return _zone(spark, base, "champions")
+
+
+def zone_europa(spark: SparkSession, base: str) -> DataFrame:
+    """Teams in the europa qualification places (ranks 5 and 6)."""
+    return _zone(spark, base, "europa")
+
+
+def zone_conference(spark: SparkSession, base: str) -> DataFrame:
+    """The team in the conference qualification place (rank 7)."""
+    return _zone(spark, base, "conference")
+
+
+def zone_relegation(spark: SparkSession, base: str) -> DataFrame:
+    """Teams in the relegation zone (rank 18 and below)."""
+    return _zone(spark, base, "relegation")
+
+
+def _slice(spark: SparkSession, base: str, prefix: str) -> DataFrame:
+    stats = ops.team_stats(current_standings(spark, base))
+    counters = ["played", "win", "draw", "loss", "goals_for", "goals_against"]
+    rates = ["win_pct", "goals_for_per_game", "goals_against_per_game"]
+    return stats.select(
+        "league_id", "season", "team_id", "team", "rank", "points",
+        *[F.col(prefix + c).alias(c) for c in counters + rates],
+    )
+
+
+def team_stats_overall(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's overall record and rates."""
+    return _slice(spark, base, "")
+
+
+def team_stats_home(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's home record and rates, divided by home games."""
+    return _slice(spark, base, "home_")
+
+
+def team_stats_away(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's away record and rates, divided by away games."""
+    return _slice(spark, base, "away_")
