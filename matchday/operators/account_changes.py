@@ -19,8 +19,6 @@ from matchday.operators.accounts import ACCOUNT_COLUMNS, NO_TEAM, distinct_reque
 # so an id never collides and a rerun of the same request gives the same id.
 NEW_ID_OFFSET = 1_000_000_000_000
 
-CHANGE_SCHEMA_COLUMNS = ["user_id", "request_id", "removed", "team_id", "new_username", "old_password", "new_password"]
-
 
 def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")

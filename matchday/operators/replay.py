@@ -40,10 +40,6 @@ CHANGING = [
     "delete_account", "remove_account",
 ]
 
-ENTITY_INPUT = (
-    "user_id long, kind int, rid long, username string, password string, first_name string, "
-    "last_name string, team_id long, role string, new_password string, confirm_password string"
-)
 ENTITY_OUTPUT = (
     "user_id long, out string, username string, password string, first_name string, last_name string, "
     "team_id long, role string, start_rid long, end_rid long"
@@ -51,8 +47,6 @@ ENTITY_OUTPUT = (
 ROW, PASSWORD, RENAME, DEATH = 0, 1, 2, 3
 
 
-ENTITY_FIELDS = [c.split()[0] for c in ENTITY_INPUT.split(", ")]
-ENTITY_OUT_FIELDS = [c.split()[0] for c in ENTITY_OUTPUT.split(", ")]
 
 
 def _entity_fold(uid: int, items: list) -> list:
@@ -112,7 +106,6 @@ def _entity_fold(uid: int, items: list) -> list:
     return out
 
 
-NAME_INPUT = "name string, kind int, rid long, eligible boolean, end_rid long"
 NAME_OUTPUT = "rid long"
 HOLDING, CLAIM = 0, 1
 
