@@ -19,3 +19,13 @@ def load(name: str) -> str:
 def with_current_standings(body: str) -> str:
     """``body`` with the current standings available as CTE ``standings``."""
     return f"WITH standings AS (\n{load('current_standings')}\n)\n{body}"
+
+
+def with_players(body: str) -> str:
+    """``body`` with CTEs ``standings``, ``players_json``, ``players_csv`` and ``players``."""
+    return (
+        f"WITH standings AS (\n{load('current_standings')}\n),\n"
+        f"players_json AS (\n{load('players_json_ingest')}\n),\n"
+        f"players_csv AS (\n{load('players_csv_ingest')}\n),\n"
+        f"players AS (\n{load('players_table')}\n)\n{body}"
+    )

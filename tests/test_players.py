@@ -200,3 +200,39 @@ def test_partial_refresh_replaces_only_new_partitions(spark, sf001, scratch):
     expected = old.join(new.select("season", "team_id").distinct(), ["season", "team_id"], "left_anti").unionByName(new)
     assert_same_rows(result.collect(), expected.collect())
     assert os.path.isdir(scratch)
+
+
+import pytest  # noqa: E402
+
+PLAYER_SQL_CASES = [
+    ("players_json_ingest", None),
+    ("players_csv_ingest", None),
+    ("players_table_build", "SELECT * FROM players"),
+    ("squad_report", "squad_report"),
+    ("top_scorers", "top_scorers"),
+    ("squad_composition", "squad_composition"),
+    ("player_season_totals", "player_season_totals"),
+    ("player_careers", "player_careers"),
+    ("team_discipline", "team_discipline"),
+]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql_name", PLAYER_SQL_CASES)
+def test_player_jobs_match_reference_sql(spark, data_root, scratch, name, job, sql_name):
+    import os
+
+    from matchday.plans import sql as reference_sql
+    from tests.helpers import duckdb_rows
+
+    base = os.path.join(data_root, name)
+    if sql_name is None:
+        text = reference_sql.load(job)
+    elif sql_name.startswith("SELECT"):
+        text = reference_sql.with_players(sql_name)
+    else:
+        text = reference_sql.with_players(reference_sql.load(sql_name))
+    fn = getattr(jobs, job)
+    writes = job in {"players_json_ingest", "players_csv_ingest", "players_table_build"}
+    got = fn(spark, base, scratch) if writes else fn(spark, base)
+    assert_same_rows(got.collect(), duckdb_rows(base, text))
