@@ -29,3 +29,8 @@ def with_players(body: str) -> str:
         f"players_csv AS (\n{load('players_csv_ingest')}\n),\n"
         f"players AS (\n{load('players_table')}\n)\n{body}"
     )
+
+
+def with_history(body: str) -> str:
+    """``body`` with the snapshot history available as CTE ``history``."""
+    return f"WITH history AS (\n{load('snapshot_history')}\n)\n{body}"

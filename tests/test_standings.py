@@ -127,6 +127,8 @@ def test_ingest_refuses_input_without_valid_documents_and_keeps_old_table(spark,
         ("qualification_zones", "qualification_zones"),
         ("season_champions", "season_champions"),
         ("home_advantage", "home_advantage"),
+        ("team_list", "team_list"),
+        ("zone_counts_by_team", "zone_counts_by_team"),
     ],
 )
 def test_reports_match_reference_sql(spark, data_root, name, query, sql, scratch):
@@ -157,3 +159,16 @@ def test_json_export_round_trip(spark, sf001, scratch):
     for r in exported.collect():
         ranks = [t.rank for t in r.teams]
         assert ranks == sorted(ranks, key=lambda x: (x is None, x))
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_history_reports_match_reference_sql(spark, data_root, name, scratch):
+    import os
+
+    base = os.path.join(data_root, name)
+    history = jobs.standings_snapshots_flatten(spark, base, scratch)
+    assert_same_rows(history.collect(), duckdb_rows(base, reference_sql.load("snapshot_history")))
+    changes = jobs.rank_changes(spark, base)
+    assert_same_rows(
+        changes.collect(), duckdb_rows(base, reference_sql.with_history(reference_sql.load("rank_changes")))
+    )
