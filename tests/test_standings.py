@@ -172,3 +172,12 @@ def test_history_reports_match_reference_sql(spark, data_root, name, scratch):
     assert_same_rows(
         changes.collect(), duckdb_rows(base, reference_sql.with_history(reference_sql.load("rank_changes")))
     )
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query", ["form_table", "standings_validation"])
+def test_document_reports_match_reference_sql(spark, data_root, name, query):
+    import os
+
+    base = os.path.join(data_root, name)
+    assert_same_rows(getattr(jobs, query)(spark, base).collect(), duckdb_rows(base, reference_sql.load(query)))
