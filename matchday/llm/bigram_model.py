@@ -1,0 +1,192 @@
+"""Scoring of texts by an interpolated modified Kneser-Ney model of word pairs.
+
+Pairs are counted in Spark and stored as sorted hash arrays, which scoring tasks
+map into memory. A pair's probability is its discounted share of what follows
+its first word; the mass taken off goes to words by how many different words
+they follow, and from there to words never seen.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from matchday.llm.frames import map_documents
+from matchday.llm.hash_arrays import (
+    HELD_KEYS, HashArrays, gather, new_folder, shard_bits, shard_rows, sum_by_key, write_empty_shards)
+from matchday.llm.words import cut, mix, pieces
+
+BEGIN, END = np.uint64(1), np.uint64(2)
+# What is known of a word: its count, the words it follows, how often it comes
+# first in a pair, and its pairs that were seen once, twice and more often.
+WORD_VALUES = ("count", "follows", "leads", "once", "twice", "more")
+# Number of the row that carries the pairs' counts of counts.
+SUMMARY = -1
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A key for each pair, such that the pairs of one first word lie in up to 16 places.
+
+    The top 36 bits are the first word's, four of them crossed with the second
+    word's, which spreads the pairs of a very frequent word; the rest is the pair's own.
+    """
+    low = np.uint64((1 << 28) - 1)
+    place = first ^ (second >> np.uint64(60) << np.uint64(60))
+    return (place & ~low) | (mix(first * np.uint64(3) + second) & low)
+
+
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word and end of text, what stands before it, and where each text's tokens begin.
+
+    A-Z count as lower case.
+    """
+    found = cut(texts)
+    words = found.hashes(lower=True)
+    second = np.insert(words, found.first[1:], END)
+    first = np.insert(words, found.first[:-1], BEGIN)
+    return first, second, found.first + np.arange(len(found.first))
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """What to take off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
+    one, two, three, four = (max(float(n), 0.5) for n in seen)
+    share = one / (one + 2 * two)
+    off = 1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three
+    return np.array([0, *(min(max(d, 0.1), n - 0.1) for n, d in enumerate(off, 1))])
+
+
+def counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].astype(np.int64)
+
+
+@dataclass(frozen=True)
+class BigramModel:
+    pairs: HashArrays
+    words: HashArrays
+    tokens: int  # all training tokens
+    distinct: int  # different ones
+    followed: int  # different pairs
+    pair_off: np.ndarray
+    word_off: np.ndarray
+    unseen: float  # probability of all unseen words together
+
+    def score(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each second word after the first, and the second's own count."""
+        words, at = np.unique(np.concatenate([first, second]), return_inverse=True)
+        known = self.words.find(words)
+        one, two = at[:len(first)], at[len(first):]
+        follows = known["follows"].astype(float)
+        alone = self.unseen / (self.distinct + 1) + np.maximum(
+            follows - self.word_off[np.minimum(known["follows"], 3).astype(int)], 0) / max(self.followed, 1)
+        leads = np.maximum(known["leads"].astype(float), 1)
+        freed = sum(self.pair_off[i] * known[name] for i, name in ((1, "once"), (2, "twice"), (3, "more"))) / leads
+        freed[known["leads"] == 0] = 1
+        together = self.pairs.find(pair_keys(first, second))["count"]
+        taken = np.maximum(together - self.pair_off[np.minimum(together, 3).astype(int)], 0)
+        return taken / leads[one] + freed[one] * alone[two], known["count"][two]
+
+
+def train(texts: DataFrame) -> BigramModel:
+    """Count the pairs of all texts (a null text is an empty one) and write the model to the shared folder."""
+    bits = shard_bits(texts)
+    folder = new_folder(texts, "bigrams")
+    pairs = HashArrays(f"{folder}/pairs", bits, {"count": "u8"})
+    words = HashArrays(f"{folder}/words", max(0, bits - 2), dict.fromkeys(WORD_VALUES, "u8"))
+
+    def send(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        first, second = map(np.concatenate, zip(*held))
+        return shard_rows(bits, *merged(first, second, np.ones(len(first), "u8")))
+
+    def merged(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        keys = pair_keys(first, second)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        at = order[starts]
+        return keys[starts], first[at], second[at], np.add.reduceat(counts[order], starts)
+
+    def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for piece in pieces(batch):
+                held.append(word_pairs(piece.column("text"))[:2])
+                size += len(held[-1][0])
+                if size >= HELD_KEYS:
+                    yield trimmed(send(held))
+                    held, size = [], 0
+        if size:
+            yield trimmed(send(held))
+
+    def trimmed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.drop_columns(["keys"])  # they follow from the words
+
+    def count_pairs(key: tuple, table: pa.Table) -> pa.Table:
+        keys, first, second, counts = merged(*(gather(table, f"v{i}", "u8") for i in range(3)))
+        pairs.write(key[0].as_py(), keys, count=counts)
+        none, one = np.zeros(len(keys), "u8"), np.ones(len(keys), "u8")
+        of_second = counts, one, none, none, none, none
+        of_first = none, none, counts, counts == 1, counts == 2, counts > 2
+        stats = [np.concatenate([a, b]).astype("u8") for a, b in zip(of_second, of_first)]
+        rows = shard_rows(words.bits, *sum_by_key(np.concatenate([second, first]), *stats))
+        summary = [np.append(counts_of_counts(counts), [len(keys), key[0].as_py()]).astype("u8").tobytes()]
+        summary = pa.record_batch([pa.array([SUMMARY], pa.int32()), *[pa.array(summary, pa.binary())] * 7], rows.schema.names)
+        return pa.Table.from_batches([rows, summary])
+
+    def count_words(key: tuple, table: pa.Table) -> pa.Table:
+        shard = key[0].as_py()
+        if shard == SUMMARY:
+            rows = gather(table, "keys", "u8").reshape(-1, 6)
+            return pa.table({"shard": [shard], "totals": [rows[:, :5].sum(0).tolist()], "written": [rows[:, 5].tolist()]}, schema)
+        keys, *values = sum_by_key(gather(table, "keys", "u8"), *(gather(table, f"v{i}", "u8") for i in range(6)))
+        words.write(shard, keys, **dict(zip(WORD_VALUES, values)))
+        totals = [*counts_of_counts(values[1]), int(values[0].sum()), int((values[0] > 0).sum()), int((values[1] > 2).sum())]
+        return pa.table({"shard": [shard], "totals": [totals], "written": [[shard]]}, schema)
+
+    schema = pa.schema({"shard": pa.int32(), "totals": pa.list_(pa.int64()), "written": pa.list_(pa.int64())})
+    packed = ", ".join(f"v{i} binary" for i in range(6))
+    rows = (
+        texts.select("text").mapInArrow(partial, "shard int, v0 binary, v1 binary, v2 binary")
+        .groupBy("shard").applyInArrow(count_pairs, f"shard int, keys binary, {packed}")
+        .groupBy("shard").applyInArrow(count_words, "shard int, totals array<long>, written array<long>")
+        .collect()
+    )
+    of_pairs = next((row for row in rows if row.shard == SUMMARY), None)
+    of_words = [row for row in rows if row.shard != SUMMARY]
+    write_empty_shards(pairs, set(of_pairs.written) if of_pairs else set())
+    write_empty_shards(words, {row.shard for row in of_words})
+    *seen, tokens, distinct, often = np.sum([row.totals for row in of_words], axis=0) if of_words else [0] * 7
+    *pair_seen, followed = of_pairs.totals if of_pairs else [0] * 5
+    word_off = discounts(np.array(seen))
+    freed = word_off[1] * seen[0] + word_off[2] * seen[1] + word_off[3] * often
+    return BigramModel(
+        pairs, words, int(tokens), int(distinct), followed, discounts(np.array(pair_seen)), word_off,
+        float(freed / followed) if followed else 1.0)
+
+
+def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+    """``docs`` with scores of each whole text: log10 of its probability under the model.
+
+    Tokens are the words and the end of the text, so a null or empty text has
+    one. Adds n_tokens, n_known (tokens seen in training), base_score (the score by
+    single counts plus one) and score. 10 ** (-score / n_tokens) is the perplexity.
+    """
+    def start():
+        return score
+
+    def score(piece: pa.RecordBatch) -> dict[str, pa.Array]:
+        first, second, begins = word_pairs(piece.column("text"))
+        likely, counts = model.score(first, second)
+        base = np.log10((counts.astype(float) + 1) / (model.tokens + model.distinct + 1))
+        begins = begins[:-1]
+        return {
+            "n_tokens": pa.array(np.diff(np.append(begins, len(first)))),
+            "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64), begins)),
+            "base_score": pa.array(np.add.reduceat(base, begins)),
+            "score": pa.array(np.add.reduceat(np.log10(likely), begins)),
+        }
+
+    return map_documents(docs, "n_tokens long, n_known long, base_score double, score double", start)
