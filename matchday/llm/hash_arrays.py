@@ -116,7 +116,7 @@ def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], *(np.add.reduceat(v[order], starts) for v in values)
+    return keys[starts], *(np.add.reduceat(v[order], starts, dtype=v.dtype) for v in values)
 
 
 def shard_rows(bits: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:

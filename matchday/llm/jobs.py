@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import bigram_model, byte_bpe, language, line_dedup, link_trust, mixing, neighbours, repetition
+from matchday.llm import bigram_model, byte_bpe, jaccard_join, language, line_dedup, link_trust, mixing, neighbours, repetition
 from matchday.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -54,6 +54,11 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     return scored.drop("text").withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, tables, "documents"), size=4, percent=85)
+
+
 def shared_line_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of every document, how many went as shared ones, and a digest of the text that stays."""
     cleaned = line_dedup.drop_shared_lines(read_table(spark, tables, "documents"), min_chars=40, min_documents=5)
