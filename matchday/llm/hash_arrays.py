@@ -175,3 +175,20 @@ def write_empty_shards(arrays: HashArrays, written: set[int]) -> None:
     """Give shards that got no key their empty files."""
     for shard in set(range(1 << arrays.bits)) - written:
         arrays.write(shard, np.zeros(0, "u8"), **{name: np.zeros(0, dtype) for name, dtype in arrays.values.items()})
+
+
+def store_rows(rows: DataFrame, bits: int, job: str) -> HashArrays:
+    """Write rows with distinct long keys in column ``key``, and long values in all others, as sorted arrays."""
+    names = [name for name in rows.columns if name != "key"]
+    arrays = HashArrays(new_folder(rows, job), bits, dict.fromkeys(names, "i8"))
+
+    def write(key: tuple, table: pa.Table) -> pa.Table:
+        keys = table.column("key").to_numpy().view("u8")
+        order = np.argsort(keys)
+        arrays.write(key[0].as_py(), keys[order], **{name: table.column(name).to_numpy()[order] for name in names})
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32())})
+
+    shard = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
+    written = rows.withColumn("shard", shard).groupBy("shard").applyInArrow(write, "shard int").collect()
+    write_empty_shards(arrays, {row.shard for row in written})
+    return arrays

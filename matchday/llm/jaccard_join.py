@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.components import components
+from matchday.llm.components import components, settle
 from matchday.llm.hash_arrays import HashArrays, count_keys, map_array, new_folder, shard_bits, write_array, write_empty_shards
 from matchday.llm.words import cut, mix, pieces, windows
-from matchday.session import materialize
 
 # Fragments of the global order begin at these numbers of documents with an n-gram.
 FRAGMENTS = (2, 3, 5, 17)
@@ -163,7 +162,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     rows = docs.sparkSession.read.parquet(folder)
 
     bits = max(0, shard_bits(docs) - 2)
-    classes = materialize(rows.where("digest IS NOT NULL").groupBy("digest", "n_shingles").agg(F.min("row").alias("first")))
+    classes = settle(rows.where("digest IS NOT NULL").groupBy("digest", "n_shingles").agg(F.min("row").alias("first")))
     sets = rows.join(classes.select(F.col("first").alias("row")), "row")
     index = _write_sets(_with_shard(sets, bits), bits)
 
@@ -201,7 +200,7 @@ def _links(sets: DataFrame, index: HashArrays, percent: int) -> DataFrame:
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["row", "size", "place", "key"])
 
     rare = sets.select("row", "n_shingles", "keys").mapInArrow(prefixes, "row long, size long, place long, key long")
-    rare = materialize(rare)
+    rare = settle(rare)
 
     # Leaders of the texts of similar length with an n-gram in common.
     band = F.floor(F.log("size") / -np.log(percent / 100)).alias("band")
@@ -210,13 +209,13 @@ def _links(sets: DataFrame, index: HashArrays, percent: int) -> DataFrame:
     leaders = led.groupBy("key", "band").agg(F.array(*leader).alias("leaders"), F.count("*").alias("n")).where("n > 1")
     pairs = led.join(leaders, ["key", "band"]).select("row", "size", F.explode("leaders").alias("leader"))
     pairs = _pairs(pairs.select("row", "size", F.col("leader.row").alias("other"), F.col("leader.size").alias("other_size")), percent)
-    links = materialize(_linked(pairs, index, percent))
+    links = settle(_linked(pairs, index, percent))
 
     # Pairs still apart that share a rare n-gram early enough for the overlap to be reached.
     groups = components(links).withColumnRenamed("node", "row")
     placed = rare.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
     split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    placed = materialize(placed.join(split.select("key"), "key"))
+    placed = settle(placed.join(split.select("key"), "key"))
     other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("row", "size", "place", "component")])
     left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
@@ -233,3 +232,19 @@ def _pairs(pairs: DataFrame, percent: int) -> DataFrame:
         F.least("row", "other").alias("one"), F.greatest("row", "other").alias("two"),
         F.when(swap, F.col("other_size")).otherwise(F.col("size")).alias("size_one"),
         F.when(swap, F.col("size")).otherwise(F.col("other_size")).alias("size_two")).distinct()
+
+
+def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of near duplicates.
+
+    Of rows that share that doc_id, those with equal texts become one. A row
+    without a doc_id can't be told from others and stays.
+    """
+    groups = settle(near_duplicates(docs, size, percent))
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = settle(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import bigram_model, byte_bpe, jaccard_join, language, line_dedup, link_trust, mixing, neighbours, repetition
+from matchday.llm import bigram_model, byte_bpe, jaccard_join, language, line_dedup, link_trust, mixing, neighbours, passages, repetition
 from matchday.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -77,6 +77,12 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     return judged.drop("text", "lang", "source", "n_chars")
 
 
+def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document, how many went with repeated passages, and a digest of those that stay."""
+    cleaned = passages.drop_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"), words=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", sha256(F.col("text")).alias("kept_sha256"), "n_passages")
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, by profiles of two thirds of the labelled ones; the rest is held out."""
     docs = read_table(spark, tables, "documents")

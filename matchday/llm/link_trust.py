@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchday.session import materialize
+from matchday.llm.components import settle
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,13 +62,13 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
     ``seeds`` has host, trust and distrust from 0 to 1, where the walks start anew.
     A host that no link leaves (for distrust: reaches) keeps its own share.
     """
-    edges = materialize(_shares(links, "trust", "source", "target").unionByName(
+    edges = settle(_shares(links, "trust", "source", "target").unionByName(
         _shares(links, "distrust", "target", "source")))
     start = F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")
     seeds = seeds.select("host", start)
     hosts = seeds.join(edges.select("kind", F.col("start").alias("host")).distinct().withColumn("moves", F.lit(1)),
                        ["kind", "host"], "left")
-    hosts = materialize(hosts.select("kind", "host", "seed", F.col("moves").isNull().alias("stays")))
+    hosts = settle(hosts.select("kind", "host", "seed", F.col("moves").isNull().alias("stays")))
     rank = hosts.select("kind", "host", F.col("seed").alias("rank"))
     for done in range(rounds):
         moved = (
@@ -79,7 +79,7 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
         got = F.coalesce("got", F.lit(0.0)) + F.when(F.col("stays"), F.col("rank")).otherwise(0.0)
         rank = kept.select("kind", "host", ((1 - damping) * F.col("seed") + damping * got).alias("rank"))
         if done % 4 == 3:
-            rank = materialize(rank)
+            rank = settle(rank)
     pick = [F.coalesce(F.max(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]
     return rank.groupBy("host").agg(*pick)
 
@@ -102,7 +102,7 @@ def judge_urls(
     read = read.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = reduce(lambda rest, rule: F.when(F.col("rule") == rule, rules[rule]).otherwise(rest), rules, F.lit(None).cast("string"))
     judged = read.withColumn("ruled", verdict)
-    links = materialize(host_links(read))
+    links = settle(host_links(read))
     known = judged.where(F.col("host") != "").groupBy("host").agg(
         *[F.avg(F.when(F.col("ruled") == kind, 1.0).otherwise(0.0)).alias(name)
           for kind, name in (("allow", "trust"), ("block", "distrust"))])

@@ -69,6 +69,19 @@ class Words:
         codes *= _weights(int(lengths.max()), seed + 2)[within]
         return mix(np.add.reduceat(codes, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's kept words with one space between them."""
+        starts, lengths = self.starts[kept], (self.ends - self.starts)[kept]
+        first = np.concatenate([[0], np.cumsum(kept)])[self.first]
+        room = lengths + 1  # a space after each word but a text's last
+        room[first[1:][np.diff(first) > 0] - 1] -= 1
+        upto = np.concatenate([[0], np.cumsum(room)])
+        within = np.arange(upto[-1]) - np.repeat(upto[:-1], room)
+        at = np.repeat(starts, room) + within
+        text = np.where(within < np.repeat(lengths, room), self.data[np.minimum(at, len(self.data) - 1)], 0x20).astype(np.uint8)
+        offsets = pa.py_buffer(upto[first].astype(np.int64))
+        return pa.Array.from_buffers(pa.large_string(), len(first) - 1, [None, offsets, pa.py_buffer(text)])
+
 
 def cut(texts: pa.Array) -> Words:
     """Find the words of every text; a null text has none."""
