@@ -26,7 +26,8 @@ from matchday.llm.words import cut, mix, pieces, windows
 
 # Fragments of the global order begin at these numbers of documents with an n-gram.
 FRAGMENTS = (2, 3, 5, 17)
-LEADERS = 4
+# Leaders each text is compared with in a turn, and turns before the pairs that are left.
+LEADERS, LEADER_TURNS = 4, 2
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,8 +134,9 @@ def _linked(pairs: DataFrame, index: HashArrays, percent: int) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(common, pa.int64())], [*batch.schema.names, "common"])
 
     fragments = F.explode(F.sequence(F.lit(0), F.lit(len(FRAGMENTS) - 1))).alias("fragment")
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (
-        pairs.repartition("one").select("one", "two", "size_one", "size_two", fragments).sortWithinPartitions("one", "fragment")
+        pairs.repartition(tasks, "one").select("one", "two", "size_one", "size_two", fragments).sortWithinPartitions("one", "fragment")
         .mapInArrow(overlap, "one long, two long, size_one long, size_two long, fragment int, common long")
         .groupBy("one", "two", "size_one", "size_two").agg(F.sum("common").alias("common"))
     )
@@ -202,20 +204,17 @@ def _links(sets: DataFrame, index: HashArrays, percent: int) -> DataFrame:
     rare = sets.select("row", "n_shingles", "keys").mapInArrow(prefixes, "row long, size long, place long, key long")
     rare = settle(rare)
 
-    # Leaders of the texts of similar length with an n-gram in common.
-    band = F.floor(F.log("size") / -np.log(percent / 100)).alias("band")
-    leader = [F.min(F.struct(F.xxhash64(F.lit(i), "row"), "row", "size")).alias(f"l{i}") for i in range(LEADERS)]
-    led = rare.select("*", band)
-    leaders = led.groupBy("key", "band").agg(F.array(*leader).alias("leaders"), F.count("*").alias("n")).where("n > 1")
-    pairs = led.join(leaders, ["key", "band"]).select("row", "size", F.explode("leaders").alias("leader"))
-    pairs = _pairs(pairs.select("row", "size", F.col("leader.row").alias("other"), F.col("leader.size").alias("other_size")), percent)
-    links = settle(_linked(pairs, index, percent))
+    placed = rare.withColumn("component", F.col("row"))
+    links = None
+    for turn in range(LEADER_TURNS):
+        found = settle(_linked(_pairs(_led(placed, turn, percent), percent), index, percent))
+        links = found if links is None else links.union(found)
+        groups = components(links).withColumnRenamed("node", "row")
+        placed = rare.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
+        split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+        placed = settle(placed.join(split.select("key"), "key"))
 
     # Pairs still apart that share a rare n-gram early enough for the overlap to be reached.
-    groups = components(links).withColumnRenamed("node", "row")
-    placed = rare.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    placed = settle(placed.join(split.select("key"), "key"))
     other = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("row", "size", "place", "component")])
     left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     needed = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
@@ -224,6 +223,24 @@ def _links(sets: DataFrame, index: HashArrays, percent: int) -> DataFrame:
     return links.union(_linked(rest, index, percent))
 
 
+def _led(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each text with a few leaders: of those of similar length that share a rare n-gram with it, the first by hash.
+
+    All texts go by the same few hashes, so a crowd agrees on its leaders. Only
+    leaders from another component than the text's own count.
+    """
+    band = F.floor(F.log("size") / -np.log(percent / 100)).alias("band")
+    names = [f"leader{i}" for i in range(LEADERS)]
+    first = [F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "row").alias("hash"), "row", "size", "component")).alias(name)
+             for i, name in enumerate(names)]
+    members = placed.select("key", "row", "size", "component", band)
+    crowds = members.groupBy("key", "band").agg(*first, F.count("*").alias("n")).where("n > 1").drop("n")
+    met = members.join(crowds, ["key", "band"]).groupBy("row", "size").agg(*[
+        F.min(F.when(F.col(f"{name}.component") != F.col("component"), F.col(name))).alias(name) for name in names])
+    return met.select("row", "size", F.explode(F.array_compact(F.array(*names))).alias("leader")).select(
+        "row", "size", F.col("leader.row").alias("other"), F.col("leader.size").alias("other_size"))
+
+
 def _pairs(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of different rows whose sizes allow a link, the smaller row first."""
     swap = F.col("row") > F.col("other")
