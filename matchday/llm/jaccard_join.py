@@ -27,7 +27,7 @@ from matchday.llm.words import cut, mix, pieces, windows
 # Fragments of the global order begin at these numbers of documents with an n-gram.
 FRAGMENTS = (2, 3, 5, 17)
 # Leaders each text is compared with in a turn, and turns before the pairs that are left.
-LEADERS, LEADER_TURNS = 4, 2
+LEADERS, LEADER_TURNS = 2, 2
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,10 +198,11 @@ def _links(sets: DataFrame, index: HashArrays, percent: int) -> DataFrame:
             for row, count, own in zip(*(batch.column(name).to_pylist() for name in ("row", "n_shingles", "keys"))):
                 unique = count - len(own) // 8
                 first = np.frombuffer(own, "i8")[:count - -(-percent * count // 100) + 1 - unique]
-                out.append((np.full(len(first), row), np.full(len(first), count), unique + np.arange(len(first)), first))
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["row", "size", "place", "key"])
+                own_only = np.full(len(first), unique)
+                out.append((np.full(len(first), row), np.full(len(first), count), own_only, unique + np.arange(len(first)), first))
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], ["row", "size", "unique", "place", "key"])
 
-    rare = sets.select("row", "n_shingles", "keys").mapInArrow(prefixes, "row long, size long, place long, key long")
+    rare = sets.select("row", "n_shingles", "keys").mapInArrow(prefixes, "row long, size long, unique long, place long, key long")
     rare = settle(rare)
 
     placed = rare.withColumn("component", F.col("row"))
@@ -224,16 +225,17 @@ def _links(sets: DataFrame, index: HashArrays, percent: int) -> DataFrame:
 
 
 def _led(placed: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each text with a few leaders: of those of similar length that share a rare n-gram with it, the first by hash.
+    """Each text with a few leaders among those of similar length that share a rare n-gram with it.
 
-    All texts go by the same few hashes, so a crowd agrees on its leaders. Only
-    leaders from another component than the text's own count.
+    The first are those with the fewest n-grams of their own, then by hash: where a
+    crowd of texts are variants of one, this is the one most like all others.
+    Only leaders from another component than the text's own count.
     """
     band = F.floor(F.log("size") / -np.log(percent / 100)).alias("band")
     names = [f"leader{i}" for i in range(LEADERS)]
-    first = [F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "row").alias("hash"), "row", "size", "component")).alias(name)
+    first = [F.min(F.struct("unique", F.xxhash64(F.lit(turn * LEADERS + i), "row").alias("hash"), "row", "size", "component")).alias(name)
              for i, name in enumerate(names)]
-    members = placed.select("key", "row", "size", "component", band)
+    members = placed.select("key", "row", "size", "unique", "component", band)
     crowds = members.groupBy("key", "band").agg(*first, F.count("*").alias("n")).where("n > 1").drop("n")
     met = members.join(crowds, ["key", "band"]).groupBy("row", "size").agg(*[
         F.min(F.when(F.col(f"{name}.component") != F.col("component"), F.col(name))).alias(name) for name in names])
