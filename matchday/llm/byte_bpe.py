@@ -19,10 +19,12 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from matchday.llm.words import pieces
+from matchday.llm.words import pieces, slices
 
 # Slices kept in a task's cache before it starts anew.
 CACHED_SLICES = 1_000_000
+# Tokens decoded in one go.
+DECODED_TOKENS = 1 << 20
 
 # What a character is to the automaton. An apostrophe counts apart when the
 # letters after it make 's 't 'm 'd or 're 've 'll. White space is told by what follows it.
@@ -216,21 +218,38 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         run, f"doc_id {kind}, n_tokens bigint, ids array<int>, offsets array<int>")
 
 
+class Decoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = dict(sorted((rank, token) for token, rank in ranks.items()))
+        self.lengths = np.zeros(max(tokens) + 1, np.int64)
+        self.lengths[list(tokens)] = [len(token) for token in tokens.values()]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.pool = np.frombuffer(b"".join(tokens.values()), np.uint8)
+
+    def decode(self, ids: pa.ListArray, offsets: pa.ListArray) -> pa.Array:
+        """The bytes of each text: every token's bytes, which must begin at the token's offset."""
+        first = np.concatenate([[0], np.cumsum(np.asarray(ids.value_lengths()))])
+        ids, offsets = ids.flatten().to_numpy(), offsets.flatten().to_numpy()
+        lengths = self.lengths[ids]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        if not np.array_equal(offsets + np.repeat(upto[first[:-1]], np.diff(first)), upto[:-1]):
+            raise ValueError("ids and offsets don't belong together")
+        text = self.pool[np.arange(upto[-1]) + np.repeat(self.starts[ids] - upto[:-1], lengths)]
+        ends = pa.py_buffer(upto[first].astype(np.int64))
+        return pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, ends, pa.py_buffer(text)]).cast(pa.binary())
+
+
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The rows of ``encode`` with the bytes of each text in place of offsets, every token put at its offset."""
+    """The rows of ``encode`` with the bytes of each text, as decoded, in place of offsets."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
+        decoder = Decoder(ranks.value)
         for batch in batches:
-            texts = []
-            for ids, offsets in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist()):
-                parts = [tokens[i] for i in ids]
-                text = b"".join(parts)
-                if offsets and offsets[-1] + len(parts[-1]) != len(text):
-                    raise ValueError("ids and offsets don't belong together")
-                texts.append(text)
-            yield pa.record_batch([*batch.columns[:3], pa.array(texts, pa.binary())], [*batch.schema.names[:3], "decoded"])
+            for start, length in slices(batch.column("n_tokens").to_numpy(), DECODED_TOKENS):
+                part = batch.slice(start, length)
+                decoded = decoder.decode(part.column("ids"), part.column("offsets"))
+                yield pa.record_batch([*part.columns[:3], decoded], [*part.schema.names[:3], "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "n_tokens", "ids", "offsets").mapInArrow(

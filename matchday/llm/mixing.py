@@ -16,20 +16,23 @@ from pyspark.sql import functions as F
 
 MARGINS = ("source", "lang", "topic")
 
-# A document's topic is the first whose words it has; any other is "prose".
+# A document's topic is the first of which it holds a mark; any other is "prose".
 TOPICS = {
-    "legal": r"(?i)\b(licen[cs]e|copyright|all rights reserved|warranty)\b",
-    "code": r"(?m)(^\s*(def|class|import|return|function|var|const)\b|[{};]\s*$)",
-    "contact": r"(?i)([\w.+-]+@[\w-]+\.\w|https?://|\+\d[\d ()-]{7,})",
+    "legal": ("license", "License", "LICENSE", "opyright", "ights reserved", "arranty"),
+    "code": (";\n", "{\n", "import ", "return "),
+    "contact": ("@", "http://", "https://"),
 }
 # Small sources and languages are pooled, so a table of cells has at most a few ten thousand rows.
 MIN_SHARE = 0.005
 OTHER = "(other)"
 
 
-def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
-    rest = F.lit("prose")
-    return reduce(lambda rest, name: F.when(text.rlike(topics[name]), name).otherwise(rest), reversed(topics), rest)
+def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
+    topic = F.lit("prose")
+    for name in reversed(topics):
+        marked = reduce(Column.__or__, [text.contains(mark) for mark in topics[name]])
+        topic = F.when(marked, name).otherwise(topic)
+    return topic
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-6, rounds: int = 1000) -> np.ndarray:

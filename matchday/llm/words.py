@@ -116,13 +116,19 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int, seed: int = 0) ->
     return mix(total[at]), at
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice a batch so that each slice holds about ``most`` bytes of text, or one longer text."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that add up to ``most``, or hold one larger row."""
     ends = np.cumsum(sizes)
     start = 0
-    while start < len(batch):
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield batch.slice(start, stop - start)
+        yield start, stop - start
         start = stop
+
+
+def pieces(batch: pa.RecordBatch, column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slice a batch so that each slice holds about ``most`` bytes of text, or one longer text."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
+    for start, length in slices(sizes, most):
+        yield batch.slice(start, length)
