@@ -51,4 +51,4 @@ def parse_int_text(text: Column) -> Column:
 
 def strip_outer_blanks(text: Column) -> Column:
     """Remove leading and trailing white space, keeping case and inner text."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")

@@ -128,10 +128,10 @@ PLAYER_FEATURES = [
 
 
 def player_features(players: DataFrame) -> DataFrame:
-    """Per-90-minute rates of players who played, with their position group."""
+    """Per-90-minute rates of all players, 0 without minutes, with their position group."""
     p90 = lambda c: _ratio(F.col(c) * 90, F.col("minutes"))
-    return players.filter(F.col("minutes") > 0).select(
-        "season", "team_id", "player_id", "name", "position",
+    return players.select(
+        "season", "team_id", "player_id", "name", "position", "minutes",
         position_group(F.col("position")).alias("position_group"),
         _ratio(F.col("minutes"), F.col("played")).alias("minutes_per_game"),
         p90("shots").alias("shots_p90"), p90("goals").alias("goals_p90"),
@@ -156,7 +156,7 @@ def fit_positions(known: DataFrame) -> PipelineModel:
 
 def predict_positions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted position group and its probability for each row."""
-    labels = sorted(POSITION_GROUPS)
+    labels = model.stages[0].labels
     scored = model.transform(rows)
     probs = vector_to_array("probability")
     label_of = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)

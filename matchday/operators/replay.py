@@ -166,7 +166,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame, max_rounds: int = 50) -> DataFrame:
+def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame) -> DataFrame:
     """The accounts table after applying every request alone, in request_id order."""
     spark = accounts.sparkSession
     reqs = _checkpoint(
@@ -207,7 +207,7 @@ def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame, max
     won = spark.createDataFrame([], "rid long")
     valid_removals = removals.join(initial_admins, "user_id", "left_semi").select("rid")
     entity = None
-    for _ in range(max_rounds):
+    while True:
         deaths = (
             deletes.unionByName(
                 removals.join(valid_removals, "rid", "left_semi").select(F.col("target").alias("user_id"), "rid")
@@ -290,8 +290,6 @@ def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame, max
         won, valid_removals = new_won, new_valid_removals
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"replay did not settle within {max_rounds} rounds")
 
     final_rows = entity.filter(F.col("out") == "row").select(*ACCOUNT_COLUMNS)
     deaths = (

@@ -37,10 +37,11 @@ def player_position_fill(spark: SparkSession, base: str) -> DataFrame:
     """Predicted position group of players whose position is missing or unknown.
 
     Trained on players with a known position group from both player sources;
-    players with no minutes carry no statistics to learn from and are left out.
+    players without minutes are not learned from, and get the most likely group
+    for what is known of them.
     """
     cols = [c for c in player_jobs.csv_players(spark, base).columns]
     rows = player_jobs.json_players(spark, base).unionByName(player_jobs.csv_players(spark, base).select(*cols))
     features = _materialized(ops.player_features(rows))
-    model = ops.fit_positions(features.filter(F.col("position_group").isNotNull()))
+    model = ops.fit_positions(features.filter(F.col("position_group").isNotNull() & (F.col("minutes") > 0)))
     return ops.predict_positions(model, features.filter(F.col("position_group").isNull()))

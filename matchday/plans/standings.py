@@ -57,10 +57,13 @@ def team_list(spark: SparkSession, base: str) -> DataFrame:
     return ops.team_list(current_standings(spark, base))
 
 
-def team_lookup(spark: SparkSession, base: str, team_id: int | None = None) -> DataFrame:
-    """Look up one team; without an id, the most common team of the table is used."""
+MOST_COMMON = "most common"
+
+
+def team_lookup(spark: SparkSession, base: str, team_id: int | str | None = MOST_COMMON) -> DataFrame:
+    """Look up one team; by default the most common of the table. A null id finds none."""
     standings = current_standings(spark, base)
-    if team_id is None:
+    if team_id == MOST_COMMON:
         first = standings.groupBy("team_id").count().orderBy(F.desc("count"), "team_id").first()
         team_id = first["team_id"] if first else None
     return ops.team_lookup(standings, team_id)

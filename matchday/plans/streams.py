@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def requests_stream_ingest(
     stream = rs.request_stream(spark, base, file_glob, max_files_per_trigger)
     table = os.path.join(root, "requests")
     rs.run_to_end(rs.ingest(stream, table, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(table).select(*INGEST_COLUMNS)
+    return rs.landed_requests(spark, table).select(*INGEST_COLUMNS)
 
 
 def login_failures_windowed(
@@ -73,7 +74,9 @@ def action_counts_hourly(
     reqs = rs.read_upserts(spark, requests_path, key)
     try:
         users = rs.read_upserts(spark, users_path, key)
-    except Exception:
+    except AnalysisException as missing:  # no request had a user
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         users = reqs.select(*key).withColumn("users", F.lit(0).cast("long")).limit(0)
     joined = reqs.join(users, key, "left")
     return joined.select(*key, "requests", F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"))

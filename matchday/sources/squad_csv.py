@@ -23,19 +23,20 @@ TEXT_FIELDS = {"name", "nationality", "position"}
 # Text fields where the exporter wrote a bare 0 for a missing value.
 ZERO_MEANS_NULL = {"nationality", "position"}
 
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
+# Possessive groups and single-line mode: long names take no stack, and names may hold line breaks.
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _FIELD = rf"({_QUOTED}|[^,\"]*)"
-LINE_PATTERN = "^" + ",".join([_FIELD] * len(FIELDS)) + "$"
+LINE_PATTERN = "(?s)^" + ",".join([_FIELD] * len(FIELDS)) + "$"
 # One field with the comma before it; on a line of the right shape the
 # successive matches are exactly its fields, in order.
-FIELD_PATTERN = rf"(?:^|,)({_QUOTED}|[^,\"]*)"
+FIELD_PATTERN = rf"(?s)(?:^|,)({_QUOTED}|[^,\"]*)"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 FILE_PATTERN = r"^squad_([0-9]+)_([0-9]+)( \(1\))?\.csv$"
 
 
 def _unquote(raw: Column) -> Column:
-    inner = F.regexp_extract(raw, r'^"(.*)"$', 1)
-    return F.when(raw.startswith('"'), F.regexp_replace(inner, r"\\(.)", "$1"))
+    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
+    return F.when(raw.startswith('"'), F.regexp_replace(inner, r"(?s)\\(.)", "$1"))
 
 
 def _text(raw: Column, name: str) -> Column:

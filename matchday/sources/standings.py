@@ -30,7 +30,8 @@ def _league(field: str) -> Column:
 
 def is_valid(docs: DataFrame) -> Column:
     """A document is usable when it has no feed errors and a non-empty response."""
-    return (F.size("errors") == 0) & (F.size(F.col("response.league.id")) > 0)
+    usable = (F.size("errors") == 0) & (F.size(F.col("response.league.id")) > 0)
+    return F.coalesce(usable, F.lit(False))
 
 
 def document_heads(docs: DataFrame) -> DataFrame:

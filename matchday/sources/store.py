@@ -57,6 +57,8 @@ def write_version(
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", "false")
     writer.save(path)
     if key:
         written = df.sparkSession.read.schema(df.schema).format(fmt).load(path)

@@ -1,12 +1,12 @@
 """Keeping the accounts table current from the request stream.
 
-Each micro-batch replays its requests, one at a time in request order,
-against the current accounts version, and publishes the new version
-together with its progress (batch id and highest applied request id) in a
-single commit of the versioned store. A batch that is run again after a
-failure finds its id already committed and does nothing; a replayed
-request id at or below the high-water mark is skipped. Readers always see
-a complete version.
+Each micro-batch leaves out requests that earlier ones applied, and replays the
+others, one at a time in request order, against the accounts version they follow
+on. A request whose id is below some already applied goes back to the last
+version before it, and everything since is replayed with it, so the table never
+depends on the order in which files arrive. The new version, the batch's requests
+and the progress are published in one commit of the versioned store: a batch that
+runs again finds nothing new, and readers always see a complete version.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from matchday.operators.accounts import ACCOUNT_COLUMNS
 from matchday.operators.replay import replay
 from matchday.sources import store
 
+# One row for each applied batch: its requests, the highest id applied by then,
+# and the accounts version it left, null once an earlier request came after it.
 PROGRESS = "apply_progress"
+PROGRESS_SCHEMA = "requests string, high_water long, accounts string"
 
 
-def _progress(spark: SparkSession, root: str) -> tuple[int, int]:
-    """(last committed batch id, highest applied request id), or (-1, -1)."""
+def _progress(spark: SparkSession, root: str) -> list[tuple[str, int, str | None]]:
     try:
-        row = store.read_current(spark, root, PROGRESS).first()
+        rows = store.read_current(spark, root, PROGRESS).orderBy("requests").collect()
     except FileNotFoundError:
-        return -1, -1
-    return (row["batch_id"], row["high_water"]) if row else (-1, -1)
+        return []
+    return [tuple(row) for row in rows]
 
 
 def current_accounts(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
@@ -43,20 +45,26 @@ def apply_batch(root: str, initial: DataFrame, valid_teams: DataFrame):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last_batch, high_water = _progress(spark, root)
-        if batch_id <= last_batch:
+        done = _progress(spark, root)
+        fresh = batch.dropDuplicates(["request_id"])
+        applied = spark.read.schema(batch.schema).parquet(*[row[0] for row in done]) if done else None
+        if applied is not None:
+            fresh = fresh.join(applied.select("request_id"), "request_id", "left_anti").select(batch.columns)
+        landed = store.write_version(fresh, root, "applied_requests")
+        fresh = spark.read.schema(batch.schema).parquet(landed)
+        low, high = fresh.agg(F.min("request_id"), F.max("request_id")).first()
+        if low is None:
             return
-        fresh = batch.filter(F.col("request_id") > F.lit(high_water))
-        top = fresh.agg(F.max("request_id")).first()[0]
-        accounts = current_accounts(spark, root, initial)
-        versions = {}
-        if top is not None:
-            result = replay(accounts, fresh, valid_teams)
-            versions["accounts"] = (store.write_version(result, root, "accounts"), None)
-            high_water = top
-        progress = spark.createDataFrame([(batch_id, high_water)], "batch_id long, high_water long")
-        versions[PROGRESS] = (store.write_version(progress, root, PROGRESS), None)
-        store.commit(spark, root, versions)
+        done = [(requests, top, version if top < low else None) for requests, top, version in done]
+        base = max((row for row in done if row[2]), key=lambda row: row[1], default=None)
+        accounts = (spark.read.parquet(base[2]) if base else initial).select(*ACCOUNT_COLUMNS)
+        if applied is not None:
+            since = applied.where(F.col("request_id") > base[1]) if base else applied
+            fresh = fresh.unionByName(since)
+        version = store.write_version(replay(accounts, fresh, valid_teams), root, "accounts")
+        done.append((landed, max([high, *(row[1] for row in done)]), version))
+        progress = store.write_version(spark.createDataFrame(done, PROGRESS_SCHEMA), root, PROGRESS)
+        store.commit(spark, root, {"accounts": (version, None), PROGRESS: (progress, None)})
 
     return apply
 

@@ -1,9 +1,10 @@
 """The console request log read as a stream.
 
 Every job checkpoints its progress and state, so a stopped job resumes
-where it left off. Replayed rows (same request_id and time) are dropped by
-a de-duplication whose state is bounded by an event-time watermark that
-accepts rows up to 72 hours late.
+where it left off. The ingest job finds replayed rows (same request_id and
+time) among those already landed. Aggregating jobs drop them by a
+de-duplication whose state is bounded by an event-time watermark that accepts
+rows up to 72 hours late.
 
 Aggregating jobs run in update mode: each micro-batch emits the new value
 of every window it changed, written idempotently to a folder named by the
@@ -16,15 +17,18 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from matchday import schemas
 from matchday.functions import parse_int_text
 from matchday.functions.time import utc_date
 
-LATENESS = "72 hours"
+# A row exactly as late as the watermark is dropped, so it lies just behind 72 hours.
+LATENESS = "72 hours 1 second"
 REQUEST_COLUMNS = schemas.ACCOUNT_REQUEST.fieldNames()
 
 
@@ -64,30 +68,36 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def ingest(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, files_per_day: int = 1
-) -> StreamingQuery:
-    """Land clean, typed requests exactly once, partitioned by UTC day.
+def landed_requests(spark: SparkSession, table_path: str) -> DataFrame:
+    """All requests landed so far."""
+    schema = typed_requests(spark.createDataFrame([], schemas.ACCOUNT_REQUEST)).schema
+    batches = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    try:
+        return spark.read.schema(batches).parquet(table_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], batches)
 
-    The file sink records committed files in its own log under the table,
-    so together with the checkpoint every request is written once across
-    restarts.
+
+def ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land clean, typed requests exactly once, however late, partitioned by UTC day.
+
+    Each micro-batch has a folder of its own, which a batch that runs again
+    replaces. Replayed requests are found among those landed on the same days by
+    other batches, so no state grows and no late row is lost. A busy day is spread
+    over several files.
     """
-    typed = typed_requests(without_replays(stream))
-    # A few files per day and micro-batch: the salt spreads a busy day over
-    # several writers instead of one.
-    spread = typed.repartition(
-        "day", (F.abs(F.xxhash64("request_id")) % files_per_day).alias("salt")
-    ) if files_per_day > 1 else typed.repartition("day")
-    writer = (
-        spread.drop("salt").writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("day")
-        .outputMode("append")
-    )
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = typed_requests(batch).dropDuplicates(["request_id", "requested_at"])
+        landed = landed_requests(batch.sparkSession, table_path).where(F.col("batch") != batch_id)
+        fresh = fresh.join(landed, ["day", "request_id", "requested_at"], "left_anti")
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{table_path}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+    return writer.start()
 
 
 def _upsert_writer(path: str):

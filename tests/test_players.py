@@ -236,3 +236,12 @@ def test_player_jobs_match_reference_sql(spark, data_root, scratch, name, job, s
     writes = job in {"players_json_ingest", "players_csv_ingest", "players_table_build"}
     got = fn(spark, base, scratch) if writes else fn(spark, base)
     assert_same_rows(got.collect(), duckdb_rows(base, text))
+
+
+def test_long_names_and_line_breaks_in_squad_lines(spark):
+    from matchday.sources.squad_csv import FIELDS, _unquote, LINE_PATTERN
+
+    names = ["x" * 100_000, "a\u2028b", "two\nlines"]
+    lines = [(",".join([f'"{n}"' if f == "name" else "1" for f in FIELDS]), f'"{n}"', n) for n in names]
+    rows = spark.createDataFrame(lines, "line string, raw string, name string")
+    assert rows.filter(rows.line.rlike(LINE_PATTERN) & (_unquote(rows.raw) == rows.name)).count() == 3

@@ -181,3 +181,10 @@ def test_document_reports_match_reference_sql(spark, data_root, name, query):
 
     base = os.path.join(data_root, name)
     assert_same_rows(getattr(jobs, query)(spark, base).collect(), duckdb_rows(base, reference_sql.load(query)))
+
+
+def test_lookup_of_a_null_team_finds_none(spark, sf0001):
+    from matchday.plans import standings as jobs
+
+    assert jobs.team_lookup(spark, sf0001).count() > 0
+    assert jobs.team_lookup(spark, sf0001, None).count() == 0

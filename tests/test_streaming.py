@@ -113,3 +113,31 @@ def test_daily_activity_matches_plain_counts(spark, sf0001):
         d = r.requested_at.date() if r.requested_at.tzinfo is None else r.requested_at.astimezone().date()
         rows.setdefault(d, []).append(r)
     assert sum(v[0] for v in got.values()) == sum(len(v) for v in rows.values())
+
+
+def late_log(spark, base, folder):
+    """The request log in two files with interleaved ids, the second also with rows long behind the first's."""
+    reqs = tables.account_requests(spark, base)
+    for i in range(2):
+        reqs.filter(F.col("request_id") % 2 == 1 - i).coalesce(1).write.parquet(os.path.join(folder, f"part-{i}"))
+    return [os.path.join(folder, f"part-{i}") for i in range(2)]
+
+
+def test_requests_land_however_late_and_in_any_order(spark, sf0001, scratch):
+    parts = late_log(spark, sf0001, os.path.join(scratch, "parts"))
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    stage(spark, parts, source)
+    got = jobs.requests_stream_ingest(spark, source, os.path.join(scratch, "out"), 1, "*.parquet")
+    want = tables.account_requests(spark, sf0001).select("request_id").distinct()
+    assert sorted(r[0] for r in got.select("request_id").collect()) == sorted(r[0] for r in want.collect())
+
+
+def test_accounts_do_not_depend_on_the_order_of_files(spark, sf0001, scratch):
+    parts = late_log(spark, sf0001, os.path.join(scratch, "parts"))
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    stage(spark, parts, source)
+    got = jobs.account_requests_stream_apply(spark, source, os.path.join(scratch, "out"), 1, "*.parquet", sf0001)
+    once = jobs.account_requests_stream_apply(spark, sf0001, os.path.join(scratch, "once"))
+    assert_same_rows(got.collect(), once.collect())
