@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.components import components, settle
-from matchday.llm.hash_arrays import HashArrays, count_keys, map_array, new_folder, shard_bits, write_array, write_empty_shards
+from matchday.llm.frames import map_documents
+from matchday.llm.hash_arrays import (
+    HashArrays, count_keys, map_array, new_folder, shard_bits, store_rows, write_array, write_empty_shards)
 from matchday.llm.words import cut, mix, pieces, windows
 
 # Fragments of the global order begin at these numbers of documents with an n-gram.
@@ -260,8 +262,15 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) ->
     without a doc_id can't be told from others and stays.
     """
     groups = settle(near_duplicates(docs, size, percent))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id != component_id").select(F.xxhash64("doc_id").alias("key")).distinct()
+    copies = store_rows(copies.withColumn("copy", F.lit(1).cast("long")), shard_bits(docs, 1 << 30), "near-copies")
+
+    def start():
+        return lambda piece: {"near_copy": pa.array(copies.find(piece.column("near_copy_key").to_numpy().view("u8"))["copy"])}
+
+    # Looked up rather than joined, so that no text is shuffled.
+    keyed = docs.withColumn("near_copy_key", F.xxhash64("doc_id"))
+    kept = map_documents(keyed, "near_copy long", start).where("near_copy = 0").select(docs.columns)
     repeated = settle(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
