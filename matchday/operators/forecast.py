@@ -129,7 +129,9 @@ PLAYER_FEATURES = [
 
 def player_features(players: DataFrame) -> DataFrame:
     """Per-90-minute rates of all players, 0 without minutes, with their position group."""
-    p90 = lambda c: _ratio(F.col(c) * 90, F.col("minutes"))
+    def p90(column: str) -> Column:
+        return _ratio(F.col(column) * 90, F.col("minutes"))
+
     return players.select(
         "season", "team_id", "player_id", "name", "position", "minutes",
         position_group(F.col("position")).alias("position_group"),
