@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchday import schemas
@@ -223,7 +224,6 @@ ACCOUNT_SQL_CASES = [
 ]
 
 
-import pytest  # noqa: E402
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchday import schemas
@@ -202,7 +203,6 @@ def test_partial_refresh_replaces_only_new_partitions(spark, sf001, scratch):
     assert os.path.isdir(scratch)
 
 
-import pytest  # noqa: E402
 
 PLAYER_SQL_CASES = [
     ("players_json_ingest", None),
