@@ -9,21 +9,42 @@ rows included. Conflicts are settled by request_id as each rule states.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import parse_int_text
 from matchday.operators.accounts import ACCOUNT_COLUMNS, NO_TEAM, distinct_requests
+from matchday.session import materialize
+
+MUTATING_ACTIONS = [
+    "sign_up", "add_admin", "change_team", "change_password", "change_username",
+    "delete_account", "remove_account",
+]
+NEW_ACCOUNT_ACTIONS = ["sign_up", "add_admin"]
+
+
+def new_account_id(request_id: Column) -> Column:
+    """The id of an account created by a request.
 
-# New account ids: this offset plus the request id. Stored ids are below it,
-# so an id never collides and a rerun of the same request gives the same id.
-NEW_ID_OFFSET = 1_000_000_000_000
+    The console draws positive ids, so negative ones are free. They depend on the
+    request alone, and an admin can type them to remove the account.
+    """
+    return -request_id - 1
 
 
-def _non_empty(c: Column) -> Column:
+def non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def complete_sign_up() -> Column:
+    """Whether a sign-up has all of its fields; the accounts table holds no nulls."""
+    fields = ["username", "password", "first_name", "last_name"]
+    return reduce(and_, [F.col(field).isNotNull() for field in fields])
+
+
 def _stored_usernames(accounts: DataFrame) -> DataFrame:
     return accounts.select("username").distinct()
 
@@ -51,27 +72,23 @@ def new_user_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Accepted sign-ups as new rows, with their request_id.
 
     A sign-up is accepted when no stored row has exactly its username and it
-    is the first sign-up for that username. Empty fields are accepted; a
-    missing (NULL) username names nobody and is rejected.
+    is the first complete sign-up for that username. Empty fields are accepted;
+    sign-ups with a missing (NULL) field are rejected and claim no name.
     """
-    signups = distinct_requests(requests, "sign_up").filter(F.col("username").isNotNull())
+    signups = distinct_requests(requests, "sign_up").filter(complete_sign_up())
     free = signups.join(_stored_usernames(accounts), "username", "left_anti")
     accepted = _first_claims(signups, free)
     return accepted.select(
-        (F.lit(NEW_ID_OFFSET) + F.col("request_id")).alias("user_id"),
+        new_account_id(F.col("request_id")).alias("user_id"),
         "username", "password", "first_name", "last_name",
         F.lit(NO_TEAM).cast("long").alias("team_id"), F.lit("user").alias("role"), "request_id",
     )
 
 
 def _first_claims(all_claims: DataFrame, free: DataFrame) -> DataFrame:
-    """Free claims that also hold the smallest request_id among all claims of the name.
-
-    A missing (NULL) username is one name like any other here.
-    """
-    first = all_claims.groupBy("username").agg(F.min("request_id").alias("first_id"))
-    cond = free["username"].eqNullSafe(first["username"]) & (free["request_id"] == first["first_id"])
-    return free.join(first, cond, "left_semi")
+    """Free claims that also hold the smallest request_id among all claims of the name."""
+    first = all_claims.groupBy("username").agg(F.min("request_id").alias("request_id"))
+    return free.join(first, ["username", "request_id"], "left_semi")
 
 
 def new_admin_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -82,11 +99,11 @@ def new_admin_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     stored, and it is the first such request for that username.
     """
     by_admins = distinct_requests(requests, "add_admin").join(_admin_ids(accounts), "user_id", "left_semi")
-    valid = by_admins.filter(_non_empty(F.col("username")) & _non_empty(F.col("password")))
+    valid = by_admins.filter(non_empty(F.col("username")) & non_empty(F.col("password")))
     free = valid.join(_stored_usernames(accounts), "username", "left_anti")
-    accepted = _first_claims(by_admins, free)
+    accepted = _first_claims(valid, free)
     return accepted.select(
-        (F.lit(NEW_ID_OFFSET) + F.col("request_id")).alias("user_id"),
+        new_account_id(F.col("request_id")).alias("user_id"),
         "username", "password", F.col("username").alias("first_name"), F.lit("").alias("last_name"),
         F.lit(NO_TEAM).cast("long").alias("team_id"), F.lit("admin").alias("role"), "request_id",
     )
@@ -133,7 +150,7 @@ def renames(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     requester's own included) and the user exists. The last valid request
     per user is kept, then the first kept request per new name wins.
     """
-    reqs = distinct_requests(requests, "change_username").filter(_non_empty(F.col("new_username")))
+    reqs = distinct_requests(requests, "change_username").filter(non_empty(F.col("new_username")))
     valid = (
         reqs.join(
             _stored_usernames(accounts).withColumnRenamed("username", "new_username"),
@@ -145,22 +162,28 @@ def renames(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     return _first_per(kept, "new_username")
 
 
+def deletion_requests(requests: DataFrame) -> DataFrame:
+    """Self-service deletions with the id that each removes."""
+    return distinct_requests(requests, "delete_account").filter(
+        F.col("user_id").isNotNull()).select("request_id", "user_id")
+
+
 def deletions(requests: DataFrame) -> DataFrame:
     """User ids of self-service deletions."""
-    return (
-        distinct_requests(requests, "delete_account")
-        .filter(F.col("user_id").isNotNull())
-        .select("user_id")
-        .distinct()
-    )
+    return deletion_requests(requests).select("user_id").distinct()
 
 
-def admin_removals(accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Target ids of removals by admins; an admin cannot remove themself."""
+def removal_requests(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Removals by admins with the id that each removes; an admin cannot remove themself."""
     reqs = distinct_requests(requests, "remove_account").join(_admin_ids(accounts), "user_id", "left_semi")
-    targets = reqs.select("user_id", parse_int_text(F.col("target_input")).alias("target_id"))
+    targets = reqs.select("request_id", "user_id", parse_int_text(F.col("target_input")).alias("target_id"))
     valid = targets.filter(F.col("target_id").isNotNull() & (F.col("target_id") != F.col("user_id")))
-    return valid.select(F.col("target_id").alias("user_id")).distinct()
+    return valid.select("request_id", F.col("target_id").alias("user_id"))
+
+
+def admin_removals(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Target ids of removals by admins."""
+    return removal_requests(accounts, requests).select("user_id").distinct()
 
 
 def fold_changes(
@@ -230,12 +253,6 @@ def apply_changes(accounts: DataFrame, changes: DataFrame | None, new_rows: Data
     return rows
 
 
-MUTATING_ACTIONS = [
-    "sign_up", "add_admin", "change_team", "change_password", "change_username",
-    "delete_account", "remove_account",
-]
-
-
 def batch_apply(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply one whole batch of mixed requests; returns (accounts, rejected).
 
@@ -244,62 +261,74 @@ def batch_apply(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame
     lose their rows and every other change. A new account and a rename that
     claim the same username go to the smaller request_id. ``rejected`` lists
     every changing request that was not applied, with a reason.
+
+    The valid requests of all kinds are written to the shared folder once; the
+    new table and the rejected list are both made from them.
     """
-    requests = distinct_requests(requests).filter(F.col("action").isin(MUTATING_ACTIONS)).persist()
-    users = new_user_rows(accounts, requests)
-    admins = new_admin_rows(accounts, requests)
-    removed = deletions(requests).unionByName(admin_removals(accounts, requests)).distinct().persist()
-    teams = team_changes(accounts, requests, valid_teams).join(removed, "user_id", "left_anti")
-    passwords = password_changes(accounts, requests).join(removed, "user_id", "left_anti")
-    names = renames(accounts, requests).join(removed, "user_id", "left_anti")
-
-    claims = (
-        users.select("username", "request_id")
-        .unionByName(admins.select("username", "request_id"))
-        .unionByName(names.select(F.col("new_username").alias("username"), "request_id"))
-    )
-    winners = claims.groupBy("username").agg(F.min("request_id").alias("request_id"))
-    # The accepted changes feed both the new table and the rejected list;
-    # they are small and cached for the second use.
-    users = users.join(winners, ["username", "request_id"], "left_semi").persist()
-    admins = admins.join(winners, ["username", "request_id"], "left_semi").persist()
-    names = names.join(
-        winners.withColumnRenamed("username", "new_username"), ["new_username", "request_id"], "left_semi"
-    ).persist()
-    teams = teams.persist()
-    passwords = passwords.persist()
-
-    changes = fold_changes(removed=removed, teams=teams, passwords=passwords, names=names)
-    result = apply_changes(accounts, changes, users.unionByName(admins))
-
-    applied = (
-        users.select("request_id")
-        .unionByName(admins.select("request_id"))
-        .unionByName(teams.select("request_id"))
-        .unionByName(passwords.select("request_id"))
-        .unionByName(names.select("request_id"))
-    )
-    changing = distinct_requests(requests).filter(F.col("action").isin(MUTATING_ACTIONS))
-    removals_ok = changing.filter(F.col("action").isin("delete_account", "remove_account"))
-    applied_removals = (
-        removals_ok.filter((F.col("action") == "delete_account") & F.col("user_id").isNotNull())
-        .select("request_id")
-        .unionByName(
-            removals_ok.filter(F.col("action") == "remove_account")
-            .join(_admin_ids(accounts), "user_id", "left_semi")
-            .filter(
-                parse_int_text(F.col("target_input")).isNotNull()
-                & (parse_int_text(F.col("target_input")) != F.col("user_id"))
-            )
-            .select("request_id")
-        )
-    )
-    not_applied = changing.join(applied.unionByName(applied_removals), "request_id", "left_anti")
+    created = new_user_rows(accounts, requests).unionByName(new_admin_rows(accounts, requests))
+    removals = deletion_requests(requests).unionByName(removal_requests(accounts, requests))
+    valid = materialize(
+        created.withColumn("kind", F.lit("created"))
+        .unionByName(removals.withColumn("kind", F.lit("removed")), allowMissingColumns=True)
+        .unionByName(team_changes(accounts, requests, valid_teams).withColumn("kind", F.lit("team")),
+                     allowMissingColumns=True)
+        .unionByName(password_changes(accounts, requests).withColumn("kind", F.lit("password")),
+                     allowMissingColumns=True)
+        .unionByName(renames(accounts, requests).withColumn("kind", F.lit("name")), allowMissingColumns=True))
+
+    removed = valid.filter(F.col("kind") == "removed").select("user_id").distinct()
+    kept = valid.filter(F.col("kind").isin("team", "password", "name")).join(removed, "user_id", "left_anti")
+    kept = kept.unionByName(valid.filter(F.col("kind") == "created"))
+    claims = kept.filter(F.col("kind").isin("created", "name")).withColumn(
+        "claimed", F.coalesce("new_username", "username"))
+    first = claims.groupBy("claimed").agg(F.min("request_id").alias("request_id"))
+    won = claims.join(first, ["claimed", "request_id"], "left_semi").select(kept.columns)
+    applied = kept.filter(F.col("kind").isin("team", "password")).unionByName(won)
+
+    def of_kind(kind: str) -> DataFrame:
+        return applied.filter(F.col("kind") == kind)
+
+    changes = fold_changes(removed=removed, teams=of_kind("team"), passwords=of_kind("password"), names=of_kind("name"))
+    result = apply_changes(accounts, changes, of_kind("created"))
+    done = applied.select("request_id").unionByName(
+        valid.filter(F.col("kind") == "removed").select("request_id"))
+    left_out = requests.filter(F.col("action").isin(MUTATING_ACTIONS)).join(done, "request_id", "left_anti")
+    return result, rejections(accounts, distinct_requests(left_out), valid_teams, removed)
+
+
+def rejections(accounts: DataFrame, left_out: DataFrame, valid_teams: DataFrame, removed: DataFrame) -> DataFrame:
+    """Requests that were not applied, with the first reason that holds."""
+    users = accounts.groupBy("user_id").agg(F.max(F.col("role") == "admin").alias("is_admin"))
+    names = _stored_usernames(accounts).select(F.col("username").alias("claimed"), F.lit(True).alias("taken"))
+    teams = valid_teams.select("team_id", F.lit(True).alias("in_season")).distinct()
+    secrets = accounts.groupBy("user_id", "password").agg((F.count(F.lit(1)) == 1).alias("one_match"))
+    claimed = F.when(F.col("action") == "change_username", F.col("new_username")).otherwise(F.col("username"))
+    flagged = (
+        left_out.withColumn("claimed", claimed).withColumn("team_id", parse_int_text(F.col("team_input")))
+        .join(users, "user_id", "left").join(names, "claimed", "left").join(teams, "team_id", "left")
+        .join(secrets, ["user_id", "password"], "left")
+        .join(removed.withColumn("is_removed", F.lit(True)), "user_id", "left"))
+
+    def missing(flag: str) -> Column:
+        return ~F.coalesce(F.col(flag), F.lit(False))
+
+    action, by_admin = F.col("action"), F.col("action").isin("add_admin", "remove_account")
+    own_change = action.isin("change_team", "change_password", "change_username")
     reason = (
-        F.when(F.col("r_user").isNotNull(), F.lit("user_removed"))
-        .otherwise(F.concat(F.col("action"), F.lit("_not_valid_or_superseded")))
-    )
-    rejected = not_applied.join(
-        removed.select(F.col("user_id").alias("r_user")), F.col("user_id") == F.col("r_user"), "left"
-    ).select("request_id", "action", "user_id", reason.alias("reason"))
-    return result, rejected
+        F.when(own_change & ~missing("is_removed"), "account_removed")
+        .when((action == "delete_account") | (own_change & F.col("is_admin").isNull()), "unknown_account")
+        .when(by_admin & missing("is_admin"), "not_an_admin")
+        .when(action == "remove_account",
+              F.when(parse_int_text(F.col("target_input")).isNull(), "not_an_id").otherwise("own_account"))
+        .when(action == "change_team",
+              F.when(F.col("team_id").isNull(), "not_an_id").when(F.col("team_id") == NO_TEAM, "cancelled")
+              .when(missing("in_season"), "team_not_in_season").otherwise("later_request_counts"))
+        .when(action == "change_password",
+              F.when(~F.col("new_password").eqNullSafe(F.col("confirm_password")), "confirmation_differs")
+              .when(missing("one_match"), "wrong_password").otherwise("earlier_request_counts"))
+        .when((action == "sign_up") & ~complete_sign_up(), "missing_field")
+        .when((action == "change_username") & ~non_empty(F.col("new_username")), "empty_field")
+        .when((action == "add_admin") & ~(non_empty(F.col("username")) & non_empty(F.col("password"))), "empty_field")
+        .when(~missing("taken"), "username_taken")
+        .otherwise("other_request_counts"))
+    return flagged.select("request_id", "action", "user_id", reason.alias("reason"))

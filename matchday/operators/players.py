@@ -52,8 +52,8 @@ SQUAD_COLUMNS = [
 ]
 
 
-def squad_report(players: DataFrame, standings: DataFrame, team_id: int | None = None) -> DataFrame:
-    """Every team's squad by position group, ordered for reading.
+def squad_rows(players: DataFrame, standings: DataFrame, team_id: int | None = None) -> DataFrame:
+    """Every team's squad by position group, in no order.
 
     The team side is one row per team-season; adaptive execution broadcasts
     it when its measured size allows and shuffles both sides otherwise.
@@ -67,7 +67,12 @@ def squad_report(players: DataFrame, standings: DataFrame, team_id: int | None =
         conversion_rate(F.col("goals"), F.col("shots")).alias("conversion_rate"),
     ).filter(F.col("position_group").isNotNull())
     joined = rows.join(team_seasons(standings), TEAM_SEASON)
-    return joined.select(*SQUAD_COLUMNS).orderBy(
+    return joined.select(*SQUAD_COLUMNS)
+
+
+def squad_report(players: DataFrame, standings: DataFrame, team_id: int | None = None) -> DataFrame:
+    """Every team's squad by position group, ordered for reading."""
+    return squad_rows(players, standings, team_id).orderBy(
         "league_id", "season", "team_id", "group_order", F.desc("minutes"), "player_id"
     )
 
@@ -119,16 +124,36 @@ def top_scorers(players: DataFrame, standings: DataFrame, k: int = 10) -> DataFr
     )
 
 
+def season_name() -> Column:
+    """A player's name at the club with most minutes, ties to the smaller team_id."""
+    return F.max_by("name", F.struct(F.col("minutes"), (-F.col("team_id")).alias("neg_team")))
+
+
 def player_season_totals(players: DataFrame) -> DataFrame:
     """A player's season summed over every club they played for."""
     sums = ["played", "minutes", "shots", "goals", "assists", "yellow_cards", "red_cards"]
     return players.groupBy("season", "player_id").agg(
-        F.max_by("name", F.struct(F.col("minutes"), (-F.col("team_id")).alias("neg_team"))).alias("name"),
+        season_name().alias("name"),
         F.count(F.lit(1)).alias("clubs"),
         *[F.sum(F.col(c).cast("long")).alias(c) for c in sums],
     )
 
 
+def player_transfers(players: DataFrame, first_appearances: DataFrame) -> DataFrame:
+    """Players with two or more clubs in a season, and the clubs in order of first appearance.
+
+    ``first_appearances`` has the time ``first_at`` per season, team and player.
+    Clubs without an appearance come last; ties go to the smaller team_id.
+    """
+    rows = players.join(first_appearances, PLAYER_KEY, "left")
+    club = F.struct(F.col("first_at").isNull().alias("unseen"), "first_at", "team_id")
+    grouped = rows.groupBy("season", "player_id").agg(
+        season_name().alias("name"), F.array_sort(F.collect_set(club)).alias("c"))
+    return grouped.filter(F.size("c") > 1).select(
+        "season", "player_id", "name",
+        F.col("c.team_id").alias("clubs"), F.col("c.first_at").alias("first_appearances"))
+
+
 def player_careers(players: DataFrame) -> DataFrame:
     """Seasons, clubs, goals and minutes of every player's whole career."""
     return players.groupBy("player_id").agg(

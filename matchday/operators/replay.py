@@ -1,366 +1,267 @@
 """Replaying account requests one at a time, in request order, as Spark jobs.
 
-Sequential rules make each request depend on the table left by all
-earlier ones. Most of that dependence stays inside one account: its
-existence, its password chain, its name and its admin rights. Two things
-cross accounts: usernames, which must be free when claimed, and admin
-removals, which need a living admin. The replay therefore alternates two
-grouped passes until nothing changes:
-
-* per account (grouped by user_id): apply its own password changes, its
-  successful renames and its death in request order, and emit the
-  intervals in which it holds each username and has admin rights;
-* per username (grouped by name): decide in request order which claims
-  (sign-ups, admin creations, renames) find the name free, given who holds
-  it and for how long.
-
-Removals are valid when the acting admin holds admin rights at that
-request. A request's outcome depends only on earlier requests, so the
-alternation reaches the sequential result after as many rounds as the
-longest chain of such cross-account dependencies, typically two or three.
-Team changes only need the last valid one before the account's death and
-are resolved with one aggregate. Every round is checkpointed to the
-shared folder, so lineage stays short.
+Each request acts on the table left by all earlier ones. Most of that dependence
+stays inside one account id: its rows, passwords, names and team. Three things
+cross accounts: a username must be free when claimed, a removal or a new admin
+needs a living admin, and in console sessions a log-in decides who acts. The
+replay alternates two steps until nothing changes:
+
+* apply the accepted requests of every account id in order, and note from when
+  until when it holds each username, admin rights and credentials;
+* decide from these spans which requests are accepted.
+
+A decision depends only on earlier requests, so each turn settles at least one more
+link of every chain of dependent requests, and the settled result is the sequential
+one. Accounts that no request can reach take no part until the end. Every turn is
+checkpointed to the shared folder, so lineage stays short.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions import parse_int_text
-from matchday.operators.account_changes import NEW_ID_OFFSET
+from matchday.operators.account_changes import (
+    MUTATING_ACTIONS, NEW_ACCOUNT_ACTIONS, complete_sign_up, new_account_id, non_empty)
 from matchday.operators.accounts import ACCOUNT_COLUMNS, NO_TEAM, distinct_requests
 from matchday.session import materialize
 
+# Stored rows count as there before every request.
 BEFORE_ALL = -1
-CHANGING = [
-    "sign_up", "add_admin", "change_team", "change_password", "change_username",
-    "delete_account", "remove_account",
-]
-
-ENTITY_OUTPUT = (
-    "user_id long, out string, username string, password string, first_name string, last_name string, "
-    "team_id long, role string, start_rid long, end_rid long"
+TEXTS = ["username", "password", "new_password", "first_name", "last_name"]
+EVENT_COLUMNS = ["user_id", "rid", "action", *TEXTS, "team_id", "role"]
+
+# What an account id held, from request ``since`` until request ``until`` (NULL: to the
+# end): a username, admin rights, or ``copies`` rows with the same credentials.
+# Facts named "row" are the rows left at the end.
+SPANS = (
+    "user_id long, fact string, username string, password string, first_name string, last_name string, "
+    "team_id long, role string, copies long, since long, until long"
 )
-ROW, PASSWORD, RENAME, DEATH = 0, 1, 2, 3
 
 
+class AccountRows:
+    """The rows of one account id while its events are applied in request order."""
+
+    def __init__(self, user_id: int):
+        self.user_id = user_id
+        self.rows: list[dict] = []
+        self.held: dict[tuple, int] = {}
+
+    def apply(self, event: dict) -> Iterator[dict]:
+        """Apply one event; returns the spans that it ended."""
+        action = event["action"]
+        if action == "add_row":
+            self.rows.append({c: event[c] for c in ACCOUNT_COLUMNS})
+        elif action == "remove":
+            self.rows = []
+        elif action == "change_team":
+            self.rows = [row | {"team_id": event["team_id"]} for row in self.rows]
+        elif action == "change_username":
+            self.rows = [row | {"username": event["username"]} for row in self.rows]
+        elif action == "change_password":
+            matching = [row for row in self.rows if row["password"] == event["password"]]
+            if len(matching) == 1:
+                self.rows = [matching[0] | {"password": event["new_password"]}]
+        return self._ended(event["rid"])
+
+    def _ended(self, at: int) -> Iterator[dict]:
+        now = {("name", row["username"], None, None) for row in self.rows}
+        now |= {("admin", None, None, None) for row in self.rows if row["role"] == "admin"}
+        logins = Counter((row["username"], row["password"]) for row in self.rows)
+        now |= {("login", *login, copies) for login, copies in logins.items()}
+        for fact in [fact for fact in self.held if fact not in now]:
+            since = self.held.pop(fact)
+            if since < at:
+                yield self._span(fact, since, at)
+        for fact in now:
+            self.held.setdefault(fact, at)
+
+    def _span(self, fact: tuple, since: int, until: int | None) -> dict:
+        kind, username, password, copies = fact
+        return {"user_id": self.user_id, "fact": kind, "username": username, "password": password,
+                "copies": copies, "since": since, "until": until}
+
+    def finish(self) -> Iterator[dict]:
+        """The spans that are still open, and the rows that are left."""
+        for fact, since in self.held.items():
+            yield self._span(fact, since, None)
+        for row in self.rows:
+            yield row | {"fact": "row"}
+
+
+def account_spans(events: DataFrame) -> DataFrame:
+    """Apply all events to their account ids.
+
+    Events arrive sorted by account and request, so a task holds only the rows of
+    the account at hand, however many events it has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        account = None
+        for batch in batches:
+            spans = []
+            for event in batch.to_pylist():
+                if account is None or event["user_id"] != account.user_id:
+                    if account is not None:
+                        spans.extend(account.finish())
+                    account = AccountRows(event["user_id"])
+                spans.extend(account.apply(event))
+            yield pa.RecordBatch.from_pylist(spans, schema=arrow_schema)
+        if account is not None:
+            yield pa.RecordBatch.from_pylist(list(account.finish()), schema=arrow_schema)
+
+    arrow_types = {"long": pa.int64(), "string": pa.string()}
+    arrow_schema = pa.schema([(name, arrow_types[dtype]) for name, dtype in map(str.split, SPANS.split(", "))])
+    return events.repartition("user_id").sortWithinPartitions("user_id", "rid").mapInArrow(run, SPANS)
+
+
+def _events(accepted: DataFrame) -> DataFrame:
+    """What accepted requests do to the rows of account ids."""
+    creates = F.col("action").isin(NEW_ACCOUNT_ACTIONS)
+    is_admin = F.col("action") == "add_admin"
+    removes = F.col("action").isin("delete_account", "remove_account")
+    return accepted.select(
+        F.when(creates, F.col("new_id")).when(F.col("action") == "remove_account", F.col("target"))
+        .otherwise(F.col("user_id")).alias("user_id"),
+        "rid",
+        F.when(creates, "add_row").when(removes, "remove").otherwise(F.col("action")).alias("action"),
+        F.when(F.col("action") == "change_username", F.col("new_username")).otherwise(F.col("username"))
+        .alias("username"),
+        "password", "new_password",
+        F.when(is_admin, F.col("username")).otherwise(F.col("first_name")).alias("first_name"),
+        F.when(is_admin, F.lit("")).otherwise(F.col("last_name")).alias("last_name"),
+        F.when(creates, F.lit(NO_TEAM)).otherwise(F.col("team")).cast("long").alias("team_id"),
+        F.when(is_admin, "admin").otherwise("user").alias("role"),
+    )
 
 
-def _entity_fold(uid: int, items: list) -> list:
-    """Apply one account's password changes, renames and death in request order.
+def _within(spans: DataFrame, kind: str) -> DataFrame:
+    return spans.filter(F.col("fact") == kind).select("user_id", "username", "password", "copies", "since", "until")
 
-    ``items`` are the account's input rows sorted by (kind is not a row,
-    rid, kind); returns output tuples in ENTITY_OUTPUT order.
-    """
-    rows = [[i.username, i.password, i.first_name, i.last_name, i.team_id, i.role] for i in items if i.kind == ROW]
-    events = [i for i in items if i.kind != ROW]
-    out = []
-    names = {}  # username -> start rid
-    for r in rows:
-        names.setdefault(r[0], BEFORE_ALL)
-    admin_since = BEFORE_ALL if any(r[5] == "admin" for r in rows) else None
-
-    def release_names(keep: set, at: int) -> None:
-        for name in list(names):
-            if name not in keep:
-                out.append((uid, "name", name, None, None, None, None, None, names.pop(name), at))
-
-    for ev in events:
-        if not rows:
-            break
-        at = int(ev.rid)
-        if ev.kind == PASSWORD:
-            new, confirm = ev.new_password, ev.confirm_password
-            if new is None or confirm is None or new != confirm:
-                continue
-            matching = [r for r in rows if r[1] == ev.password]
-            if len(matching) != 1:
-                continue
-            kept = list(matching[0])
-            kept[1] = new
-            rows = [kept]
-            release_names({kept[0]}, at)
-            if admin_since is not None and kept[5] != "admin":
-                out.append((uid, "admin", None, None, None, None, None, None, admin_since, at))
-                admin_since = None
-        elif ev.kind == RENAME:
-            for r in rows:
-                r[0] = ev.username
-            release_names({ev.username}, at)
-            names.setdefault(ev.username, at)
-        elif ev.kind == DEATH:
-            rows = []
-            release_names(set(), at)
-            if admin_since is not None:
-                out.append((uid, "admin", None, None, None, None, None, None, admin_since, at))
-                admin_since = None
-    for name, since in names.items():
-        out.append((uid, "name", name, None, None, None, None, None, since, None))
-    if admin_since is not None:
-        out.append((uid, "admin", None, None, None, None, None, None, admin_since, None))
-    for r in rows:
-        out.append((uid, "row", r[0], r[1], r[2], r[3], r[4], r[5], None, None))
-    return out
-
-
-NAME_OUTPUT = "rid long"
-HOLDING, CLAIM = 0, 1
-
-
-def _name_fold(name: str, items: list) -> list:
-    """Decide in request order which claims of one username find it free."""
-    held = [(i.rid, i.end_rid) for i in items if i.kind == HOLDING]
-    won = []
-    for c in items:
-        if c.kind != CLAIM or not c.eligible:
-            continue
-        at = int(c.rid)
-        if any(s < at and (e is None or at < e) for s, e in held):
-            continue
-        won.append((at,))
-        held.append((at, c.end_rid))
-    return won
-
-
-def _fold_groups(df: DataFrame, key: str, order: list[str], fold, schema: str) -> DataFrame:
-    """Run ``fold(key_value, rows)`` over each group of ``df`` in ``order``.
-
-    Rows are hash partitioned by the key and sorted within each partition,
-    so every group arrives contiguous; Arrow batches stream through one
-    Python loop per task and only the current group is held in memory.
-    """
-    out_fields = [c.strip().split()[0] for c in schema.split(",")]
 
-    def run(batches):
-        current, buffer, produced = None, [], []
-        started = False
+def _holds() -> Column:
+    """Whether a span covers the request it is joined with."""
+    return (F.col("since") < F.col("rid")) & (F.col("until").isNull() | (F.col("rid") < F.col("until")))
 
-        def flush():
-            if buffer:
-                produced.extend(fold(current, buffer))
 
-        for pdf in batches:
-            pdf = pdf.astype(object).where(pdf.notna(), None)
-            for item in pdf.itertuples(index=False):
-                k = getattr(item, key)
-                if started and k != current:
-                    flush()
-                    buffer = []
-                current, started = k, True
-                buffer.append(item)
-            if len(produced) >= 10000:
-                yield pd.DataFrame(produced, columns=out_fields)
-                produced = []
-        flush()
-        if produced:
-            yield pd.DataFrame(produced, columns=out_fields)
+def _accepted(steps: DataFrame, spans: DataFrame, quiet_names: DataFrame) -> DataFrame:
+    """The steps whose names are free and whose acting admin has admin rights at that time."""
+    by_admin = F.col("action").isin("add_admin", "remove_account")
+    admins = _within(spans, "admin").select(F.col("user_id").alias("admin_id"), "since", "until")
+    allowed = steps.filter(by_admin).join(
+        admins, (F.col("user_id") == F.col("admin_id")) & _holds(), "left_semi")
+    steps = steps.filter(~by_admin).unionByName(allowed).filter(
+        (F.col("action") != "remove_account") | (F.col("target") != F.col("user_id")))
 
-    return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema)
+    claim = F.when(F.col("action").isin(NEW_ACCOUNT_ACTIONS), F.col("username")).when(
+        F.col("action") == "change_username", F.col("new_username"))
+    claims = steps.select("rid", claim.alias("name")).filter(F.col("name").isNotNull())
+    never = F.lit(2**63 - 1)
+    held = _within(spans, "name").select(
+        F.col("username").alias("name"), F.col("since").alias("rid"), F.coalesce("until", never).alias("until"))
+    timeline = held.unionByName(quiet_names.select(
+        "name", F.lit(BEFORE_ALL).cast("long").alias("rid"), never.alias("until"))
+    ).unionByName(claims.select("name", "rid", F.lit(None).cast("long").alias("until")))
+    earlier = Window.partitionBy("name").orderBy("rid").rangeBetween(Window.unboundedPreceding, -1)
+    taken = timeline.withColumn("held_until", F.max("until").over(earlier)).filter(
+        F.col("until").isNull() & (F.col("held_until") > F.col("rid"))).select("rid")
+    return steps.join(taken, "rid", "left_anti")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and cut its lineage."""
-    return materialize(df)
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two turns accepted the same requests of the same accounts."""
+    key = ["rid", "user_id"]
+    both = a.select(*key).unionByName(b.select(*key))
+    return both.groupBy(*key).count().filter(F.col("count") != 2).isEmpty()
 
 
-def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame) -> DataFrame:
-    """The accounts table after applying every request alone, in request_id order."""
-    spark = accounts.sparkSession
-    reqs = _checkpoint(
-        distinct_requests(requests)
-        .filter(F.col("action").isin(CHANGING))
-        .select(
-            F.col("request_id").alias("rid"), "action", "user_id", "username", "password", "new_password",
-            "confirm_password", "first_name", "last_name", "new_username",
-            parse_int_text(F.col("team_input")).alias("team"),
-            parse_int_text(F.col("target_input")).alias("target"),
-        )
-    )
-    stored = accounts.select(*ACCOUNT_COLUMNS)
-    stored_ids = stored.select("user_id").distinct()
-    initial_admins = stored.filter(F.col("role") == "admin").select("user_id").distinct()
+def _replay(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
+            acting: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The accounts table after all steps.
 
-    removals = reqs.filter((F.col("action") == "remove_account") & F.col("target").isNotNull()
-                           & (F.col("target") != F.col("user_id")) & F.col("user_id").isNotNull())
-    deletes = reqs.filter((F.col("action") == "delete_account") & F.col("user_id").isNotNull()).select(
-        "user_id", "rid"
-    )
-    claims = (
-        reqs.filter((F.col("action") == "sign_up") & F.col("username").isNotNull()).select(
-            "rid", F.col("username").alias("name"), F.lit(None).cast("long").alias("user_id"), "action"
-        )
-        .unionByName(reqs.filter(F.col("action") == "add_admin").select(
-            "rid", F.col("username").alias("name"), "user_id", "action"))
-        .unionByName(reqs.filter((F.col("action") == "change_username")
-                                 & F.col("new_username").isNotNull() & (F.col("new_username") != "")).select(
-            "rid", F.col("new_username").alias("name"), "user_id", "action"))
-    )
-    rename_claims = claims.filter(F.col("action") == "change_username").select("user_id", "rid")
-    add_admin_fields_ok = reqs.filter(
-        (F.col("action") == "add_admin") & F.col("username").isNotNull() & (F.col("username") != "")
-        & F.col("password").isNotNull() & (F.col("password") != "")
-    ).select("rid")
-
-    won = spark.createDataFrame([], "rid long")
-    valid_removals = removals.join(initial_admins, "user_id", "left_semi").select("rid")
-    entity = None
+    ``reachable`` has the account ids that steps can act on, and ``acting`` gives
+    the steps with their acting user_id, from what accounts held in the last turn.
+    """
+    stored = accounts.select(*ACCOUNT_COLUMNS)
+    quiet = stored.join(reachable, "user_id", "left_anti")
+    quiet_names = materialize(quiet.select(F.col("username").alias("name")).distinct().join(
+        steps.select(F.explode(F.array("username", "new_username")).alias("name")).distinct(), "name", "left_semi"))
+    start = materialize(stored.join(reachable, "user_id", "left_semi").select(
+        "user_id", F.lit(BEFORE_ALL).cast("long").alias("rid"), F.lit("add_row").alias("action"),
+        "username", "password", F.lit(None).cast("string").alias("new_password"), "first_name", "last_name",
+        "team_id", "role"))
+    spans, accepted = materialize(account_spans(start)), None
     while True:
-        deaths = (
-            deletes.unionByName(
-                removals.join(valid_removals, "rid", "left_semi").select(F.col("target").alias("user_id"), "rid")
-            )
-            .groupBy("user_id").agg(F.min("rid").alias("death_rid"))
-        )
-        renames_won = reqs.filter(F.col("action") == "change_username").join(won, "rid", "left_semi")
-        entity_in = (
-            stored.select("user_id", F.lit(ROW).alias("kind"), F.lit(None).cast("long").alias("rid"),
-                          "username", "password", "first_name", "last_name", "team_id", "role",
-                          F.lit(None).cast("string").alias("new_password"),
-                          F.lit(None).cast("string").alias("confirm_password"))
-            .unionByName(reqs.filter(F.col("action") == "change_password").select(
-                "user_id", F.lit(PASSWORD).alias("kind"), "rid", F.lit(None).cast("string").alias("username"),
-                "password", F.lit(None).cast("string").alias("first_name"),
-                F.lit(None).cast("string").alias("last_name"), F.lit(None).cast("long").alias("team_id"),
-                F.lit(None).cast("string").alias("role"), "new_password", "confirm_password"))
-            .unionByName(renames_won.select(
-                "user_id", F.lit(RENAME).alias("kind"), "rid", F.col("new_username").alias("username"),
-                *[F.lit(None).cast(t).alias(c) for c, t in [("password", "string"), ("first_name", "string"),
-                                                             ("last_name", "string"), ("team_id", "long"),
-                                                             ("role", "string"), ("new_password", "string"),
-                                                             ("confirm_password", "string")]]))
-            .unionByName(deaths.select(
-                "user_id", F.lit(DEATH).alias("kind"), F.col("death_rid").alias("rid"),
-                *[F.lit(None).cast(t).alias(c) for c, t in [("username", "string"), ("password", "string"),
-                                                             ("first_name", "string"), ("last_name", "string"),
-                                                             ("team_id", "long"), ("role", "string"),
-                                                             ("new_password", "string"),
-                                                             ("confirm_password", "string")]]))
-            .join(stored_ids, "user_id", "left_semi")
-        )
-        active = entity_in.filter(F.col("kind") != ROW).select("user_id").distinct()
-        folded = _fold_groups(
-            entity_in.join(active, "user_id", "left_semi").withColumn("is_event", F.col("kind") != ROW),
-            "user_id", ["is_event", "rid", "kind"], _entity_fold, ENTITY_OUTPUT,
-        )
-        entity = _checkpoint(folded.unionByName(_quiet_entities(stored.join(active, "user_id", "left_anti"))))
-
-        admin = entity.filter(F.col("out") == "admin").select("user_id", "start_rid", "end_rid")
-
-        def admin_at(events: DataFrame) -> DataFrame:
-            """Requests whose acting user holds admin rights at that request."""
-            return events.join(admin, "user_id").filter(
-                (F.col("start_rid") < F.col("rid")) & (F.col("end_rid").isNull() | (F.col("rid") < F.col("end_rid")))
-            ).select("rid").distinct()
-
-        admin_ok = (
-            admin_at(claims.filter(F.col("action") == "add_admin").select("user_id", "rid"))
-            .join(add_admin_fields_ok, "rid", "left_semi")
-            .withColumn("admin_ok", F.lit(True))
-        )
-        claim_table = (
-            claims.join(stored_ids.withColumn("is_stored", F.lit(True)), "user_id", "left")
-            .join(deaths, "user_id", "left")
-            .join(admin_ok, "rid", "left")
-            .join(_next_won_rename(rename_claims, won), ["user_id", "rid"], "left")
-            .select(
-                "name", F.lit(CLAIM).alias("kind"), "rid",
-                F.when(F.col("action") == "sign_up", F.lit(True))
-                .when(F.col("action") == "add_admin", F.coalesce(F.col("admin_ok"), F.lit(False)))
-                .otherwise(F.coalesce(F.col("is_stored"), F.lit(False))
-                           & (F.col("death_rid").isNull() | (F.col("rid") < F.col("death_rid"))))
-                .alias("eligible"),
-                F.when(F.col("action") == "change_username",
-                       F.least(F.col("next_won_rid"), F.col("death_rid"))).alias("end_rid"),
-            )
-        )
-        holdings = entity.filter((F.col("out") == "name") & (F.col("start_rid") == BEFORE_ALL)).select(
-            F.col("username").alias("name"), F.lit(HOLDING).alias("kind"), F.col("start_rid").alias("rid"),
-            F.lit(True).alias("eligible"), "end_rid",
-        )
-        new_won = _checkpoint(
-            _fold_groups(_claimed(holdings, claim_table), "name", ["rid", "kind"], _name_fold, NAME_OUTPUT)
-        )
-        new_valid_removals = _checkpoint(admin_at(removals.select("user_id", "rid")))
-        changed = (
-            _sym_diff(won, new_won) + _sym_diff(valid_removals, new_valid_removals)
-        )
-        won, valid_removals = new_won, new_valid_removals
-        if changed == 0:
+        decided = materialize(_accepted(acting(spans), spans, quiet_names))
+        if accepted is not None and _same(accepted, decided):
             break
-
-    final_rows = entity.filter(F.col("out") == "row").select(*ACCOUNT_COLUMNS)
-    deaths = (
-        deletes.unionByName(
-            removals.join(valid_removals, "rid", "left_semi").select(F.col("target").alias("user_id"), "rid")
-        ).groupBy("user_id").agg(F.min("rid").alias("death_rid"))
-    )
-    team_reqs = (
-        reqs.filter((F.col("action") == "change_team") & F.col("team").isNotNull() & (F.col("team") != NO_TEAM))
-        .join(valid_teams.select(F.col("team_id").alias("team")).distinct(), "team", "left_semi")
-        .join(stored_ids, "user_id", "left_semi")
-        .join(deaths, "user_id", "left")
-        .filter(F.col("death_rid").isNull() | (F.col("rid") < F.col("death_rid")))
-        .groupBy("user_id").agg(F.max_by("team", "rid").alias("new_team"))
-    )
-    with_team = final_rows.join(team_reqs, "user_id", "left").select(
-        "user_id", "username", "password", "first_name", "last_name",
-        F.coalesce("new_team", "team_id").alias("team_id"), "role",
-    )
-    created = reqs.join(won, "rid", "left_semi").filter(F.col("action").isin("sign_up", "add_admin")).select(
-        (F.lit(NEW_ID_OFFSET) + F.col("rid")).alias("user_id"),
-        "username", "password",
-        F.when(F.col("action") == "add_admin", F.col("username")).otherwise(F.col("first_name")).alias("first_name"),
-        F.when(F.col("action") == "add_admin", F.lit("")).otherwise(F.col("last_name")).alias("last_name"),
-        F.lit(NO_TEAM).cast("long").alias("team_id"),
-        F.when(F.col("action") == "add_admin", F.lit("admin")).otherwise(F.lit("user")).alias("role"),
-    )
-    return with_team.unionByName(created)
+        accepted = decided
+        spans = materialize(account_spans(start.unionByName(_events(accepted).select(*EVENT_COLUMNS))))
+    return spans.filter(F.col("fact") == "row").select(*ACCOUNT_COLUMNS).unionByName(quiet)
 
 
-def _quiet_entities(rows: DataFrame) -> DataFrame:
-    """Fold output of accounts without events: rows as stored, names and rights throughout."""
-    names = rows.select("user_id", "username").distinct().select(
-        "user_id", F.lit("name").alias("out"), "username",
-        *[F.lit(None).cast(t).alias(c) for c, t in [("password", "string"), ("first_name", "string"),
-                                                     ("last_name", "string"), ("team_id", "long"),
-                                                     ("role", "string")]],
-        F.lit(BEFORE_ALL).cast("long").alias("start_rid"), F.lit(None).cast("long").alias("end_rid"),
-    )
-    admins = rows.filter(F.col("role") == "admin").select("user_id").distinct().select(
-        "user_id", F.lit("admin").alias("out"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [("username", "string"), ("password", "string"),
-                                                     ("first_name", "string"), ("last_name", "string"),
-                                                     ("team_id", "long"), ("role", "string")]],
-        F.lit(BEFORE_ALL).cast("long").alias("start_rid"), F.lit(None).cast("long").alias("end_rid"),
-    )
-    kept = rows.select(
-        "user_id", F.lit("row").alias("out"), "username", "password", "first_name", "last_name", "team_id",
-        "role", F.lit(None).cast("long").alias("start_rid"), F.lit(None).cast("long").alias("end_rid"),
-    )
-    return kept.unionByName(names).unionByName(admins)
+def _steps(rows: DataFrame, valid_teams: DataFrame) -> DataFrame:
+    """Steps with typed ids parsed; those that are wrong whatever the table holds are left out."""
+    parsed = rows.withColumn("team", parse_int_text(F.col("team_input"))).withColumn(
+        "target", parse_int_text(F.col("target_input"))).drop("team_input", "target_input")
+    teams = valid_teams.select(F.col("team_id").alias("team")).filter(F.col("team") != NO_TEAM).distinct()
+    to_team = parsed.filter(F.col("action") == "change_team").join(teams, "team", "left_semi")
+    well_formed = (
+        F.when(F.col("action") == "sign_up", F.col("new_id").isNotNull() & complete_sign_up())
+        .when(F.col("action") == "add_admin",
+              F.col("new_id").isNotNull() & non_empty(F.col("username")) & non_empty(F.col("password")))
+        .when(F.col("action") == "change_password", F.col("new_password") == F.col("confirm_password"))
+        .when(F.col("action") == "change_username", non_empty(F.col("new_username")))
+        .when(F.col("action") == "remove_account", F.col("target").isNotNull())
+        .otherwise(F.col("action").isin("delete_account", "log_in")))
+    return materialize(to_team.select(parsed.columns).unionByName(parsed.filter(well_formed)))
 
 
-def _claimed(holdings: DataFrame, claims: DataFrame) -> DataFrame:
-    """Holdings and claims of the usernames that somebody claims."""
-    claimed = claims.select("name").distinct()
-    return holdings.join(claimed, "name", "left_semi").unionByName(claims)
+def _can_act() -> Column:
+    return F.col("user_id").isNotNull() | (F.col("action") == "sign_up")
 
 
-def _next_won_rename(rename_claims: DataFrame, won: DataFrame) -> DataFrame:
-    """For every rename claim, the next won rename of the same user after it.
+def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame) -> DataFrame:
+    """The accounts table after applying every request alone, in request_id order.
 
-    A window over each user's renames in request order; the minimum won
-    request id among the following rows is the next won one.
+    Accounts created on the way act, change and go like any other.
     """
-    marked = rename_claims.join(won.withColumn("is_won", F.lit(True)), "rid", "left")
-    following = Window.partitionBy("user_id").orderBy("rid").rowsBetween(1, Window.unboundedFollowing)
-    return marked.select(
-        "user_id", "rid", F.min(F.when(F.col("is_won"), F.col("rid"))).over(following).alias("next_won_rid")
-    )
+    changing = distinct_requests(requests.filter(F.col("action").isin(MUTATING_ACTIONS)))
+    steps = _steps(changing.select(
+        F.col("request_id").alias("rid"), "action", "user_id", new_account_id(F.col("request_id")).alias("new_id"),
+        *TEXTS, "confirm_password", "new_username", "team_input", "target_input"), valid_teams).filter(_can_act())
+    reachable = steps.select(F.explode(F.array("user_id", "new_id", "target")).alias("user_id")).distinct()
+    return _replay(accounts, steps, reachable, lambda spans: steps)
+
 
+def replay_sessions(accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame) -> DataFrame:
+    """The accounts table after applying every console step alone, in step_id order.
 
-def _sym_diff(a: DataFrame, b: DataFrame) -> int:
-    return a.join(b, "rid", "left_anti").count() + b.join(a, "rid", "left_anti").count()
+    A session acts as the account of its last successful log-in, which needs
+    exactly one row with the typed credentials at that time. New accounts get the
+    id that the console drew, even one that another account holds.
+    """
+    changing = console_steps.filter(F.col("action").isin("log_in", *MUTATING_ACTIONS)).dropDuplicates(["step_id"])
+    steps = _steps(changing.select(
+        F.col("step_id").alias("rid"), "session_id", "action", F.col("new_user_id").alias("new_id"),
+        *TEXTS, "confirm_password", "new_username", "team_input", "target_input"), valid_teams)
+    typed = steps.filter(F.col("action") == "log_in")
+    reachable = accounts.join(typed, ["username", "password"], "left_semi").select("user_id").unionByName(
+        steps.select(F.explode(F.array("new_id", "target")).alias("user_id"))).distinct()
+
+    def acting(spans: DataFrame) -> DataFrame:
+        held = _within(spans, "login")
+        logins = typed.select("rid", "username", "password").join(held, ["username", "password"]).filter(_holds())
+        successful = logins.groupBy("rid").agg(
+            F.sum("copies").alias("rows"), F.max("user_id").alias("logged_in")).filter(F.col("rows") == 1)
+        before = Window.partitionBy("session_id").orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
+        known = steps.join(successful.select("rid", "logged_in"), "rid", "left").withColumn(
+            "user_id", F.last("logged_in", ignorenulls=True).over(before))
+        return known.drop("logged_in").filter((F.col("action") != "log_in") & _can_act())
+
+    return _replay(accounts, steps, reachable, acting)

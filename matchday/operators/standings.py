@@ -239,6 +239,25 @@ def rank_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def league_strength(history: DataFrame) -> DataFrame:
+    """How far points and goal difference spread in each league-season.
+
+    Takes history rows of one snapshot per league-season. Missing values are
+    skipped; a league-season with none at all gets NULL.
+    """
+    def spread(column: str) -> Column:
+        return (F.max(column) - F.min(column)).cast("int")
+
+    return history.groupBy(*LEAGUE_SEASON).agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.avg("played").alias("avg_played"),
+        F.stddev_pop("points").alias("points_stddev"),
+        spread("points").alias("points_range"),
+        F.stddev_pop("goals_diff").alias("goal_diff_stddev"),
+        spread("goals_diff").alias("goal_diff_range"),
+    )
+
+
 def standings_checks(entries: DataFrame) -> DataFrame:
     """Entries whose numbers contradict each other, one row per failed check."""
     e = F.col("e")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.operators import account_changes as changes
 from matchday.operators import accounts as ops
+from matchday.operators import replay as replay_ops
 from matchday.operators import standings as standings_ops
 from matchday.plans import players as player_jobs
 from matchday.plans.standings import conform, current_standings
@@ -64,7 +65,7 @@ def favourite_team_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def favourite_team_squad(spark: SparkSession, base: str) -> DataFrame:
     standings = current_standings(spark, base)
-    squad = player_jobs.squad_report(spark, base)
+    squad = player_jobs.squad_rows(spark, base)
     return ops.favourite_team_squad(tables.accounts(spark, base), standings, squad)
 
 
@@ -150,15 +151,18 @@ def account_batch_apply(spark: SparkSession, base: str, out_root: str | None = N
 
 def sequential_request_replay(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Replay every request alone, in request order, and write the final accounts table."""
-    from matchday.operators import replay as replay_ops
-    from matchday.session import shared_dir
-
-    shared_dir(spark)
     accounts, requests = _inputs(spark, base)
     result = replay_ops.replay(accounts, requests, latest_season_teams(spark, base))
     return _publish_accounts(spark, result, "account_replay", out_root)
 
 
+def console_sessions_replay(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Replay console sessions, each acting as the account it logged in to, and write the final accounts table."""
+    result = replay_ops.replay_sessions(
+        tables.accounts(spark, base), tables.console_steps(spark, base), latest_season_teams(spark, base))
+    return _publish_accounts(spark, result, "console_replay", out_root)
+
+
 def rejected_requests(spark: SparkSession, base: str) -> DataFrame:
     """Changing requests that one mixed batch of the whole log would not apply, with a reason."""
     accounts, requests = _inputs(spark, base)

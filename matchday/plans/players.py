@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
+from matchday.operators import matches as match_ops
 from matchday.operators import players as ops
 from matchday.plans.standings import conform, current_standings
 from matchday.plans.validate import check_observed
@@ -119,8 +120,13 @@ def squad_report(spark: SparkSession, base: str, team_id: int | None = None) ->
     return ops.squad_report(players(spark, base), current_standings(spark, base), team_id)
 
 
+def squad_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The squad report without its order, for further work."""
+    return ops.squad_rows(players(spark, base), current_standings(spark, base))
+
+
 def squad_top_n(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
-    return ops.squad_top_n(squad_report(spark, base), n)
+    return ops.squad_top_n(squad_rows(spark, base), n)
 
 
 def squad_composition(spark: SparkSession, base: str) -> DataFrame:
@@ -155,6 +161,20 @@ def player_pages_validation(spark: SparkSession, base: str) -> DataFrame:
     return pages_src.classify_pages(tables.player_pages(spark, base))
 
 
+def player_pages_refetch(spark: SparkSession, base: str) -> DataFrame:
+    """Player pages that are missing or were saved broken, for teams without a squad file."""
+    from_files = csv_players(spark, base).select(*PARTITIONS)
+    wanted = current_standings(spark, base).select(*PARTITIONS).join(from_files, PARTITIONS, "left_anti")
+    saved = pages_src.saved_page_numbers(pages_src.parse_bodies(tables.player_pages(spark, base)))
+    return pages_src.missing_pages(wanted, saved)
+
+
+def player_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Players who changed club within a season, with their clubs in order of first appearance."""
+    matches = match_ops.current_matches(tables.match_docs(spark, base))
+    return ops.player_transfers(players(spark, base), match_ops.first_appearances(matches))
+
+
 def players_csv_export(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Write the players table as squad CSV lines, one file set per season and team."""
     root = out_root or job_dir(spark, "players_csv_export")
@@ -168,7 +188,7 @@ def players_csv_export(spark: SparkSession, base: str, out_root: str | None = No
 
 
 def minutes_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
-    return ops.minutes_percentiles(squad_report(spark, base))
+    return ops.minutes_percentiles(squad_rows(spark, base))
 
 
 def _squad_group(spark: SparkSession, base: str, group: str) -> DataFrame:

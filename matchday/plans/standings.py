@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.operators import standings as ops
-from matchday.plans.validate import ValidationError, check_observed
+from matchday.plans.validate import check_observed
 from matchday.session import job_dir
 from matchday.sources import standings as feed
 from matchday.sources import store, tables
@@ -129,6 +129,12 @@ def rank_changes(spark: SparkSession, base: str) -> DataFrame:
     return ops.rank_changes(snapshot_history(spark, base))
 
 
+def league_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Spread of points and goal difference in the current table of every league-season."""
+    current = feed.current_documents(tables.standings_docs(spark, base))
+    return ops.league_strength(ops.snapshot_history(feed.group_entries(current)))
+
+
 def standings_validation(spark: SparkSession, base: str) -> DataFrame:
     return ops.standings_checks(feed.snapshot_entries(tables.standings_docs(spark, base)))
 
@@ -149,9 +155,6 @@ def standings_json_export(spark: SparkSession, base: str, out_root: str | None =
     return written.select("league_id", "season", "teams")
 
 
-__all__ = ["ValidationError"]
-
-
 def standings_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Saved standings documents held back: feed errors or an empty response."""
     return feed.quarantined_documents(tables.standings_docs(spark, base))

@@ -65,33 +65,41 @@ STANDINGS_DOC = T.StructType(
 
 PLAYER_PAGE = _struct(page_id=LONG, fetched_at=TS, body=STR)
 
-# The parts of a saved players API response that the jobs read. ``errors`` is
-# kept as raw JSON text because failed pages carry an object there, not an
-# array; ``_corrupt`` receives the body when it is not valid JSON.
+# The parts of a saved players API response that the jobs read. Values are read as
+# text, so that one of an unexpected type doesn't cost the rest of its page.
 PLAYER_STATISTICS = _struct(
-    team=_struct(id=LONG),
-    games=_struct(appearences=INT, minutes=INT, position=STR),
-    shots=_struct(total=INT),
-    goals=_struct(total=INT, conceded=INT, assists=INT),
-    passes=_struct(total=INT, key=INT, accuracy=INT),
-    cards=_struct(yellow=INT, red=INT),
+    team=_struct(id=STR),
+    games=_struct(appearences=STR, minutes=STR, position=STR),
+    shots=_struct(total=STR),
+    goals=_struct(total=STR, conceded=STR, assists=STR),
+    passes=_struct(total=STR, key=STR, accuracy=STR),
+    cards=_struct(yellow=STR, red=STR),
 )
 
 PLAYER_PAGE_BODY = _struct(
     errors=STR,
-    results=INT,
-    parameters=_struct(team=STR, season=STR),
+    results=STR,
+    parameters=_struct(team=STR, season=STR, page=STR),
+    paging=_struct(total=STR),
     response=T.ArrayType(
         _struct(
-            player=_struct(id=LONG, name=STR, nationality=STR, injured=BOOL),
+            player=_struct(id=STR, name=STR, nationality=STR, injured=STR),
             statistics=T.ArrayType(PLAYER_STATISTICS),
         )
     ),
-    _corrupt=STR,
+    end=BOOL,
 )
 
 SQUAD_CSV_LINE = _struct(file_name=STR, line_no=INT, line=STR)
 
+MATCH_SIDE = _struct(id=LONG, name=STR, goals=INT)
+
+MATCH_DOC = _struct(
+    fetch_id=LONG, fetched_at=TS, match_id=LONG, league_id=INT, season=INT, round=INT, kickoff=TS, status=STR,
+    home=MATCH_SIDE, away=MATCH_SIDE,
+    players=T.ArrayType(_struct(team_id=LONG, player_id=LONG, minutes=INT)),
+)
+
 ACCOUNT = _struct(
     user_id=LONG, username=STR, password=STR, first_name=STR, last_name=STR, team_id=LONG, role=STR
 )
@@ -112,6 +120,23 @@ ACCOUNT_REQUEST = _struct(
     target_input=STR,
 )
 
+CONSOLE_STEP = _struct(
+    step_id=LONG,
+    session_id=LONG,
+    typed_at=TS,
+    action=STR,
+    new_user_id=LONG,
+    username=STR,
+    password=STR,
+    new_password=STR,
+    confirm_password=STR,
+    first_name=STR,
+    last_name=STR,
+    new_username=STR,
+    team_input=STR,
+    target_input=STR,
+)
+
 # Flat current standings, one row per team per league-season.
 STANDINGS_COLUMNS = [
     ("league_id", INT), ("season", INT), ("team_id", LONG), ("rank", INT), ("team", STR),

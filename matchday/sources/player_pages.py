@@ -1,29 +1,41 @@
 """Saved players API pages: parsing, classification and flattening.
 
-Bodies are parsed inside the JVM with ``from_json`` and a declared schema;
-a body that is not valid JSON lands in the ``_corrupt`` field instead of
-failing the job.
+Bodies are parsed inside the JVM with ``from_json`` and a declared schema. Only a
+body that is not one whole JSON object is invalid; a value of an unexpected type
+reads as missing and leaves the rest of the page as it is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday import schemas
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
-    """page_id, fetched_at and the parsed body ``j`` (NULL fields when invalid)."""
-    return pages.select(
-        "page_id", "fetched_at", F.from_json("body", schemas.PLAYER_PAGE_BODY, JSON_OPTIONS).alias("j")
+    """page_id, fetched_at and the parsed body ``j``, NULL when it is invalid.
+
+    The parser stops after the first JSON value, so text after it would go
+    unseen. Each body is therefore read as the first of two array elements,
+    and counts only if the second one is found right behind it.
+    """
+    framed = F.concat(F.lit("["), F.col("body"), F.lit(',{"end":true}]'))
+    read = pages.select(
+        "page_id", "fetched_at", F.from_json(framed, T.ArrayType(schemas.PLAYER_PAGE_BODY)).alias("both")
     )
+    whole = (F.size("both") == 2) & F.get("both", F.lit(1)).getField("end")
+    return read.select("page_id", "fetched_at", F.when(whole, F.get("both", F.lit(0))).alias("j"))
+
+
+def whole_number(text: Column, dtype: str = "int") -> Column:
+    """Text of a JSON number as an integer; decimals are cut, other text is NULL."""
+    return F.coalesce(text.try_cast(dtype), text.try_cast("double").try_cast(dtype))
 
 
 def _is_invalid_json() -> Column:
-    return F.col("j").isNull() | F.col("j._corrupt").isNotNull()
+    return F.col("j").isNull()
 
 
 def _has_errors() -> Column:
@@ -36,7 +48,8 @@ def _is_empty() -> Column:
 
 
 def _first_stat_team(element: Column) -> Column:
-    return F.get(element.getField("statistics"), 0).getField("team").getField("id")
+    team = F.get(element.getField("statistics"), F.lit(0)).getField("team")
+    return team.getField("id").try_cast("long")
 
 
 def page_status(parsed: DataFrame) -> Column:
@@ -44,7 +57,7 @@ def page_status(parsed: DataFrame) -> Column:
     no_team = F.col("j.parameters.team").isNull() & F.exists(
         "j.response", lambda x: _first_stat_team(x).isNull()
     )
-    mismatch = ~F.col("j.results").eqNullSafe(F.size("j.response"))
+    mismatch = ~F.col("j.results").try_cast("long").eqNullSafe(F.size("j.response").cast("long"))
     return (
         F.when(_is_invalid_json(), "invalid_json")
         .when(_has_errors(), "error")
@@ -105,7 +118,7 @@ def page_players(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         "pos",
         "season",
-        F.coalesce(F.col("requested_team"), first_stat.getField("team").getField("id")).alias("team_id"),
+        F.coalesce(F.col("requested_team"), _first_stat_team(F.col("x"))).alias("team_id"),
         F.col("x.player").alias("p"),
         first_stat.alias("s"),
     )
@@ -127,7 +140,7 @@ def stat_columns(s: Column) -> list[Column]:
         "red_cards": ("cards", "red"),
     }
     return [
-        F.coalesce(s.getField(a).getField(b), F.lit(0)).alias(name) for name, (a, b) in paths.items()
+        F.coalesce(whole_number(s.getField(a).getField(b)), F.lit(0)).alias(name) for name, (a, b) in paths.items()
     ]
 
 
@@ -149,7 +162,7 @@ def latest_per_player(rows: DataFrame, value: Column) -> DataFrame:
 def player_rows(parsed: DataFrame) -> DataFrame:
     """Typed player statistics, one row per player, team and season."""
     elements = page_players(parsed).filter(F.col("team_id").isNotNull())
-    elements = elements.withColumn("player_id", F.col("p.id"))
+    elements = elements.withColumn("player_id", F.col("p.id").try_cast("long"))
     value = F.struct(
         F.col("p.name").alias("name"),
         F.col("p.nationality").alias("nationality"),
@@ -168,7 +181,7 @@ def players_without_team(parsed: DataFrame) -> DataFrame:
     return (
         page_players(parsed)
         .filter(F.col("team_id").isNull())
-        .select("page_id", "pos", F.col("p.id").alias("player_id"), F.col("p.name").alias("name"))
+        .select("page_id", "pos", F.col("p.id").try_cast("long").alias("player_id"), F.col("p.name").alias("name"))
         .dropDuplicates(["page_id", "pos"])
     )
 
@@ -176,9 +189,9 @@ def players_without_team(parsed: DataFrame) -> DataFrame:
 def injured_players(parsed: DataFrame) -> DataFrame:
     """Players whose newest page lists them as injured."""
     elements = page_players(parsed).filter(F.col("team_id").isNotNull())
-    elements = elements.withColumn("player_id", F.col("p.id"))
+    elements = elements.withColumn("player_id", F.col("p.id").try_cast("long"))
     value = F.struct(
-        F.col("p.injured").alias("injured"),
+        F.col("p.injured").try_cast("boolean").alias("injured"),
         F.col("p.name").alias("name"),
         F.col("s.games.position").alias("position"),
     )
@@ -186,3 +199,36 @@ def injured_players(parsed: DataFrame) -> DataFrame:
     return latest.filter(F.col("v.injured")).select(
         "season", "team_id", "player_id", F.col("v.name").alias("name"), F.col("v.position").alias("position")
     )
+
+
+def saved_page_numbers(parsed: DataFrame) -> DataFrame:
+    """Which page of which team-season every used page is, and how many there are.
+
+    The team is the requested one when the page echoes it, else the first that its
+    players' statistics name; pages that show none are left out.
+    """
+    shown = F.flatten(F.transform(
+        "j.response", lambda x: F.coalesce(
+            F.transform(x.getField("statistics"), lambda s: s.getField("team").getField("id").try_cast("long")),
+            F.array().cast("array<bigint>"))))
+    first_shown = F.get(F.filter(shown, lambda team: team.isNotNull()), F.lit(0))
+    return parsed.filter(usable(parsed)).select(
+        F.col("j.parameters.season").try_cast("int").alias("season"),
+        F.coalesce(F.col("j.parameters.team").try_cast("long"), first_shown).alias("team_id"),
+        F.coalesce(F.col("j.parameters.page").try_cast("int"), F.lit(1)).alias("page"),
+        F.col("j.paging.total").try_cast("int").alias("total"),
+    ).filter(F.col("team_id").isNotNull())
+
+
+def missing_pages(team_seasons: DataFrame, saved: DataFrame) -> DataFrame:
+    """Pages of the given team-seasons that are not among the saved ones.
+
+    A team-season needs every page up to the largest total that its pages name,
+    and at least the first.
+    """
+    key = ["season", "team_id"]
+    totals = saved.groupBy(*key).agg(F.max("total").alias("total"))
+    last = F.greatest(F.col("total"), F.lit(1))
+    needed = team_seasons.select(*key).distinct().join(totals, key, "left").select(
+        *key, F.explode(F.sequence(F.lit(1), last)).alias("page"))
+    return needed.join(saved.select(*key, "page").distinct(), [*key, "page"], "left_anti")

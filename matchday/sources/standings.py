@@ -123,12 +123,16 @@ def standings(docs: DataFrame) -> DataFrame:
 
 
 def snapshot_entries(docs: DataFrame) -> DataFrame:
-    """Every entry of every group of every valid document, copies collapsed.
+    """Every entry of every group of every valid document; see ``group_entries``."""
+    return group_entries(valid_documents(docs))
+
+
+def group_entries(valid: DataFrame) -> DataFrame:
+    """Every entry of every group of the given valid documents.
 
     Columns: fetch_id, fetched_at, league_id, season, group_no (0-based) and
     the entry struct ``e``.
     """
-    valid = valid_documents(docs)
     groups = valid.select(
         "fetch_id", "fetched_at", "league_id", "season",
         F.posexplode("standings").alias("group_no", "entries"),

@@ -41,3 +41,11 @@ def accounts(spark: SparkSession, base: str) -> DataFrame:
 
 def account_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "account_requests", schemas.ACCOUNT_REQUEST)
+
+
+def match_docs(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "match_docs", schemas.MATCH_DOC)
+
+
+def console_steps(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "console_steps", schemas.CONSOLE_STEP)

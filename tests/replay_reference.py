@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-NEW_ID_OFFSET = 1_000_000_000_000
-
 
 def parse_int(text):
     if text is None or not re.fullmatch(r"-?\d+", text):
@@ -19,25 +17,38 @@ def non_empty(v):
 
 
 def replay(accounts, requests, valid_teams):
-    """accounts: list of 7-tuples; requests: list of dicts; returns the final rows."""
+    """accounts: list of 7-tuples; requests: list of dicts; returns the final rows.
+
+    Requests with a session_id act as the account that the session logged in to,
+    and bring the ids of new accounts with them.
+    """
     rows = [list(r) for r in accounts]
-    seen = set()
+    seen, sessions = set(), {}
     for req in sorted(requests, key=lambda r: r["request_id"]):
         rid = req["request_id"]
         if rid in seen:
             continue
         seen.add(rid)
-        action, uid = req["action"], req["user_id"]
+        action = req["action"]
+        if "session_id" in req:
+            uid, new_id = sessions.get(req["session_id"]), req["new_user_id"]
+            matching = [r for r in rows if (r[1], r[2]) == (req["username"], req["password"])]
+            if action == "log_in" and len(matching) == 1:
+                sessions[req["session_id"]] = matching[0][0]
+        else:
+            uid, new_id = req["user_id"], -rid - 1
         names = {r[1] for r in rows}
         mine = [r for r in rows if r[0] == uid] if uid is not None else []
         is_admin = any(r[6] == "admin" for r in mine)
         if action == "sign_up":
-            if req["username"] is not None and req["username"] not in names:
-                rows.append([NEW_ID_OFFSET + rid, req["username"], req["password"], req["first_name"],
+            complete = None not in (req["username"], req["password"], req["first_name"], req["last_name"])
+            if complete and new_id is not None and req["username"] not in names:
+                rows.append([new_id, req["username"], req["password"], req["first_name"],
                              req["last_name"], -1, "user"])
         elif action == "add_admin":
-            if is_admin and non_empty(req["username"]) and non_empty(req["password"]) and req["username"] not in names:
-                rows.append([NEW_ID_OFFSET + rid, req["username"], req["password"], req["username"], "", -1, "admin"])
+            filled = non_empty(req["username"]) and non_empty(req["password"])
+            if is_admin and filled and new_id is not None and req["username"] not in names:
+                rows.append([new_id, req["username"], req["password"], req["username"], "", -1, "admin"])
         elif action == "change_team":
             team = parse_int(req["team_input"])
             if team is not None and team != -1 and team in valid_teams and mine:

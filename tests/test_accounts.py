@@ -79,6 +79,7 @@ def test_reads(spark):
 def test_register_users_first_claim_wins(spark):
     reqs = requests(spark, [
         req(10, "sign_up", username="new", password="p1", first_name="N", last_name="W"),
+        req(9, "sign_up", username="new", password="p0", first_name="N"),      # no last name: claims nothing
         req(11, "sign_up", username="new", password="p2", first_name="M", last_name="W"),
         req(12, "sign_up", username="ann", password="p3", first_name="A", last_name="A"),
         req(13, "sign_up", username="", password="", first_name="", last_name=""),
@@ -87,15 +88,16 @@ def test_register_users_first_claim_wins(spark):
     out = changes.apply_changes(accounts(spark), None, changes.new_user_rows(accounts(spark), reqs))
     rows = out.collect()
     assert len(rows) == len(ACCOUNTS) + 2
-    new = sorted((r.user_id, r.username, r.password, r.team_id, r.role) for r in rows if r.user_id > 10**9)
+    new = sorted((r.user_id, r.username, r.password, r.team_id, r.role) for r in rows if r.user_id < 0)
     assert new == [
-        (changes.NEW_ID_OFFSET + 10, "new", "p1", -1, "user"),
-        (changes.NEW_ID_OFFSET + 13, "", "", -1, "user"),
+        (-14, "", "", -1, "user"),
+        (-11, "new", "p1", -1, "user"),
     ]
 
 
 def test_register_admins_by_admins_only(spark):
     reqs = requests(spark, [
+        req(19, "add_admin", user_id=3, username="boss"),                      # no password: claims nothing
         req(20, "add_admin", user_id=3, username="boss", password="x"),
         req(21, "add_admin", user_id=1, username="sneaky", password="x"),
         req(22, "add_admin", user_id=3, username="", password="x"),
@@ -176,15 +178,36 @@ def test_batch_apply_drops_changes_of_removed_users_and_settles_names(spark):
     out, rejected = changes.batch_apply(accounts(spark), reqs, teams)
     got = sorted((r.user_id, r.username, r.password, r.team_id) for r in out.collect())
     assert got == [
-        (1, "fresh", "z", 5000), (2, "bob", "pw-b", -1), (2, "bob2", "pw-b2", -1), (3, "root", "pw-r", -1),
+        (-75, "other", "p", -1), (1, "fresh", "z", 5000), (2, "bob", "pw-b", -1), (2, "bob2", "pw-b2", -1), (3, "root", "pw-r", -1),
         (5, "dup", "pw-d", 5000), (5, "dup", "pw-d", 5000),
-        (changes.NEW_ID_OFFSET + 74, "other", "p", -1),
     ]
     assert {r.request_id: r.reason for r in rejected.collect()} == {
-        70: "user_removed", 73: "sign_up_not_valid_or_superseded",
+        70: "account_removed", 73: "other_request_counts",
     }
 
 
+def test_rejected_requests_say_why(spark):
+    teams = spark.createDataFrame([(5000,), (5001,)], "team_id bigint")
+    cases = {
+        "missing_field": req(1, "sign_up", username="x", password="p"),
+        "username_taken": req(2, "sign_up", username="ann", password="p", first_name="A", last_name="B"),
+        "not_an_admin": req(3, "add_admin", user_id=1, username="y", password="p"),
+        "empty_field": req(4, "add_admin", user_id=3, username="", password="p"),
+        "own_account": req(5, "remove_account", user_id=3, target_input="3"),
+        "not_an_id": req(6, "remove_account", user_id=3, target_input="x"),
+        "cancelled": req(7, "change_team", user_id=1, team_input="-1"),
+        "team_not_in_season": req(8, "change_team", user_id=1, team_input="7"),
+        "unknown_account": req(9, "change_team", user_id=77, team_input="5000"),
+        "confirmation_differs": req(10, "change_password", user_id=1, password="pw-a", new_password="n",
+                                    confirm_password="m"),
+        "wrong_password": req(11, "change_password", user_id=1, password="?", new_password="n", confirm_password="n"),
+        "later_request_counts": req(12, "change_team", user_id=1, team_input="5000"),
+    }
+    rows = [*cases.values(), req(13, "change_team", user_id=1, team_input="5001")]
+    _, rejected = changes.batch_apply(accounts(spark), requests(spark, rows), teams)
+    assert {r.reason: r.request_id for r in rejected.collect()} == {why: row[0] for why, row in cases.items()}
+
+
 def test_trending_credits_agreeing_users_only(spark):
     acc = accounts(spark)
     reqs = requests(spark, [

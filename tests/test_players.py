@@ -104,6 +104,40 @@ def test_page_status(spark):
     assert got == {1: "ok", 2: "error", 3: "empty", 4: "count_mismatch", 5: "no_team", 6: "invalid_json", 7: "ok"}
 
 
+def test_one_odd_value_costs_no_other(spark):
+    def with_accuracy(pid, accuracy):
+        row = player(pid, "A", [stat(50)])
+        row["statistics"][0]["passes"]["accuracy"] = accuracy
+        return row
+
+    odd_page = page(1, T, 50, 2021, [with_accuracy(1, 3.5), with_accuracy(2, "77"), with_accuracy(3, "77%"),
+                                     with_accuracy(4, 10**12), with_accuracy(5, 6)])
+    no_parameters = json.loads(page(2, T, 50, 2021, [player(9, "B", [stat(60)])])[2]) | {"parameters": []}
+    pages = pages_frame(spark, [odd_page, (2, T, json.dumps(no_parameters)), (3, T, odd_page[2] + " more"),
+                                (4, T, odd_page[2] + "]"), (5, T, odd_page[2] + "," + odd_page[2])])
+    got = {r.player_id: (r.team_id, r.accuracy) for r in pages_src.player_rows(pages_src.parse_bodies(pages)).collect()}
+    assert got == {1: (50, 3), 2: (50, 77), 3: (50, 0), 4: (50, 0), 5: (50, 6), 9: (60, 5)}
+    status = {r.page_id: r.status for r in pages_src.classify_pages(pages).collect()}
+    assert status == {1: "ok", 2: "ok", 3: "invalid_json", 4: "invalid_json", 5: "invalid_json"}
+
+
+def test_missing_pages(spark):
+    def numbered(page_id, team, number, total, players):
+        body = json.loads(page(page_id, T, team, 2021, players)[2])
+        body["parameters"]["page"] = str(number)
+        return (page_id, T, json.dumps(body | {"paging": {"current": number, "total": total}}))
+
+    pages = pages_frame(spark, [
+        numbered(1, 50, 2, 3, [player(1, "A", [stat(50)])]),
+        numbered(2, 51, 1, 1, [player(2, "B", [stat(51)])]),
+        numbered(3, None, 1, 2, [player(3, "C", []), player(4, "D", [stat(52)])]),
+        (4, T, "{broken"),
+    ])
+    wanted = spark.createDataFrame([(2021, 50), (2021, 51), (2021, 52), (2021, 53)], "season int, team_id long")
+    got = pages_src.missing_pages(wanted, pages_src.saved_page_numbers(pages_src.parse_bodies(pages)))
+    assert sorted(map(tuple, got.collect())) == [(2021, 50, 1), (2021, 50, 3), (2021, 52, 2), (2021, 53, 1)]
+
+
 def test_injury_list_uses_latest_page(spark):
     rows = [
         page(1, T, 50, 2021, [player(1, "A", [stat(50)], injured=True), player(2, "B", [stat(50)], injured=True)]),

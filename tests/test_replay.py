@@ -36,6 +36,41 @@ def test_replay_small_chain_matches_reference(spark):
     assert_same_rows(got.collect(), want)
 
 
+def test_new_accounts_act_like_any_other(spark):
+    teams = spark.createDataFrame([(5000,), (5001,)], "team_id bigint")
+    rows = [
+        req(1, "change_team", user_id=-3, team_input="5001"),          # before the account is there
+        req(2, "sign_up", username="new", password="p", first_name="N", last_name="W"),
+        req(3, "change_username", user_id=-3, new_username="newer"),
+        req(4, "sign_up", username="new", password="q", first_name="M", last_name="W"),
+        req(5, "change_team", user_id=-3, team_input="5000"),
+        req(6, "change_password", user_id=-3, password="p", new_password="p2", confirm_password="p2"),
+        req(7, "add_admin", user_id=3, username="chief", password="c"),
+        req(8, "remove_account", user_id=-8, target_input="-5"),       # the new admin removes the second "new"
+        req(9, "change_username", user_id=1, new_username="new"),
+        req(10, "delete_account", user_id=-8),
+        req(11, "remove_account", user_id=-8, target_input="2"),       # no longer there
+    ]
+    got = ops.replay(accounts(spark), requests(spark, rows), teams)
+    want = reference_replay(ACCOUNTS, [dict(zip(_fields(), r)) for r in rows], {5000, 5001})
+    assert_same_rows(got.collect(), want)
+    assert (-3, "newer", "p2", "N", "W", 5000, "user") in want and not any(r[0] in (-5, -8) for r in want)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_sessions_match_reference_on_tables(spark, data_root, name):
+    base = os.path.join(data_root, name)
+    acc, steps = tables.accounts(spark, base), tables.console_steps(spark, base)
+    teams = latest_season_teams(current_standings(spark, base))
+    got = ops.replay_sessions(acc, steps, teams)
+    want = reference_replay(
+        [tuple(r) for r in acc.collect()],
+        [r.asDict() | {"request_id": r.step_id} for r in steps.collect()],
+        {r.team_id for r in teams.collect()},
+    )
+    assert_same_rows(got.collect(), want)
+
+
 def _fields():
     from matchday import schemas
 
