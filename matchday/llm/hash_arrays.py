@@ -66,7 +66,11 @@ def map_array(uri: str, dtype: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Sorted keys and their values, in 2**bits shards by the keys' top bits."""
+    """Sorted keys and their values, in 2**bits shards by the keys' top bits.
+
+    Unsigned values take as many bytes as the largest of their shard needs; the
+    sizes of the files tell how many.
+    """
 
     folder: str
     bits: int
@@ -75,8 +79,16 @@ class HashArrays:
     def write(self, shard: int, keys: np.ndarray, **values: np.ndarray) -> None:
         write_array(f"{self.folder}/{shard}.keys", keys.astype("u8"))
         for name, dtype in self.values.items():
+            if dtype.startswith("u") and len(keys):
+                dtype = np.min_scalar_type(values[name].max())
             write_array(f"{self.folder}/{shard}.{name}", values[name].astype(dtype))
 
+    def column(self, shard: int, name: str) -> np.ndarray:
+        """One value array of a shard, mapped into memory."""
+        held = map_array(f"{self.folder}/{shard}.keys", "u8")
+        stored = map_array(f"{self.folder}/{shard}.{name}", "u1")
+        return stored.view(f"{self.values[name][0]}{len(stored) // len(held)}") if len(held) else stored
+
     def find(self, keys: np.ndarray) -> dict[str, np.ndarray]:
         """The values of each key, 0 where the key is not held.
 
@@ -94,8 +106,8 @@ class HashArrays:
             at = np.minimum(np.searchsorted(held, asked), len(held) - 1)
             hit = held[at] == asked
             to, at = order[cuts[shard]:cuts[shard + 1]][hit], at[hit]
-            for name, dtype in self.values.items():
-                found[name][to] = map_array(f"{self.folder}/{shard}.{name}", dtype)[at]
+            for name in self.values:
+                found[name][to] = self.column(shard, name)[at]
         return found
 
 

@@ -118,7 +118,7 @@ def _segment(index: HashArrays, row: int, fragment: int) -> np.ndarray:
     key = mix(np.array([row]))[0]
     shard = int(key >> np.uint64(64 - index.bits)) if index.bits else 0
     at = int(np.searchsorted(map_array(f"{index.folder}/{shard}.keys", "u8"), key))
-    ends = map_array(f"{index.folder}/{shard}.end{fragment}", "u8")
+    ends = index.column(shard, f"end{fragment}")
     return map_array(f"{index.folder}/{shard}.fragment{fragment}", "u8")[int(ends[at - 1]) if at else 0:int(ends[at])]
 
 
