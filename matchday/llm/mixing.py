@@ -16,22 +16,36 @@ from pyspark.sql import functions as F
 
 MARGINS = ("source", "lang", "topic")
 
-# A document's topic is the first of which it holds a mark; any other is "prose".
+# A document's topic is the first of which it matches a rule; any other is "prose".
+# A rule is a pattern and the strings, in lower case, of which every match has one: a
+# plain search for them is far cheaper and spares most texts the pattern. They have no
+# "i", whose lower case depends on the locale.
 TOPICS = {
-    "legal": ("license", "License", "LICENSE", "opyright", "ights reserved", "arranty"),
-    "code": (";\n", "{\n", "import ", "return "),
-    "contact": ("@", "http://", "https://"),
+    "legal": [
+        (r"(?i)\b(licen[cs]e|copyright|all rights reserved|warranty)\b", ("cense", "cence", "copyr", "reserved", "warranty")),
+    ],
+    "code": [
+        (r"(?m)[{};]\s*$", ("{", "}", ";")),
+        (r"(?m)^\s*(def|class|import|return|function|var|const)\b", ("def", "class", "mport", "return", "funct", "var", "const")),
+    ],
+    "contact": [
+        (r"[\w.+-]@[\w-]+\.\w", ("@",)),
+        (r"(?i)https?://", ("://",)),
+        (r"\+\d[\d ()-]{7}", ("+",)),
+    ],
 }
 # Small sources and languages are pooled, so a table of cells has at most a few ten thousand rows.
 MIN_SHARE = 0.005
 OTHER = "(other)"
 
 
-def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
-    topic = F.lit("prose")
+def topic_of(text: Column, topics: dict[str, list[tuple[str, tuple[str, ...]]]] = TOPICS) -> Column:
+    topic, lowered = F.lit("prose"), F.lower(text)
     for name in reversed(topics):
-        marked = reduce(Column.__or__, [text.contains(mark) for mark in topics[name]])
-        topic = F.when(marked, name).otherwise(topic)
+        matched = [
+            reduce(Column.__or__, [lowered.contains(part) for part in parts]) & text.rlike(pattern)
+            for pattern, parts in topics[name]]
+        topic = F.when(reduce(Column.__or__, matched), name).otherwise(topic)
     return topic
 
 

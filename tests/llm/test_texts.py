@@ -216,3 +216,15 @@ def test_raking_meets_all_margins_and_the_sample_keeps_them(spark, docs, empty):
     assert total == pytest.approx(8000, rel=0.05) and german / total == pytest.approx(0.2, rel=0.1)
     assert mixing.mix_sources(docs).count() <= docs.count()
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_topics_by_words_lines_and_addresses(spark):
+    # Texts, numbers and addresses are made up for the test.
+    made = {
+        "legal": ["Under this licence", "COPYRIGHT 1999", "x\nAll Rights Reserved.", "no WARRANTY;\n"],
+        "code": ["def f(x):", "a\n  class A", "function go", "x\nvar y", "const z", "import os", "if (a) {  \nb", "a = 1;"],
+        "contact": ["call +49 (30) 123-4567", "a.b@c-d.org", "HTTPS://x.org"],
+        "prose": ["they return home", "we import goods", "licensed", "a @ b", "1 + 1", "various constants; defined", ""],
+    }
+    rows = spark.createDataFrame([(name, text) for name in made for text in made[name]], "topic string, text string")
+    assert [r for r in rows.withColumn("found", mixing.topic_of(F.col("text"))).collect() if r.topic != r.found] == []
