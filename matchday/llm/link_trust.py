@@ -1,8 +1,9 @@
 """URL filtering by rules, and for hosts without one by the company they keep.
 
-Trust starts at hosts with allowed pages and follows links; distrust starts at
-hosts with blocked pages and follows links backwards, to those that point there.
-Both are personalised PageRanks over the graph of hosts.
+Trust starts at hosts with allowed pages and follows links: a personalised
+PageRank over the graph of hosts. Distrust starts at hosts with blocked pages and
+goes back to those that point there, each by the part of its own links that do, so
+a host's distrust is the same however many others point there too.
 """
 
 from __future__ import annotations
@@ -49,21 +50,25 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _shares(edges: DataFrame, kind: str, start: str, end: str) -> DataFrame:
-    """Edges with the share of its start's links that each has."""
-    totals = edges.groupBy(F.col(start).alias("start")).agg(F.sum("links").alias("total"))
-    return edges.withColumnRenamed(start, "start").join(totals, "start").select(
-        F.lit(kind).alias("kind"), "start", F.col(end).alias("end"), (F.col("links") / F.col("total")).alias("share"))
+def _shares(links: DataFrame) -> DataFrame:
+    """source, target and the share of its source's links that each has."""
+    totals = links.groupBy("source").agg(F.sum("links").alias("total"))
+    return links.join(totals, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share"))
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """host, trust and distrust after ``rounds`` steps of PageRank.
+    """host, trust and distrust after ``rounds`` steps.
 
-    ``seeds`` has host, trust and distrust from 0 to 1, where the walks start anew.
-    A host that no link leaves (for distrust: reaches) keeps its own share.
+    ``seeds`` has host, trust and distrust from 0 to 1. Trust is a PageRank that
+    starts anew at the seeds; a host that no link leaves keeps its own share.
+    Distrust is the chance to meet a blocked page on a walk from the host along links
+    to other hosts, which goes on after each step with probability ``damping``.
     """
-    edges = settle(_shares(links, "trust", "source", "target").unionByName(
-        _shares(links, "distrust", "target", "source")))
+    forwards = _shares(links).select(
+        F.lit("trust").alias("kind"), F.col("source").alias("start"), F.col("target").alias("end"), "share")
+    backwards = _shares(links.where("source != target")).select(
+        F.lit("distrust").alias("kind"), F.col("target").alias("start"), F.col("source").alias("end"), "share")
+    edges = settle(forwards.unionByName(backwards))
     start = F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")
     seeds = seeds.select("host", start)
     hosts = seeds.join(edges.select("kind", F.col("start").alias("host")).distinct().withColumn("moves", F.lit(1)),
@@ -76,8 +81,10 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
             .groupBy("kind", F.col("end").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
         )
         kept = hosts.join(rank, ["kind", "host"]).join(moved, ["kind", "host"], "left")
-        got = F.coalesce("got", F.lit(0.0)) + F.when(F.col("stays"), F.col("rank")).otherwise(0.0)
-        rank = kept.select("kind", "host", ((1 - damping) * F.col("seed") + damping * got).alias("rank"))
+        got = F.coalesce("got", F.lit(0.0))
+        trust = (1 - damping) * F.col("seed") + damping * (got + F.when(F.col("stays"), F.col("rank")).otherwise(0.0))
+        distrust = F.col("seed") + (1 - F.col("seed")) * damping * got
+        rank = kept.select("kind", "host", F.when(F.col("kind") == "trust", trust).otherwise(distrust).alias("rank"))
         if done % 4 == 3:
             rank = settle(rank)
     pick = [F.coalesce(F.max(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]

@@ -57,3 +57,13 @@ def test_rules_and_links_decide_verdicts(spark):
     assert [found[i].verdict for i in range(1, 9)] == ["allow", "block", "allow", "block", "block", "allow", "allow", "allow"]
     assert (found[7].host, found[7].path, found[8].host) == ("", "", "")
     assert judge_urls(frame.where("false"), rules).count() == 0
+
+
+def test_every_host_of_a_link_farm_is_blocked(spark):
+    link = lambda *urls: "".join(f'<a href="{u}">x</a>' for u in urls)
+    pages = [(0, "http://bad.org/", link("http://a.net/"))]
+    pages += [(i, f"http://farm{i}.net/", link("http://bad.org/1", "/own", "/other")) for i in range(1, 21)]
+    pages += [(30, "http://far.net/", link("http://farm1.net/", "http://farm2.net/"))]
+    pages += [(31, "http://news.net/", link("http://bad.org/", *[f"http://site{i}.net/" for i in range(9)]))]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {"bad.org/": "block"})
+    assert {r.page_id for r in found.collect() if r.verdict == "allow"} == {31}
