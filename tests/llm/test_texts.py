@@ -228,3 +228,22 @@ def test_topics_by_words_lines_and_addresses(spark):
     }
     rows = spark.createDataFrame([(name, text) for name in made for text in made[name]], "topic string, text string")
     assert [r for r in rows.withColumn("found", mixing.topic_of(F.col("text"))).collect() if r.topic != r.found] == []
+
+
+def test_small_sources_get_their_own_shares(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id AS doc_id", "'a b c d' AS text", "'en' AS lang", "IF(id % 400 = 0, 'wiki', 'web') AS source")
+    mixed = mixing.mix_sources(rows, keep=0.4, targets={"source": {"wiki": 0.2, "web": 0.8}})
+    found = {r.source: r.weight for r in mixed.groupBy("source").agg(F.sum("mix_weight").alias("weight")).collect()}
+    assert found == {"wiki": pytest.approx(3200), "web": pytest.approx(12800, rel=0.05)}
+    cells = spark.range(1200).coalesce(1).selectExpr(
+        "'s' || id % 300 AS source", "'l' || id % 2 AS lang", "'t' || id DIV 600 AS topic", "100 + id % 300 * 5 + id % 7 AS tokens")
+    cells = cells.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).coalesce(1).cache()
+    sums = {r.source: r.t for r in cells.groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
+    local, spread = ({r[:3]: r.rate for r in mixing.cell_rates(cells, 0.5, 0.7, {}, most).collect()} for most in (1 << 21, 0))
+    assert len(local) == cells.count() and local == pytest.approx(spread, rel=1e-3)
+    drawn = Counter()
+    for r in cells.collect():
+        drawn[r.source] += local[r[:3]] * r.tokens
+    scale = 0.5 * sum(sums.values()) / sum(t ** 0.7 for t in sums.values())
+    assert drawn == pytest.approx({s: scale * t ** 0.7 for s, t in sums.items()}, rel=0.01)
