@@ -38,11 +38,15 @@ def fit_planes(sample: np.ndarray, trees: int, seed: int = 7) -> tuple[np.ndarra
 
 
 class Forest:
-    def __init__(self, vectors: np.ndarray, planes: np.ndarray, offsets: np.ndarray):
-        self.vectors, self.planes, self.offsets = vectors, planes, offsets
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, planes: np.ndarray, offsets: np.ndarray):
+        self.ids, self.vectors, self.planes, self.offsets = ids, vectors, planes, offsets
+        _, self.codes, rows = np.unique(ids, return_inverse=True, return_counts=True)
+        self.distinct = len(rows)
         strings = self.strings(vectors)
         self.order = np.argsort(strings, axis=1)
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
+        # All rows of an id count as one together, so a repeated id doesn't crowd out the others.
+        self.upto = np.pad(np.cumsum((1 / rows[self.codes])[self.order], axis=1), ((0, 0), (1, 0)))
 
     def strings(self, vectors: np.ndarray) -> np.ndarray:
         """The bit strings of vectors: one row for each tree."""
@@ -60,7 +64,8 @@ class Forest:
             rest = np.uint64((1 << (BITS - length)) - 1)
             lower = np.array([np.searchsorted(s, a & ~rest) for s, a in zip(self.sorted, asked)])
             upper = np.array([np.searchsorted(s, a | rest, "right") for s, a in zip(self.sorted, asked)])
-            going &= (upper - lower).sum(0) >= enough
+            matches = np.take_along_axis(self.upto, upper, 1) - np.take_along_axis(self.upto, lower, 1)
+            going &= matches.sum(0) >= enough
             if not going.any():
                 break
             low[:, going], high[:, going] = lower[:, going], upper[:, going]
@@ -70,8 +75,8 @@ class Forest:
                 found[order[a:b]] = True
             yield np.flatnonzero(found)
 
-    def nearest(self, ids: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, enough: int) -> pa.Table:
-        """The k nearest candidates of each query by Euclidean distance, ties to smaller ids.
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, enough: int) -> pa.Table:
+        """The k nearest ids among each query's candidates by Euclidean distance, ties to smaller ids.
 
         One matrix product screens all distances; those that could be among the k
         nearest are then taken from the vectors' own differences.
@@ -81,13 +86,16 @@ class Forest:
         slack = 1e-9 * (squares.max() + (queries ** 2).sum(1))
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for query, near in enumerate(self.candidates(queries, enough)):
-            near = near[ids[near] != query_ids[query]]
-            if len(near) > k:
+            near = near[self.ids[near] != query_ids[query]]
+            if len(near) > k and self.distinct > k:
                 rough = screen[query, near]
-                near = near[rough <= np.partition(rough, k - 1)[k - 1] + slack[query]]
+                least = np.full(self.distinct, np.inf)  # of each id
+                np.minimum.at(least, self.codes[near], rough)
+                near = near[rough <= np.partition(least, k - 1)[k - 1] + slack[query]]
             apart = np.sqrt(((self.vectors[near] - queries[query]) ** 2).sum(1))
-            best = np.lexsort((ids[near], apart))[:k]
-            out.append((np.full(len(best), query_ids[query]), ids[near][best], apart[best]))
+            best = np.lexsort((self.ids[near], apart))
+            best = best[np.sort(np.unique(self.ids[near][best], return_index=True)[1])[:k]]
+            out.append((np.full(len(best), query_ids[query]), self.ids[near][best], apart[best]))
         columns = [np.concatenate(column) for column in zip(*out)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
@@ -114,7 +122,7 @@ def nearest_neighbours(
     Rows are dealt evenly into shards of about ``shard_rows``, each with a forest of
     its own, and queries into blocks of ``block_rows``, so equal or crowded vectors
     never gather in one task. A search ends when the matches of all trees together
-    number ``enough`` times the shard's rows; fewer are faster and find less. Planes
+    number ``enough`` times the shard's ids; fewer are faster and find less. Planes
     are fitted on ``sample_rows`` vectors.
 
     Rows with a null id, an unusable vector (see ``usable``) or another length than
@@ -134,10 +142,9 @@ def nearest_neighbours(
     def search(key: tuple, held: pa.Table, sought: pa.Table) -> pa.Table:
         if not len(held) or not len(sought):
             return pa.table({"query_id": pa.array([], "i8"), "vec_id": pa.array([], "i8"), "score": pa.array([], "f8")})
-        forest = Forest(_matrix(held), *planes)
+        forest = Forest(held.column("vec_id").to_numpy(), _matrix(held), *planes)
         return forest.nearest(
-            held.column("vec_id").to_numpy(), sought.column("query_id").to_numpy(), _matrix(sought), k,
-            max(k + 1, int(enough * len(held))))
+            sought.column("query_id").to_numpy(), _matrix(sought), k, max(k + 1, int(enough * forest.distinct)))
 
     dealt = valid.select(
         "vec_id", "embedding", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard"),

@@ -67,3 +67,15 @@ def test_every_host_of_a_link_farm_is_blocked(spark):
     pages += [(31, "http://news.net/", link("http://bad.org/", *[f"http://site{i}.net/" for i in range(9)]))]
     found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {"bad.org/": "block"})
     assert {r.page_id for r in found.collect() if r.verdict == "allow"} == {31}
+
+
+def test_a_repeated_id_takes_one_place_among_the_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(900, 8))
+    vectors[600:] = vectors[0] + 0.01 * rng.normal(size=(300, 8))
+    ids = np.append(np.arange(600), np.full(300, 7000))
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    apart = np.sqrt(((vectors[1:600] - vectors[0]) ** 2).sum(1))
+    best = {7000, *(np.argsort(apart)[:9] + 1).tolist()}
+    assert len(found) == 10 and len(best & {r.vec_id for r in found}) >= 9
