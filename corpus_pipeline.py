@@ -34,8 +34,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A draw of documents with balanced shares of sources, languages and topics."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """A draw of documents with balanced shares of sources, languages and topics; those of rare kinds may repeat."""
+    return mixing.mix_sources(docs, repeat=True).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

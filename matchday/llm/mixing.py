@@ -138,6 +138,7 @@ def mix_sources(
     exponent: float = 0.7,
     targets: dict[str, dict[str, float]] | None = None,
     seed: int = 1,
+    repeat: bool = False,
 ) -> DataFrame:
     """A sample of ``docs`` with about ``keep`` of all tokens, its margins at their targets.
 
@@ -145,7 +146,9 @@ def mix_sources(
     margin without any gets its own shares to the power ``exponent``, which lifts
     small categories. Those that given targets don't name share what the targets
     leave. Adds topic, mix_probability and mix_weight: a cell that would have to be
-    drawn more than once is drawn whole and weighs more than 1. Tokens are words.
+    drawn more than once is drawn whole and weighs more than 1. With ``repeat`` its
+    documents come as often as they would weigh, on average, and each copy weighs 1.
+    Tokens are words.
 
     A null source or lang is a category of its own. Texts without words have no
     tokens and are drawn with probability ``keep``. The draw depends on doc_id and
@@ -168,6 +171,10 @@ def mix_sources(
     out = docs.select(*own, topic.alias("topic"), F.struct(*cell).alias("mix_cell"))
     out = out.join(rates, "mix_cell", "left").drop("mix_cell").na.fill(keep, ["mix_weight"])
     out = out.withColumn("mix_probability", F.least("mix_weight", F.lit(1.0)))
+    if repeat:
+        whole = F.floor("mix_weight")
+        copies = (whole + (drawn < F.col("mix_weight") - whole).cast("long")).cast("int")
+        return out.withColumn("mix_weight", F.explode(F.array_repeat(F.lit(1.0), copies)))
     out = out.withColumn("mix_weight", F.greatest("mix_weight", F.lit(1.0)))
     return out.where(drawn < F.col("mix_probability"))
 

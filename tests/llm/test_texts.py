@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from matchday.llm import bigram_model, byte_bpe, jaccard_join, jobs, language, line_dedup, mixing, passages, repetition
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -247,3 +248,13 @@ def test_small_sources_get_their_own_shares(spark):
         drawn[r.source] += local[r[:3]] * r.tokens
     scale = 0.5 * sum(sums.values()) / sum(t ** 0.7 for t in sums.values())
     assert drawn == pytest.approx({s: scale * t ** 0.7 for s, t in sums.items()}, rel=0.01)
+
+
+def test_the_mix_of_the_pipeline_repeats_rare_documents(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id AS doc_id", "'a b c d' AS text", "'en' AS lang", "IF(id % 1000 = 0, 'rare', 'common') AS source")
+    weights = {r.source: r.w for r in mixing.mix_sources(rows).groupBy("source").agg(F.sum("mix_weight").alias("w")).collect()}
+    mixed = corpus_pipeline.balanced_mix(spark, rows, "")
+    assert mixed.columns == rows.columns and weights["rare"] > 60
+    found = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert found == {"rare": pytest.approx(weights["rare"], rel=0.2), "common": pytest.approx(weights["common"], rel=0.05)}
