@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import bigram_model, byte_bpe, jaccard_join, language, line_dedup, link_trust, mixing, neighbours, passages, repetition
+from matchday.llm import ngram_model, byte_bpe, jaccard_join, language, line_dedup, link_trust, mixing, neighbours, passages, repetition
 from matchday.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -49,8 +49,8 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document's text is to a model of six sevenths of them; the rest is held out."""
     docs = read_table(spark, tables, "documents")
     held_out = language.id_remainder(7) == 2
-    model = bigram_model.train(docs.where(~held_out))
-    scored = bigram_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    model = ngram_model.train(docs.where(~held_out))
+    scored = ngram_model.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.drop("text").withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 

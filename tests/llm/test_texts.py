@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from matchday.llm import bigram_model, byte_bpe, jaccard_join, jobs, language, line_dedup, mixing, passages, repetition
+from matchday.llm import ngram_model, byte_bpe, jaccard_join, jobs, language, line_dedup, mixing, passages, repetition
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -162,31 +162,39 @@ def test_quality_measures_equal_a_search_of_all_pairs(spark, empty):
 
 
 def test_scores_equal_a_plain_model_and_probabilities_sum_to_one(docs, empty, texts):
-    tokens = {i: ["<s>", *words(t, lower=True), "</s>"] for i, t in texts.items()}
-    pairs = Counter(p for i, t in tokens.items() if i % 4 for p in zip(t, t[1:]))
-    single, follows, leads, freed = Counter(), Counter(w for _, w in pairs), Counter(), Counter()
-    off = bigram_model.discounts([sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)])
-    low = bigram_model.discounts([sum(n == k for n in follows.values()) for k in (1, 2, 3, 4)])
-    for (v, w), n in pairs.items():
+    tokens = {i: ["<s>", "<s>", *words(t, lower=True), "</s>"] for i, t in texts.items()}
+    runs = lambda t: zip(t, t[1:], t[2:])
+    triples = Counter(run for i, t in tokens.items() if i % 4 for run in runs(t))
+    pairs = Counter(run[1:] for run in triples)
+    follows, single = Counter(w for _, w in pairs), Counter()
+    for (_, _, w), n in triples.items():
         single[w] += n
-        leads[v] += n
-        freed[v] += off[min(n, 3)]
-    unseen = sum(low[min(n, 3)] for n in follows.values()) / len(pairs)
-
-    def chance(v, w):
-        alone = unseen / (len(single) + 1) + max(follows[w] - low[min(follows[w], 3)], 0) / len(pairs)
-        if not leads[v]:
-            return alone
-        return (max(pairs[v, w] - off[min(pairs[v, w], 3)], 0) + freed[v] * alone) / leads[v]
-
-    assert sum(chance("ther", w) for w in [*single, "never seen"]) == pytest.approx(1)
-    model = bigram_model.train(docs.where("doc_id % 4 != 0"))
+    off = {k: ngram_model.discounts([sum(n == m for n in c.values()) for m in (1, 2, 3, 4)])
+           for k, c in ((3, triples), (2, pairs), (1, follows))}
+    leads, freed = Counter(), Counter()
+    for counts in (triples, pairs):
+        for run, n in counts.items():
+            leads[run[:-1]] += n
+            freed[run[:-1]] += off[len(run)][min(n, 3)]
+    unseen = sum(off[1][min(n, 3)] for n in follows.values()) / len(pairs)
+
+    def chance(*run):
+        if len(run) == 1:
+            return unseen / (len(single) + 1) + max(follows[run[0]] - off[1][min(follows[run[0]], 3)], 0) / len(pairs)
+        n, shorter = (triples if len(run) == 3 else pairs)[run], chance(*run[1:])
+        if not leads[run[:-1]]:
+            return shorter
+        return (max(n - off[len(run)][min(n, 3)], 0) + freed[run[:-1]] * shorter) / leads[run[:-1]]
+
+    for before in (("ther", "aning"), ("<s>", "<s>"), ("<s>", "ther")):
+        assert sum(chance(*before, w) for w in [*single, "never seen"]) == pytest.approx(1)
+    model = ngram_model.train(docs.where("doc_id % 4 != 0"))
     assert (model.tokens, model.distinct) == (sum(single.values()), len(single))
-    for i, row in by_id(bigram_model.score_texts(docs, model)).items():
-        assert row.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip(tokens[i], tokens[i][1:])))
-        assert row.n_known == sum(single[w] > 0 for w in tokens[i][1:])
-    untrained = bigram_model.train(empty)
-    assert all(row.score == 0 for row in bigram_model.score_texts(docs.where("text = ''"), untrained).collect())
+    for i, row in by_id(ngram_model.score_texts(docs, model)).items():
+        assert row.score == pytest.approx(sum(math.log10(chance(*run)) for run in runs(tokens[i])))
+        assert row.n_known == sum(single[w] > 0 for w in tokens[i][2:])
+    untrained = ngram_model.train(empty)
+    assert all(row.score == 0 for row in ngram_model.score_texts(docs.where("text = ''"), untrained).collect())
 
 
 def test_languages_of_held_out_documents(spark, sf001):
