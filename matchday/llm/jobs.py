@@ -7,10 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import ngram_model, byte_bpe, jaccard_join, language, line_dedup, link_trust, mixing, neighbours, passages, repetition
+from matchday.llm import (
+    byte_bpe, collocations, jaccard_join, language, lexical_search, line_dedup, link_trust, mixing, neighbours,
+    ngram_model, packing, passages, repetition,
+)
 from matchday.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKED_RANK_FILE = "byte_bpe_50k.tiktoken"
+END_ID = 2
 
 URL_RULES = {
     "com/": "allow",
@@ -25,8 +30,8 @@ def sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
 
-def rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+def rank_file(name: str = RANK_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,3 +100,20 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page may be used, by URL rules and by the links between hosts."""
     return link_trust.judge_urls(read_table(spark, tables, "pages"), URL_RULES)
+
+
+def collocations_by_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's phrases of two to five words that occur together most above chance."""
+    return collocations.mine_phrases(read_table(spark, tables, "documents"), min_count=100, max_words=5, top=2000)
+
+
+def item_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to see where its text may have leaked."""
+    return lexical_search.search_documents(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=10)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = packing.token_pieces(read_table(spark, tables, "documents"), rank_file(PACKED_RANK_FILE), END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

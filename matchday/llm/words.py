@@ -103,6 +103,16 @@ def cut(texts: pa.Array) -> Words:
     return Words(data, offsets, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
+def translated(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """The texts, null ones empty, with each byte replaced by its entry in ``table``, which must keep bytes above 127."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    held = texts.buffers()[2]
+    data = np.frombuffer(held, np.uint8)[offsets[0]:offsets[-1]] if held is not None else np.zeros(0, np.uint8)
+    return pa.Array.from_buffers(
+        pa.large_string(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(table[data])])
+
+
 def windows(hashes: np.ndarray, first: np.ndarray, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside one text, and the index of each run's first word."""
     if len(hashes) < size:
