@@ -25,7 +25,7 @@ from matchday.llm.words import pieces
 # Words with a space before them, numbers, symbols, white space and English contractions.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces of one length that are ranked together.
-RANKED_ROWS = 4096
+RANKED_ROWS = 512
 
 PLAN = "length int, first_rank long, pieces long, copies int, first_sequence long, start int"
 
