@@ -37,7 +37,7 @@ def parse_int_text(text: Column) -> Column:
     with no blanks or other signs, inside the 32-bit range.
     """
     ascii_digits = F.translate(text, _DIGITS_FROM, _DIGITS_TO)
-    well_formed = ascii_digits.rlike(r"^-?[0-9]+$")
+    well_formed = ascii_digits.rlike(r"^-?[0-9]+\z")
     # Long runs of digits overflow even a BIGINT; strip leading zeros first
     # and reject anything longer than a 32-bit value can be.
     negative = ascii_digits.startswith("-")

@@ -35,6 +35,12 @@ def new_account_id(request_id: Column) -> Column:
     return -request_id - 1
 
 
+def _free_id(accounts: DataFrame) -> Column:
+    """``new_account_id`` of the request, below all stored ids if some are negative already."""
+    lowest = accounts.agg(F.least(F.min("user_id"), F.lit(0))).scalar()
+    return new_account_id(F.col("request_id")) + lowest
+
+
 def non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
@@ -79,7 +85,7 @@ def new_user_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     free = signups.join(_stored_usernames(accounts), "username", "left_anti")
     accepted = _first_claims(signups, free)
     return accepted.select(
-        new_account_id(F.col("request_id")).alias("user_id"),
+        _free_id(accounts).alias("user_id"),
         "username", "password", "first_name", "last_name",
         F.lit(NO_TEAM).cast("long").alias("team_id"), F.lit("user").alias("role"), "request_id",
     )
@@ -103,7 +109,7 @@ def new_admin_rows(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     free = valid.join(_stored_usernames(accounts), "username", "left_anti")
     accepted = _first_claims(valid, free)
     return accepted.select(
-        new_account_id(F.col("request_id")).alias("user_id"),
+        _free_id(accounts).alias("user_id"),
         "username", "password", F.col("username").alias("first_name"), F.lit("").alias("last_name"),
         F.lit(NO_TEAM).cast("long").alias("team_id"), F.lit("admin").alias("role"), "request_id",
     )

@@ -19,6 +19,15 @@ from matchday.functions import POSITION_GROUPS, position_group
 LEAGUE_SEASON = ["league_id", "season"]
 SNAPSHOT_FEATURES = ["ppg", "gd_per_game", "played_share", "rank_share", "ppg_x_share"]
 
+FINAL_RANKS = (
+    "league_id int, season int, team_id long, team string, current_rank int, points int, played int, "
+    "predicted_points double, predicted_rank int"
+)
+RELEGATION_RISKS = (
+    "league_id int, season int, team_id long, team string, rank int, points int, played int, "
+    "relegation_probability double"
+)
+
 
 def _ratio(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))

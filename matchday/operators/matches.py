@@ -24,7 +24,7 @@ def current_matches(docs: DataFrame) -> DataFrame:
     return latest.select("match_id", "m.*")
 
 
-def _has_result() -> Column:
+def has_result() -> Column:
     return (F.col("status") == "FT") & F.col("home.goals").isNotNull() & F.col("away.goals").isNotNull()
 
 
@@ -38,7 +38,7 @@ def sides(matches: DataFrame) -> DataFrame:
 
     both = F.explode(F.array(seen_from("home", "home", "away"), seen_from("away", "away", "home")))
     return matches.select(
-        "match_id", *LEAGUE_SEASON, "kickoff", "status", _has_result().alias("has_result"), both.alias("s")
+        "match_id", *LEAGUE_SEASON, "kickoff", "status", has_result().alias("has_result"), both.alias("s")
     ).select("match_id", *LEAGUE_SEASON, "kickoff", "status", "has_result", "s.*")
 
 
@@ -66,6 +66,32 @@ def first_appearances(matches: DataFrame) -> DataFrame:
     ).agg(F.min("kickoff").alias("first_at"))
 
 
+def counted_results(matches: DataFrame) -> DataFrame:
+    """Two rows for each match with a result between two different known teams."""
+    return sides(matches).filter(F.col("has_result") & (F.col("team_id") != F.col("opponent_id")))
+
+
+def team_runs(matches: DataFrame) -> DataFrame:
+    """Every team's longest stretches of matches without a defeat and without a win, across seasons and leagues.
+
+    Each defeat ends an unbeaten run and each win a winless one, so the number of them
+    so far tells which run a match belongs to.
+    """
+    order = Window.partitionBy("team_id").orderBy("kickoff", "match_id")
+    lost, won = F.col("scored") < F.col("conceded"), F.col("scored") > F.col("conceded")
+    played = counted_results(matches).filter(F.col("kickoff").isNotNull()).select(
+        "team_id", "match_id", "kickoff", F.lead("match_id").over(order).isNull().alias("last"),
+        *[F.struct(F.lit(kind).alias("kind"), F.count(F.when(ends, 1)).over(order).alias("run"), ends.alias("ends")).alias(kind)
+          for kind, ends in (("unbeaten", lost), ("winless", won))],
+    ).withColumn("r", F.explode(F.array("unbeaten", "winless")))
+    first, last = (pick(F.struct("kickoff", "match_id")) for pick in (F.min, F.max))
+    runs = played.filter(~F.col("r.ends")).groupBy("team_id", F.col("r.kind").alias("kind"), "r.run").agg(
+        first.alias("first"), last.alias("final"), F.count("*").alias("matches"), F.max("last").alias("ongoing"))
+    return runs.select(
+        "team_id", "kind", F.col("first.match_id").alias("first_match"), F.col("final.match_id").alias("last_match"),
+        F.col("first.kickoff").alias("started"), F.col("final.kickoff").alias("ended"), "matches", "ongoing")
+
+
 def _record(prefix: str, counts: Column) -> list[Column]:
     """Games, wins, draws, losses and goals of the rows for which ``counts`` holds."""
     def number(condition: Column) -> Column:
@@ -86,7 +112,7 @@ def results_check(standings: DataFrame, fetched: DataFrame, matches: DataFrame)
     ``fetched`` has the time at which each league-season's table was fetched;
     only matches that began before it count.
     """
-    known = sides(matches.filter(_has_result())).join(fetched, LEAGUE_SEASON).filter(
+    known = sides(matches.filter(has_result())).join(fetched, LEAGUE_SEASON).filter(
         F.col("kickoff") < F.col("fetched_at"))
     slices = {"": F.lit(True), "home_": F.col("venue") == "home", "away_": F.col("venue") == "away"}
     key = [*LEAGUE_SEASON, "team_id"]

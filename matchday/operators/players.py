@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.functions import group_order, position_group, rounded_ratio
+from matchday.sources.squad_csv import FIELDS, TEXT_FIELDS
 
 PLAYER_KEY = ["season", "team_id", "player_id"]
 TEAM_SEASON = ["season", "team_id"]
@@ -186,19 +187,11 @@ def _csv_text(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("")).otherwise(F.concat(F.lit('"'), escaped, F.lit('"')))
 
 
-CSV_FIELDS = [
-    "player_id", "name", "nationality", "played", "minutes", "position", "shots", "goals",
-    "goals_conceded", "assists", "passes", "key_passes", "accuracy", "yellow_cards", "red_cards",
-    "team_id",
-]
-
-
 def csv_lines(players: DataFrame) -> DataFrame:
     """Each player row as one headerless 16-field line of the squad files."""
-    text = {"name", "nationality", "position"}
     fields = [
-        _csv_text(F.col(c)) if c in text else F.coalesce(F.col(c).cast("string"), F.lit(""))
-        for c in CSV_FIELDS
+        _csv_text(F.col(c)) if c in TEXT_FIELDS else F.coalesce(F.col(c).cast("string"), F.lit(""))
+        for c in FIELDS
     ]
     return players.select("season", "team_id", "player_id", F.concat_ws(",", *fields).alias("line"))
 

@@ -70,11 +70,14 @@ class AccountRows:
                 self.rows = [matching[0] | {"password": event["new_password"]}]
         return self._ended(event["rid"])
 
-    def _ended(self, at: int) -> Iterator[dict]:
+    def _facts(self) -> set[tuple]:
         now = {("name", row["username"], None, None) for row in self.rows}
         now |= {("admin", None, None, None) for row in self.rows if row["role"] == "admin"}
         logins = Counter((row["username"], row["password"]) for row in self.rows)
-        now |= {("login", *login, copies) for login, copies in logins.items()}
+        return now | {("login", *login, copies) for login, copies in logins.items()}
+
+    def _ended(self, at: int) -> Iterator[dict]:
+        now = self._facts()
         for fact in [fact for fact in self.held if fact not in now]:
             since = self.held.pop(fact)
             if since < at:
@@ -95,7 +98,19 @@ class AccountRows:
             yield row | {"fact": "row"}
 
 
-def account_spans(events: DataFrame) -> DataFrame:
+class AccountVersions(AccountRows):
+    """The same, noting from when until when the account had which values, its password left out."""
+
+    FIELDS = [column for column in ACCOUNT_COLUMNS if column != "password"]
+
+    def _facts(self) -> set[tuple]:
+        return {tuple(row[field] for field in self.FIELDS) for row in self.rows}
+
+    def _span(self, fact: tuple, since: int, until: int | None) -> dict:
+        return dict(zip(self.FIELDS, fact)) | {"fact": "version", "since": since, "until": until}
+
+
+def account_spans(events: DataFrame, rows_of: type[AccountRows] = AccountRows) -> DataFrame:
     """Apply all events to their account ids.
 
     Events arrive sorted by account and request, so a task holds only the rows of
@@ -109,7 +124,7 @@ def account_spans(events: DataFrame) -> DataFrame:
                 if account is None or event["user_id"] != account.user_id:
                     if account is not None:
                         spans.extend(account.finish())
-                    account = AccountRows(event["user_id"])
+                    account = rows_of(event["user_id"])
                 spans.extend(account.apply(event))
             yield pa.RecordBatch.from_pylist(spans, schema=arrow_schema)
         if account is not None:
@@ -180,9 +195,9 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return both.groupBy(*key).count().filter(F.col("count") != 2).isEmpty()
 
 
-def _replay(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
-            acting: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The accounts table after all steps.
+def _settle(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
+            acting: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All events that take effect, what accounts held then, and the stored rows that no step reaches.
 
     ``reachable`` has the account ids that steps can act on, and ``acting`` gives
     the steps with their acting user_id, from what accounts held in the last turn.
@@ -201,7 +216,14 @@ def _replay(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
         if accepted is not None and _same(accepted, decided):
             break
         accepted = decided
-        spans = materialize(account_spans(start.unionByName(_events(accepted).select(*EVENT_COLUMNS))))
+        events = start.unionByName(_events(accepted).select(*EVENT_COLUMNS))
+        spans = materialize(account_spans(events))
+    return events, spans, quiet
+
+
+def _final(settled: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """The accounts table after all events."""
+    _, spans, quiet = settled
     return spans.filter(F.col("fact") == "row").select(*ACCOUNT_COLUMNS).unionByName(quiet)
 
 
@@ -236,7 +258,7 @@ def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame) ->
         F.col("request_id").alias("rid"), "action", "user_id", new_account_id(F.col("request_id")).alias("new_id"),
         *TEXTS, "confirm_password", "new_username", "team_input", "target_input"), valid_teams).filter(_can_act())
     reachable = steps.select(F.explode(F.array("user_id", "new_id", "target")).alias("user_id")).distinct()
-    return _replay(accounts, steps, reachable, lambda spans: steps)
+    return _final(_settle(accounts, steps, reachable, lambda spans: steps))
 
 
 def replay_sessions(accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame) -> DataFrame:
@@ -246,6 +268,38 @@ def replay_sessions(accounts: DataFrame, console_steps: DataFrame, valid_teams:
     exactly one row with the typed credentials at that time. New accounts get the
     id that the console drew, even one that another account holds.
     """
+    return _final(_settle_sessions(accounts, console_steps, valid_teams))
+
+
+def account_history(accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame) -> DataFrame:
+    """Every version of every account, from the step that made it to the step that ended it.
+
+    Both are NULL where a version was there before the first step or is after the
+    last. Passwords are left out, so a new password makes no new version.
+    """
+    events, _, quiet = _settle_sessions(accounts, console_steps, valid_teams)
+    never = F.lit(None).cast("long")
+    versions = account_spans(events, AccountVersions).filter("fact = 'version'").select(
+        *AccountVersions.FIELDS, F.nullif("since", F.lit(BEFORE_ALL)).alias("from_step"), F.col("until").alias("to_step"))
+    versions = versions.unionByName(quiet.select(
+        *AccountVersions.FIELDS, never.alias("from_step"), never.alias("to_step")).distinct())
+    typed = console_steps.groupBy("step_id").agg(F.min("typed_at").alias("at"))
+    for end in ("from", "to"):
+        versions = versions.join(
+            typed.select(F.col("step_id").alias(f"{end}_step"), F.col("at").alias(f"{end}_time")), f"{end}_step", "left")
+    return versions.select(*AccountVersions.FIELDS, "from_step", "from_time", "to_step", "to_time")
+
+
+def accounts_at(history: DataFrame, moments: DataFrame) -> DataFrame:
+    """Accounts as they were after given steps: ``moments`` has user_id and step, each account as often as needed."""
+    held = (F.col("from_step").isNull() | (F.col("from_step") <= F.col("step"))) & (
+        F.col("to_step").isNull() | (F.col("to_step") > F.col("step")))
+    return moments.join(history, "user_id").filter(held).select("step", *AccountVersions.FIELDS)
+
+
+def _settle_sessions(
+    accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     changing = console_steps.filter(F.col("action").isin("log_in", *MUTATING_ACTIONS)).dropDuplicates(["step_id"])
     steps = _steps(changing.select(
         F.col("step_id").alias("rid"), "session_id", "action", F.col("new_user_id").alias("new_id"),
@@ -264,4 +318,4 @@ def replay_sessions(accounts: DataFrame, console_steps: DataFrame, valid_teams:
             "user_id", F.last("logged_in", ignorenulls=True).over(before))
         return known.drop("logged_in").filter((F.col("action") != "log_in") & _can_act())
 
-    return _replay(accounts, steps, reachable, acting)
+    return _settle(accounts, steps, reachable, acting)

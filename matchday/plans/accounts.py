@@ -163,6 +163,12 @@ def console_sessions_replay(spark: SparkSession, base: str, out_root: str | None
     return _publish_accounts(spark, result, "console_replay", out_root)
 
 
+def account_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every console account, with the steps that began and ended it."""
+    return replay_ops.account_history(
+        tables.accounts(spark, base), tables.console_steps(spark, base), latest_season_teams(spark, base))
+
+
 def rejected_requests(spark: SparkSession, base: str) -> DataFrame:
     """Changing requests that one mixed batch of the whole log would not apply, with a reason."""
     accounts, requests = _inputs(spark, base)

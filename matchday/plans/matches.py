@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
+from matchday.operators import lineups, ratings
 from matchday.operators import matches as ops
 from matchday.plans.standings import current_standings
 from matchday.session import job_dir
@@ -37,6 +38,26 @@ def standings_results_check(spark: SparkSession, base: str) -> DataFrame:
     return ops.results_check(current_standings(spark, base), fetched, matches)
 
 
+def match_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Chances of home win, draw and away win in every match of the latest season."""
+    return ratings.match_forecast(ops.current_matches(tables.match_docs(spark, base)))
+
+
+def team_strength(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's strength in a league-season, with that of its opponents counted in."""
+    return ratings.team_strength(ops.counted_results(ops.current_matches(tables.match_docs(spark, base))))
+
+
+def team_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Every team's unbeaten and winless runs."""
+    return ops.team_runs(ops.current_matches(tables.match_docs(spark, base)))
+
+
+def core_lineups(spark: SparkSession, base: str, share: float = 0.5) -> DataFrame:
+    """Players whom each team fields together in at least ``share`` of its matches of a season."""
+    return lineups.core_lineups(ops.current_matches(tables.match_docs(spark, base)), share)
+
+
 def live_table_stream(
     spark: SparkSession, base: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
     file_glob: str = "match_docs.parquet",

@@ -18,17 +18,24 @@ def _materialized(df: DataFrame) -> DataFrame:
 
 
 def final_rank_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Final rank of every team of the seasons in progress, from a model of completed seasons."""
+    """Final rank of every team of the seasons in progress, from a model of completed seasons.
+
+    Empty while no season is complete, as there is nothing to learn from.
+    """
     standings = current_standings(spark, base)
     training = _materialized(ops.training_snapshots(snapshot_history(spark, base), standings))
+    if training.isEmpty():
+        return spark.createDataFrame([], ops.FINAL_RANKS)
     model = ops.fit_final_points(training)
     return ops.forecast_final_rank(model, standings, standings)
 
 
 def relegation_risk(spark: SparkSession, base: str, zone_start: int = 18) -> DataFrame:
-    """Chance of relegation of every team of the seasons in progress."""
+    """Chance of relegation of every team of the seasons in progress; empty while no season is complete."""
     standings = current_standings(spark, base)
     training = _materialized(ops.training_snapshots(snapshot_history(spark, base), standings))
+    if training.isEmpty():
+        return spark.createDataFrame([], ops.RELEGATION_RISKS)
     model = ops.fit_relegation(training, zone_start)
     return ops.relegation_risk(model, standings, standings)
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.operators import matches as match_ops
+from matchday.operators import player_identity
 from matchday.operators import players as ops
 from matchday.plans.standings import conform, current_standings
 from matchday.plans.validate import check_observed
-from matchday.session import job_dir
+from matchday.session import job_dir, materialize
 from matchday.sources import player_pages as pages_src
 from matchday.sources import squad_csv, store, tables
 
@@ -80,8 +81,8 @@ def partial_refresh(
 ) -> DataFrame:
     """Refresh only the team-season partitions covered by pages fetched after ``cutoff``.
 
-    The table as of ``cutoff`` is built from the pages fetched until then.
-    A copy of it is refreshed with the dynamic partition overwrite mode: only
+    The table as of ``cutoff`` is built from the pages fetched until then as a new
+    version, which readers see only once it is refreshed. That is done with the dynamic partition overwrite mode: only
     the (season, team_id) folders present in the new rows are replaced, and
     every other folder keeps its files. Without a cutoff, the median fetch
     time of the pages is used.
@@ -97,11 +98,10 @@ def partial_refresh(
     new_pages = pages.filter(F.col("fetched_at") > cutoff_col)
     old = players(spark, base, old_pages)
     path = store.write_version(old, root, "players", PARTITIONS)
-    store.commit(spark, root, {"players": (path, PARTITIONS)})
-
     keys = current_standings(spark, base).select(*PARTITIONS).distinct()
     fresh = json_players(spark, base, new_pages).join(keys, PARTITIONS, "left_semi")
     refresh_partitions(fresh, path)
+    store.commit(spark, root, {"players": (path, PARTITIONS)})
     return conform(spark.read.parquet(path), schemas.PLAYER_COLUMNS)
 
 
@@ -175,10 +175,16 @@ def player_transfers(spark: SparkSession, base: str) -> DataFrame:
     return ops.player_transfers(players(spark, base), match_ops.first_appearances(matches))
 
 
+def player_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of ids that may be one player, by name and date of birth."""
+    people = pages_src.page_people(tables.player_pages(spark, base))
+    return player_identity.possible_duplicates(player_identity.identities(people))
+
+
 def players_csv_export(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Write the players table as squad CSV lines, one file set per season and team."""
     root = out_root or job_dir(spark, "players_csv_export")
-    lines = ops.csv_lines(players(spark, base))
+    lines = materialize(ops.csv_lines(players(spark, base)))
     path = store.write_version(
         lines.select("line", F.col("season").alias("s"), F.col("team_id").alias("t")),
         root, "squad_files", ["s", "t"], fmt="text",

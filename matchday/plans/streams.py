@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchday.session import job_dir
 from matchday.sources import tables
 from matchday.streaming import requests as rs
+from matchday.streaming import visits
 
 REQUEST_LOG = "account_requests.parquet"
 
@@ -33,6 +34,20 @@ def requests_stream_ingest(
     return rs.landed_requests(spark, table).select(*INGEST_COLUMNS)
 
 
+def user_visits(
+    spark: SparkSession, base: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str = REQUEST_LOG, pause_minutes: int = 30,
+) -> DataFrame:
+    """Every user's visits: requests that follow each other within less than ``pause_minutes``."""
+    root = out_root or job_dir(spark, "visits")
+    stream = rs.request_stream(spark, base, file_glob, max_files_per_trigger)
+    path = os.path.join(root, "slots")
+    rs.run_to_end(rs.ingest(
+        stream, os.path.join(root, "requests"), os.path.join(root, "_checkpoint"),
+        also=lambda landed, batch: visits.write_slots(landed, batch, path, pause_minutes)))
+    return visits.visits(spark, path, pause_minutes)
+
+
 def login_failures_windowed(
     spark: SparkSession, base: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
     file_glob: str = REQUEST_LOG, accounts_dir: str | None = None,

@@ -90,6 +90,12 @@ PLAYER_PAGE_BODY = _struct(
     end=BOOL,
 )
 
+# The same body, read for who the players are.
+PLAYER_PAGE_PEOPLE = _struct(
+    response=T.ArrayType(_struct(player=_struct(id=STR, firstname=STR, lastname=STR, birth=_struct(date=STR)))),
+    end=BOOL,
+)
+
 SQUAD_CSV_LINE = _struct(file_name=STR, line_no=INT, line=STR)
 
 MATCH_SIDE = _struct(id=LONG, name=STR, goals=INT)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from matchday import schemas
 
 
-def parse_bodies(pages: DataFrame) -> DataFrame:
+def parse_bodies(pages: DataFrame, body: T.StructType = schemas.PLAYER_PAGE_BODY) -> DataFrame:
     """page_id, fetched_at and the parsed body ``j``, NULL when it is invalid.
 
     The parser stops after the first JSON value, so text after it would go
@@ -23,7 +23,7 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     """
     framed = F.concat(F.lit("["), F.col("body"), F.lit(',{"end":true}]'))
     read = pages.select(
-        "page_id", "fetched_at", F.from_json(framed, T.ArrayType(schemas.PLAYER_PAGE_BODY)).alias("both")
+        "page_id", "fetched_at", F.from_json(framed, T.ArrayType(body)).alias("both")
     )
     whole = (F.size("both") == 2) & F.get("both", F.lit(1)).getField("end")
     return read.select("page_id", "fetched_at", F.when(whole, F.get("both", F.lit(0))).alias("j"))
@@ -124,6 +124,14 @@ def page_players(parsed: DataFrame) -> DataFrame:
     )
 
 
+def page_people(pages: DataFrame) -> DataFrame:
+    """id, firstname, lastname and birth_date of every player of every used page."""
+    parsed = parse_bodies(pages, schemas.PLAYER_PAGE_PEOPLE)
+    players = parsed.filter(usable(parsed)).select(F.explode("j.response.player").alias("p"))
+    return players.select(
+        F.col("p.id").try_cast("long").alias("id"), "p.firstname", "p.lastname", F.col("p.birth.date").alias("birth_date"))
+
+
 def stat_columns(s: Column) -> list[Column]:
     """The eleven numeric statistics of a player row, missing ones as 0."""
     paths = {

@@ -8,7 +8,7 @@ is set aside with its file name and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
@@ -30,10 +30,24 @@ LINE_PATTERN = "(?s)^" + ",".join([_FIELD] * len(FIELDS)) + "$"
 # One field with the comma before it; on a line of the right shape the
 # successive matches are exactly its fields, in order.
 FIELD_PATTERN = rf"(?s)(?:^|,)({_QUOTED}|[^,\"]*)"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+# One line of a file; quoted text may hold line breaks.
+RECORD_PATTERN = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\r\n]++|")++'
 FILE_PATTERN = r"^squad_([0-9]+)_([0-9]+)( \(1\))?\.csv$"
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Squad files in folders ``s=<season>/t=<team id>``, as lines for ``player_rows``.
+
+    A file holds one team's squad and is read whole, so that a name with a line break
+    stays one field.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    name = F.format_string("squad_%d_%d.csv", F.col("s").cast("long"), F.col("t").cast("long"))
+    lines = F.posexplode(F.regexp_extract_all("value", F.lit(RECORD_PATTERN), F.lit(0)))
+    return files.select(name.alias("file_name"), lines.alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1)
+
+
 def _unquote(raw: Column) -> Column:
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
     return F.when(raw.startswith('"'), F.regexp_replace(inner, r"(?s)\\(.)", "$1"))

@@ -16,6 +16,7 @@ counted twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -80,19 +81,27 @@ def landed_requests(spark: SparkSession, table_path: str) -> DataFrame:
         return spark.createDataFrame([], batches)
 
 
-def ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest(
+    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
     """Land clean, typed requests exactly once, however late, partitioned by UTC day.
 
     Each micro-batch has a folder of its own, which a batch that runs again
     replaces. Replayed requests are found among those landed on the same days by
     other batches, so no state grows and no late row is lost. A busy day is spread
-    over several files.
+    over several files. ``also`` is called with the requests that each batch landed and
+    the batch's number; it may be called again for a batch that failed.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{table_path}/batch={batch_id}"
         fresh = typed_requests(batch).dropDuplicates(["request_id", "requested_at"])
-        landed = landed_requests(batch.sparkSession, table_path).where(F.col("batch") != batch_id)
+        days = [row.day for row in batch.select(utc_date(F.col("requested_at")).alias("day")).distinct().collect()]
+        landed = landed_requests(spark, table_path).where((F.col("batch") != batch_id) & F.col("day").isin(days))
         fresh = fresh.join(landed, ["day", "request_id", "requested_at"], "left_anti")
-        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{table_path}/batch={batch_id}")
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        if also is not None:
+            also(landed_requests(spark, table_path).where(F.col("batch") == batch_id), batch_id)
 
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:

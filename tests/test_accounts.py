@@ -95,6 +95,23 @@ def test_register_users_first_claim_wins(spark):
     ]
 
 
+def test_new_ids_stay_clear_of_stored_negative_ones(spark):
+    stored = [*ACCOUNTS, (-11, "old", "pw-o", "Old", "O", -1, "user")]
+    rows = requests(spark, [req(i, "sign_up", username=f"n{i}", password="x", first_name="", last_name="") for i in (10, 12)])
+    ids = {r.user_id for r in changes.new_user_rows(accounts(spark, stored), rows).collect()}
+    assert len(ids) == 2 and max(ids) < -11
+
+
+def test_favourite_team_squad_follows_the_team_and_skips_fans_without_one(spark):
+    standings = spark.createDataFrame([(1, 2020, 5000), (2, 2021, 5000), (1, 2020, 5001)], "league_id int, season int, team_id long")
+    squad = spark.createDataFrame(
+        [(season, 5000, "Attacker", player, f"P{player}", 90, 1, 50.0) for season, player in ((2020, 1), (2021, 2), (2021, 3))],
+        "season int, team_id long, position_group string, player_id long, name string, minutes int, goals int, conversion_rate double")
+    got = ops.favourite_team_squad(accounts(spark), standings, squad).collect()
+    # The fan of team 5001 has no squad to see; the account inserted twice is one fan.
+    assert sorted((r.user_id, r.season, r.player_id) for r in got) == [(1, 2021, 2), (1, 2021, 3), (5, 2021, 2), (5, 2021, 3)]
+
+
 def test_register_admins_by_admins_only(spark):
     reqs = requests(spark, [
         req(19, "add_admin", user_id=3, username="boss"),                      # no password: claims nothing

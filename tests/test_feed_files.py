@@ -1,3 +1,4 @@
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -23,6 +24,17 @@ def test_standings_json_without_fetch_fields_uses_the_file(spark, sf001, scratch
     assert len(back) == 3 and all(r.fetch_id is not None and r.fetched_at is not None for r in back)
 
 
+def test_each_document_of_a_file_keeps_its_own_place(spark, scratch):
+    entry = {"rank": 1, "team": {"id": 50, "name": "T"}, "points": 3}
+    lines = [json.dumps({"errors": [], "response": [{"league": {"id": league, "season": 2021, "standings": [[entry]]}}]})
+             for league in (1, 2, 3)]
+    with open(os.path.join(scratch, "leagues.json"), "w", encoding="utf-8") as file:
+        file.write("\n".join([*lines, '{"cut off', "not json"]))
+    docs = feed_files.read_standings_json(spark, scratch)
+    assert sorted(row.league_id for row in feed.standings(docs).collect()) == [1, 2, 3]
+    assert feed.quarantined_documents(docs).count() == 2
+
+
 def test_player_page_files_parse_like_stored_pages(spark, sf001, scratch):
     pages = tables.player_pages(spark, sf001)
     folder = os.path.join(scratch, "pages")
@@ -30,7 +42,7 @@ def test_player_page_files_parse_like_stored_pages(spark, sf001, scratch):
     os.makedirs(folder)
     for r in rows:
         with open(os.path.join(folder, f"page-{r.page_id}.json"), "w", encoding="utf-8") as fh:
-            fh.write(r.body)
+            fh.write(r.body.replace(",", ",\n", 1))
     back = feed_files.read_player_pages_json(spark, folder)
     assert back.count() == 5
     statuses = player_pages.classify_pages(back).groupBy("status").count().collect()

@@ -29,7 +29,7 @@ def test_parse_int_text_accepts_digits_of_any_script(spark):
         ("5000", 5000), ("-1", -1), ("٣٣", 33), ("५", 5), ("𝟓", 5), ("0042", 42),
         (" 5000 ", None), ("4 7", None), ("1e3", None), ("abc", None), ("", None), (None, None),
         ("+5", None), ("--1", None), ("2147483647", 2147483647), ("2147483648", None),
-        ("-2147483648", -2147483648), ("99999999999999999999999", None),
+        ("-2147483648", -2147483648), ("12\n", None), ("\n12", None), ("99999999999999999999999", None),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     got = [r[0] for r in df.select(parse_int_text(F.col("s"))).collect()]

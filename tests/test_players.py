@@ -222,6 +222,32 @@ def test_csv_export_handles_awkward_text(spark):
     assert back.name == 'A "B", \\C' and back.nationality is None and back.position is None
 
 
+def test_exported_names_may_hold_line_breaks(spark, scratch, monkeypatch):
+    from matchday.sources import store
+
+    rows = [(2021, 50, i, name, None, 1, 2, None, *[0] * 9) for i, name in enumerate(['A\n"B"', "C\r\n\nD", "\\", None, "E"])]
+    rows += [(2021, 51, 9, "F", "X", 1, 2, "Goalkeeper", *[0] * 9)]
+    table = players_frame(spark, rows)
+    monkeypatch.setattr(jobs, "players", lambda *_: table)
+    assert jobs.players_csv_export(spark, "", scratch).count() == 6
+    path = store.current_versions(spark, scratch).filter("table_name = 'squad_files'").first().path
+    assert_same_rows(squad_csv.player_rows(squad_csv.read_files(spark, path)).collect(), table.collect())
+
+
+def test_a_refresh_that_fails_leaves_the_old_table(spark, sf0001, scratch, monkeypatch):
+    from matchday.sources import store
+
+    old = jobs.players_table_build(spark, sf0001, scratch).collect()
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(jobs, "refresh_partitions", fail)
+    with pytest.raises(OSError):
+        jobs.partial_refresh(spark, sf0001, None, scratch)
+    assert store.read_current(spark, scratch, "players").count() == len(old)
+
+
 def test_partial_refresh_replaces_only_new_partitions(spark, sf001, scratch):
     import os
     pages = jobs.tables.player_pages(spark, sf001)
