@@ -1,11 +1,15 @@
 """Models learned from earlier seasons: final rank, relegation risk, playing position.
 
 All models are Spark ML estimators trained on DataFrames, so fitting is a
-distributed aggregation and scoring is a per-row transform.
+distributed aggregation. Linear ones are scored by a plain expression of their
+weights, which needs neither vectors nor the model in the tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
@@ -86,6 +90,15 @@ def _features() -> list:
     ]
 
 
+def weighted_sum(model: PipelineModel) -> Column:
+    """What a linear model of ``SNAPSHOT_FEATURES`` gives for a row, on the scale of its weights."""
+    _, scaler, linear = model.stages
+    terms = [
+        (F.col(name) - float(mean)) * float(weight / spread if spread else 0.0)
+        for name, mean, spread, weight in zip(SNAPSHOT_FEATURES, scaler.mean, scaler.std, linear.coefficients)]
+    return reduce(add, terms, F.lit(float(linear.intercept)))
+
+
 def fit_final_points(training: DataFrame) -> PipelineModel:
     """Linear model of a team's final points per game from a mid-season record."""
     model = LinearRegression(featuresCol="features", labelCol="final_ppg", predictionCol="pred_ppg",
@@ -98,7 +111,7 @@ def forecast_final_rank(model: PipelineModel, current: DataFrame, standings: Dat
     lengths = season_lengths(standings)
     open_seasons = lengths.filter(~F.col("complete")).select(*LEAGUE_SEASON)
     rows = snapshot_features(current.join(open_seasons, LEAGUE_SEASON), lengths)
-    scored = model.transform(rows)
+    scored = rows.withColumn("pred_ppg", weighted_sum(model))
     remaining = F.greatest(F.col("games") - F.col("played"), F.lit(0))
     projected = (F.col("points") + F.col("pred_ppg") * remaining).alias("predicted_points")
     scored = scored.select(*LEAGUE_SEASON, "team_id", "team", "rank", "points", "played", projected)
@@ -118,15 +131,18 @@ def fit_relegation(training: DataFrame, zone_start: int = 18) -> PipelineModel:
     return Pipeline(stages=[*_features(), model]).fit(labelled)
 
 
+def relegation_chance(model: PipelineModel) -> Column:
+    return 1 / (1 + F.exp(-weighted_sum(model)))
+
+
 def relegation_risk(model: PipelineModel, current: DataFrame, standings: DataFrame) -> DataFrame:
     """Chance of each team of a season in progress to finish in the relegation zone."""
     lengths = season_lengths(standings)
     open_seasons = lengths.filter(~F.col("complete")).select(*LEAGUE_SEASON)
     rows = snapshot_features(current.join(open_seasons, LEAGUE_SEASON), lengths)
-    scored = model.transform(rows)
-    return scored.select(
+    return rows.select(
         *LEAGUE_SEASON, "team_id", "team", "rank", "points", "played",
-        F.round(vector_to_array("probability")[1], 4).alias("relegation_probability"),
+        F.round(relegation_chance(model), 4).alias("relegation_probability"),
     )
 
 
