@@ -19,10 +19,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from matchday.llm.hash_arrays import release_arrays
 from matchday.llm.words import pieces, slices
 
-# Slices kept in a task's cache before it starts anew.
-CACHED_SLICES = 1_000_000
+# Memory that a task's cache of slices may take before it starts anew, and what a slice takes besides its text.
+CACHED_BYTES = 64 << 20
+SLICE_BYTES = 250
+# Text encoded in one go; its characters take some 60 times as much on the way.
+ENCODED_BYTES = 1 << 20
 # Tokens decoded in one go.
 DECODED_TOKENS = 1 << 20
 
@@ -102,11 +106,12 @@ class _Slices(dict):
     """Number of each slice in the pool of token ids; new slices are merged when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.ids, self.ends = ranks, array("i"), array("q", [0])
+        self.ranks, self.ids, self.ends, self.bytes = ranks, array("i"), array("q", [0]), 0
 
     def __missing__(self, text: str) -> int:
         self.ids.extend(merge_pairs(text.encode("utf-8", "replace"), self.ranks))
         self.ends.append(len(self.ids))
+        self.bytes += SLICE_BYTES + 8 * len(text)
         self[text] = number = len(self.ends) - 2
         return number
 
@@ -175,12 +180,12 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, where each text's ids end, and where each token starts in its text's UTF-8 bytes."""
-        if len(self.slices) > CACHED_SLICES or len(self.slices.ids) > 8 * CACHED_SLICES:
+        if self.slices.bytes > CACHED_BYTES:
             self.slices = _Slices(self.ranks)
         joined, starts, stops, first = self.cut(texts)
         slices = self.slices
         number = np.array([slices[joined[a:b]] for a, b in zip(starts.tolist(), stops.tolist())], np.int64)
-        pool, ends = np.array(slices.ids, np.int32), np.array(slices.ends)
+        pool, ends = np.frombuffer(slices.ids, np.int32), np.frombuffer(slices.ends, np.int64)
         counts = ends[number + 1] - ends[number]
         upto = np.concatenate([[0], np.cumsum(counts)])
         ids = pool[np.arange(upto[-1]) + np.repeat(ends[number] - upto[:-1], counts)]
@@ -200,9 +205,10 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_arrays()
         encoder = Encoder(ranks.value)
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, most=ENCODED_BYTES):
                 texts = [text or "" for text in piece.column("text").to_pylist()]
                 ids, ends, offsets = encoder.encode(texts)
                 ends = pa.array(ends, pa.int32())

@@ -64,6 +64,12 @@ def map_array(uri: str, dtype: str) -> np.ndarray:
     return _mapped[uri]
 
 
+def release_arrays() -> None:
+    """Let go of all arrays that earlier jobs mapped in this worker, for tasks that look nothing up."""
+    _mapped.clear()
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """Sorted keys and their values, in 2**bits shards by the keys' top bits.
