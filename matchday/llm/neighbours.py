@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 64
+# No search ends before it has found so many different ids, or all there are.
+LEAST_FOUND = 128
 
 
 def fit_planes(sample: np.ndarray, trees: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +61,7 @@ class Forest:
         low = np.zeros(asked.shape, np.int64)
         high = np.full(asked.shape, len(self.vectors))
         # All trees go down together; a query stops before it would have too few matches.
-        going = np.ones(len(queries), bool)
+        going, depth = np.ones(len(queries), bool), np.zeros(len(queries), np.int64)
         for length in range(1, BITS + 1):
             rest = np.uint64((1 << (BITS - length)) - 1)
             lower = np.array([np.searchsorted(s, a & ~rest) for s, a in zip(self.sorted, asked)])
@@ -68,12 +70,24 @@ class Forest:
             going &= matches.sum(0) >= enough
             if not going.any():
                 break
-            low[:, going], high[:, going] = lower[:, going], upper[:, going]
+            low[:, going], high[:, going], depth[going] = lower[:, going], upper[:, going], length
         for query in range(len(queries)):
-            found = np.zeros(len(self.vectors), bool)
-            for order, a, b in zip(self.order, low[:, query], high[:, query]):
-                found[order[a:b]] = True
-            yield np.flatnonzero(found)
+            near = self._matches(low[:, query], high[:, query])
+            # The trees may all have found the same few, the query itself among them: go up again.
+            while depth[query] and len(np.unique(self.codes[near])) < min(LEAST_FOUND, self.distinct):
+                depth[query] -= 1
+                rest = np.uint64((1 << (BITS - int(depth[query]))) - 1)
+                ends = [(np.searchsorted(s, a & ~rest), np.searchsorted(s, a | rest, "right"))
+                        for s, a in zip(self.sorted, asked[:, query])]
+                near = self._matches(*np.transpose(ends))
+            yield near
+
+    def _matches(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The vectors within a range of each tree."""
+        found = np.zeros(len(self.vectors), bool)
+        for order, a, b in zip(self.order, low, high):
+            found[order[a:b]] = True
+        return np.flatnonzero(found)
 
     def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, enough: int) -> pa.Table:
         """The k nearest ids among each query's candidates by Euclidean distance, ties to smaller ids.
