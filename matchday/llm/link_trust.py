@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchday.llm.components import settle
@@ -56,8 +56,8 @@ def _shares(links: DataFrame) -> DataFrame:
     return links.join(totals, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """host, trust and distrust after ``rounds`` steps.
+def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """host, trust and distrust, followed along links until no host's changes by ``tolerance`` in a step.
 
     ``seeds`` has host, trust and distrust from 0 to 1. Trust is a PageRank that
     starts anew at the seeds; a host that no link leaves keeps its own share.
@@ -75,7 +75,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
                        ["kind", "host"], "left")
     hosts = settle(hosts.select("kind", "host", "seed", F.col("moves").isNull().alias("stays")))
     rank = hosts.select("kind", "host", F.col("seed").alias("rank"))
-    for done in range(rounds):
+    done, moved_most = 0, 1.0
+    while moved_most >= tolerance:
         moved = (
             rank.withColumnRenamed("host", "start").join(edges, ["kind", "start"])
             .groupBy("kind", F.col("end").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
@@ -84,15 +85,22 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> D
         got = F.coalesce("got", F.lit(0.0))
         trust = (1 - damping) * F.col("seed") + damping * (got + F.when(F.col("stays"), F.col("rank")).otherwise(0.0))
         distrust = F.col("seed") + (1 - F.col("seed")) * damping * got
-        rank = kept.select("kind", "host", F.when(F.col("kind") == "trust", trust).otherwise(distrust).alias("rank"))
-        if done % 4 == 3:
-            rank = settle(rank)
+        after = F.when(F.col("kind") == "trust", trust).otherwise(distrust)
+        done += 1
+        if done % 4:
+            rank = kept.select("kind", "host", after.alias("rank"))
+            continue
+        # Every fourth step is written, which keeps plans short, and measured.
+        change = Observation()
+        kept = kept.select("kind", "host", after.alias("rank"), F.abs(after - F.col("rank")).alias("change"))
+        rank = settle(kept.observe(change, F.max("change").alias("most"))).drop("change")
+        moved_most = change.get["most"] or 0.0
     pick = [F.coalesce(F.max(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]
     return rank.groupBy("host").agg(*pick)
 
 
 def judge_urls(
-    pages: DataFrame, rules: dict[str, str], damping: float = 0.85, rounds: int = 8, threshold: float = 0.5,
+    pages: DataFrame, rules: dict[str, str], damping: float = 0.85, tolerance: float = 1e-4, threshold: float = 0.5,
 ) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every page, and its host's trust and distrust.
 
@@ -115,7 +123,7 @@ def judge_urls(
           for kind, name in (("allow", "trust"), ("block", "distrust"))])
     linked = links.select(F.explode(F.array("source", "target")).alias("host")).distinct()
     seeds = linked.join(known, "host", "full").na.fill(0.0, ["trust", "distrust"])
-    ranks = spread(links, seeds, damping, rounds)
+    ranks = spread(links, seeds, damping, tolerance)
     guess = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
     return judged.join(ranks, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", guess).alias("verdict"), "trust", "distrust")

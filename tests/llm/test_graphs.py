@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matchday.llm.components import components
-from matchday.llm.link_trust import judge_urls
+from matchday.llm.link_trust import judge_urls, spread
 from matchday.llm.neighbours import nearest_neighbours
 
 
@@ -79,3 +80,44 @@ def test_a_repeated_id_takes_one_place_among_the_neighbours(spark):
     apart = np.sqrt(((vectors[1:600] - vectors[0]) ** 2).sum(1))
     best = {7000, *(np.argsort(apart)[:9] + 1).tolist()}
     assert len(found) == 10 and len(best & {r.vec_id for r in found}) >= 9
+
+
+@pytest.mark.parametrize("size", [2, 5, 12, 20, 100])
+def test_small_tables_give_every_neighbour(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 6))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_neighbours(frame, F.lit(True), k=10).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    apart = np.sqrt(((vectors[:, None] - vectors) ** 2).sum(2)) + np.diag(np.full(size, np.inf))
+    assert found == {i: np.argsort(apart[i])[:min(10, size - 1)].tolist() for i in range(size)}
+
+
+def test_trust_settles_where_a_plain_pagerank_does(spark):
+    rng = np.random.default_rng(2)
+    links = rng.integers(0, 4, (12, 12)) * (rng.random((12, 12)) < 0.3)
+    links[3] = 0  # no links leave this host
+    rows = [(f"h{i}", f"h{k}", int(links[i, k])) for i, k in zip(*np.nonzero(links))]
+    trusted, blocked = rng.random(12), np.eye(12)[5]
+    seeds = spark.createDataFrame([(f"h{i}", float(trusted[i]), float(blocked[i])) for i in range(12)], "host string, trust double, distrust double")
+    found = spread(spark.createDataFrame(rows, "source string, target string, links long"), seeds, 0.85, 1e-5).collect()
+    moves = links / np.maximum(links.sum(1, keepdims=True), 1) + np.diag(links.sum(1) == 0)
+    outside = links * (1 - np.eye(12, dtype=int))
+    outside = outside / np.maximum(outside.sum(1, keepdims=True), 1)
+    trust, distrust = trusted, blocked
+    for _ in range(300):
+        trust = 0.15 * trusted + 0.85 * trust @ moves
+        distrust = blocked + (1 - blocked) * 0.85 * (outside @ distrust)
+    for row in found:
+        assert (row.trust, row.distrust) == pytest.approx((trust[int(row.host[1:])], distrust[int(row.host[1:])]), abs=1e-3)
+
+
+def test_a_farm_that_mostly_links_to_itself_is_blocked_too(spark):
+    hosts = 10
+    link = lambda urls: "".join(f'<a href="{u}">x</a>' for u in urls)
+    pages = [(0, "http://bad.org/", "")]
+    for i in range(hosts):
+        others = [f"http://farm{(i + 1 + k % (hosts - 1)) % hosts}.net/{k}" for k in range(81)]
+        pages.append((i + 1, f"http://farm{i}.net/", link([f"http://bad.org/{k}" for k in range(19)] + others)))
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {"bad.org/": "block"})
+    assert {r.verdict for r in found.collect()} == {"block"}
