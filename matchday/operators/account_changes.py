@@ -192,6 +192,30 @@ def admin_removals(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     return removal_requests(accounts, requests).select("user_id").distinct()
 
 
+def without_personal_data(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The request log with nothing left that tells who a deleted account belonged to.
+
+    Requests of accounts that are gone, and log-ins and sign-ups with the username of one that was
+    removed, lose all that was typed and the user. Where others typed the id of a missing
+    account, only that goes. Ids, times and actions of requests stay, so activity counts do too.
+    """
+    removed = deletions(requests).union(admin_removals(accounts, requests)).distinct()
+    remaining = accounts.join(removed, "user_id", "left_anti").select("user_id", F.lit(True).alias("remains")).distinct()
+    names = accounts.join(removed, "user_id", "left_semi").select("username", F.lit(True).alias("was_removed")).distinct()
+    log = distinct_requests(requests).withColumn("target_id", parse_int_text(F.col("target_input")))
+    marked = (
+        log.join(remaining, "user_id", "left").join(names, "username", "left")
+        .join(remaining.toDF("target_id", "target_remains"), "target_id", "left"))
+    by_user = F.col("user_id").isNotNull()
+    personal = F.when(by_user, F.col("remains").isNull()).otherwise(F.col("was_removed").isNotNull())
+    unknown_target = F.col("target_id").isNotNull() & F.col("target_remains").isNull()
+    kept = {"request_id", "requested_at", "action"}
+    return marked.select(*[
+        F.col(name) if name in kept
+        else F.when(~(personal | unknown_target) if name == "target_input" else ~personal, F.col(name)).alias(name)
+        for name in requests.columns])
+
+
 def fold_changes(
     removed: DataFrame | None = None,
     teams: DataFrame | None = None,

@@ -50,6 +50,39 @@ def next_matches(matches: DataFrame, now: Column) -> DataFrame:
     return first.select("team_id", "m.*")
 
 
+def match_previews(matches: DataFrame, now: Column, standings: DataFrame, injured: DataFrame) -> DataFrame:
+    """Every coming match with both teams' ranks, earlier meetings and injured players.
+
+    Meetings count at either ground, and are split by the teams' sides in the coming match.
+    """
+    home_id, away_id = F.col("home.id"), F.col("away.id")
+    coming = matches.filter((F.col("status") == "NS") & (F.col("kickoff") > now)).select(
+        "match_id", *LEAGUE_SEASON, "kickoff", home_id.alias("home_id"), away_id.alias("away_id"))
+    margin = F.col("home.goals") - F.col("away.goals")
+    met = matches.filter(has_result()).select(
+        F.least(home_id, away_id).alias("one"), F.greatest(home_id, away_id).alias("two"),
+        F.when(home_id <= away_id, margin).otherwise(-margin).alias("margin")).groupBy("one", "two").agg(
+        F.count("*").alias("meetings"), F.count_if(F.col("margin") > 0).alias("one_won"),
+        F.count_if(F.col("margin") == 0).alias("drawn"), F.count_if(F.col("margin") < 0).alias("two_won"))
+    previews = coming.withColumn("one", F.least("home_id", "away_id")).withColumn(
+        "two", F.greatest("home_id", "away_id")).join(met, ["one", "two"], "left")
+    names = injured.groupBy("season", "team_id").agg(F.array_sort(F.collect_list("name")).alias("names"))
+    for side in ("home", "away"):
+        ranks = standings.select(*LEAGUE_SEASON, F.col("team_id").alias(f"{side}_id"), F.col("rank").alias(f"{side}_rank"))
+        hurt = names.select("season", F.col("team_id").alias(f"{side}_id"), F.col("names").alias(f"{side}_injured"))
+        previews = previews.join(ranks, [*LEAGUE_SEASON, f"{side}_id"], "left").join(hurt, ["season", f"{side}_id"], "left")
+
+    def number(column: Column | str) -> Column:
+        return F.coalesce(column, F.lit(0).cast("long"))
+
+    home_first, none = F.col("home_id") <= F.col("away_id"), F.array().cast("array<string>")
+    return previews.select(
+        "match_id", "league_id", "kickoff", "home_id", "away_id", "home_rank", "away_rank", number("meetings").alias("meetings"),
+        number(F.when(home_first, F.col("one_won")).otherwise(F.col("two_won"))).alias("home_won"), number("drawn").alias("drawn"),
+        number(F.when(home_first, F.col("two_won")).otherwise(F.col("one_won"))).alias("away_won"),
+        F.coalesce("home_injured", none).alias("home_injured"), F.coalesce("away_injured", none).alias("away_injured"))
+
+
 def favourite_team_next_match(accounts: DataFrame, matches: DataFrame, now: Column) -> DataFrame:
     """Every fan with the next match of their team; fans of teams without one are left out."""
     fans = distinct_rows(accounts).filter(F.col("team_id") != NO_TEAM).select("user_id", "username", "team_id")

@@ -163,6 +163,13 @@ def console_sessions_replay(spark: SparkSession, base: str, out_root: str | None
     return _publish_accounts(spark, result, "console_replay", out_root)
 
 
+def erase_deleted_users(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Write the request log without the personal data of deleted accounts as a new version."""
+    accounts, requests = _inputs(spark, base)
+    return store.publish(
+        changes.without_personal_data(accounts, requests), out_root or job_dir(spark, "cleaned_log"), "account_requests")
+
+
 def account_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every console account, with the steps that began and ended it."""
     return replay_ops.account_history(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.operators import lineups, ratings
 from matchday.operators import matches as ops
+from matchday.plans import players
 from matchday.plans.standings import current_standings
 from matchday.session import job_dir
 from matchday.sources import standings as feed
@@ -30,6 +31,15 @@ def favourite_team_next_match(spark: SparkSession, base: str, now: dt.datetime |
     return ops.favourite_team_next_match(tables.accounts(spark, base), matches, F.lit(now).cast("timestamp"))
 
 
+def match_preview(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
+    """Ranks, earlier meetings and injured players for every match after ``now``, by default the newest document's time."""
+    docs = tables.match_docs(spark, base)
+    if now is None:
+        now = docs.agg(F.max("fetched_at")).first()[0]
+    return ops.match_previews(
+        ops.current_matches(docs), F.lit(now).cast("timestamp"), current_standings(spark, base), players.injury_list(spark, base))
+
+
 def standings_results_check(spark: SparkSession, base: str) -> DataFrame:
     """Every number of the current league tables that disagrees with the saved results."""
     heads = feed.document_heads(tables.standings_docs(spark, base))

@@ -112,6 +112,21 @@ def test_favourite_team_squad_follows_the_team_and_skips_fans_without_one(spark)
     assert sorted((r.user_id, r.season, r.player_id) for r in got) == [(1, 2021, 2), (1, 2021, 3), (5, 2021, 2), (5, 2021, 3)]
 
 
+def test_log_without_deleted_people(spark):
+    rows = requests(spark, [
+        req(1, "delete_account", 1), req(2, "remove_account", 3, target_input="4"), req(3, "log_in", username="ann", password="x"),
+        req(4, "log_in", username="bob", password="x"), req(5, "view_table", 77), req(6, "remove_account", 2, target_input="1"),
+        req(6, "remove_account", 2, target_input="1"), req(7, "remove_account", 2, target_input="5"), req(8, "change_team", 5, team_input="7"),
+        req(9, "remove_account", 3, target_input="me")])
+    got = {r.request_id: (r.action, r.user_id, r.username, r.team_input, r.target_input)
+           for r in changes.without_personal_data(accounts(spark), rows).collect()}
+    assert got == {
+        1: ("delete_account", None, None, None, None), 2: ("remove_account", 3, None, None, None),
+        3: ("log_in", None, None, None, None), 4: ("log_in", None, "bob", None, None), 5: ("view_table", None, None, None, None),
+        6: ("remove_account", 2, None, None, None), 7: ("remove_account", 2, None, None, "5"),
+        8: ("change_team", 5, None, "7", None), 9: ("remove_account", 3, None, None, "me")}
+
+
 def test_register_admins_by_admins_only(spark):
     reqs = requests(spark, [
         req(19, "add_admin", user_id=3, username="boss"),                      # no password: claims nothing

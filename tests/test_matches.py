@@ -57,6 +57,14 @@ def test_next_match_of_each_fan(spark):
         (1, 4, "home", 52, "T52"), (2, 3, "home", 50, "T50")]
 
 
+def test_previews_tell_ranks_meetings_and_injuries(spark):
+    standings = spark.createDataFrame([(1, 2021, 50, 1), (1, 2021, 51, 4)], "league_id int, season int, team_id long, rank int")
+    injured = spark.createDataFrame([(2021, 51, "b"), (2021, 51, None), (2021, 51, "B"), (2020, 50, "x")], "season int, team_id long, name string")
+    got = ops.match_previews(ops.current_matches(docs(spark)), F.lit(day(5)), standings, injured)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (3, 1, day(9), 51, 50, 4, 1, 1, 0, 0, 1, ["B", "b"], []), (4, 1, day(8), 50, 52, 1, None, 1, 0, 1, 0, [], [])]
+
+
 def test_results_check_reports_each_wrong_number(spark):
     names = [n for n, _ in schemas.STANDINGS_COLUMNS]
     row = dict.fromkeys(names, 0) | {"league_id": 1, "season": 2021, "team_id": 50, "team": "T50"}
