@@ -23,7 +23,7 @@ from matchday.llm.hash_arrays import release_arrays
 from matchday.llm.words import pieces, slices
 
 # Memory that a task's cache of slices may take before it starts anew, and what a slice takes besides its text.
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 128 << 20
 SLICE_BYTES = 250
 # Text encoded in one go; its characters take some 60 times as much on the way.
 ENCODED_BYTES = 1 << 20
