@@ -1,11 +1,10 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
-from matchday.functions.numeric import exact_ratio, rounded_ratio
+from matchday.functions.numeric import rounded_ratio
 from matchday.functions.text import parse_int_text, strip_outer_blanks
 from matchday.functions.positions import POSITION_GROUPS, group_order, position_group
 
 __all__ = [
-    "exact_ratio",
     "rounded_ratio",
     "parse_int_text",
     "strip_outer_blanks",

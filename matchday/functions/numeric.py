@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator as a double; NULL for a zero or NULL divisor."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 1, digits: int = 2) -> Column:
     """``numerator * scale / denominator`` rounded to ``digits`` decimals.
 

@@ -2,34 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 
 class ValidationError(RuntimeError):
     """A new table version failed its checks; the old version stays current."""
 
 
-def check_keyed(df: DataFrame, key: list[str], table: str, allow_empty: bool = False) -> int:
-    """One aggregate pass: row count, NULL keys and duplicate keys."""
-    null_key = F.lit(False)
-    for k in key:
-        null_key = null_key | F.col(k).isNull()
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(*[F.col(k) for k in key]).alias("keys"),
-        F.sum(F.when(null_key, 1).otherwise(0)).alias("null_keys"),
-    ).first()
-    rows = stats["rows"]
-    if rows == 0 and not allow_empty:
-        raise ValidationError(f"{table}: no rows")
-    if stats["null_keys"]:
-        raise ValidationError(f"{table}: {stats['null_keys']} rows with a NULL key")
-    if rows != stats["keys"]:
-        raise ValidationError(f"{table}: {rows - stats['keys']} duplicate keys")
-    return rows
-
-
 def check_observed(metrics: dict, table: str, allow_empty: bool = False) -> int:
     """Checks on the key metrics of a written version.
 

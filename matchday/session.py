@@ -39,12 +39,6 @@ def local_session(cores: int = 8, app: str = "matchday") -> SparkSession:
     return spark
 
 
-def apply_settings(spark: SparkSession) -> None:
-    """Pin the settings the jobs depend on in an existing session."""
-    for key, value in SESSION_SETTINGS.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
