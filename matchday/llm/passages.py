@@ -2,10 +2,10 @@
 
 Runs of k words are the edges of a De Bruijn graph, from their first k-1 words to
 their last. Edges seen more than once form its repeated part. Each document
-compacts its own repeated edges into stretches; Spark joins then find where one
-stretch is followed by one other only, and compact these into paths, the
-repeated passages. Places in the documents that only seem equal are told
-apart by a second hash.
+compacts its own repeated edges into stretches, kept with their text and place.
+Spark joins find where one stretch is followed by one other only, and compact
+these into paths, the repeated passages. Places that only seem equal are told
+apart by a second hash. What the paths cover at the places left is removed.
 """
 
 from __future__ import annotations
@@ -29,44 +29,70 @@ def word_runs(found: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
     return windows(found.hashes(), found.first, words)
 
 
-def stretches(keys: np.ndarray, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of repeated edges next to each other with equal counts.
+def stretches(
+    keys: np.ndarray, at: np.ndarray, counts: np.ndarray, text_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of repeated edges next to each other in one text with equal counts.
 
     Returns the index of each stretch's first edge, its number of edges and its key.
     """
     held = np.flatnonzero(counts)
     new = np.ones(len(held), bool)
-    new[1:] = (at[held[1:]] != at[held[:-1]] + 1) | (counts[held[1:]] != counts[held[:-1]])
+    before, after = held[:-1], held[1:]
+    new[1:] = (at[after] != at[before] + 1) | (counts[after] != counts[before]) | (text_of[at[after]] != text_of[at[before]])
     first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(held)))
     head, tail = held[first], held[first + sizes - 1]
     return head, sizes, mix(keys[head] * np.uint64(3) + keys[tail] + mix(sizes))
 
 
+def text_keys(found: Words) -> np.ndarray:
+    """A key for every text's sequence of words; equal sequences repeat at the same places and share it."""
+    hashes = found.hashes(seed=200)
+    within = np.arange(len(hashes)) - np.repeat(found.first[:-1], found.counts)
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(within)))])
+    return mix(upto[found.first[1:]] - upto[found.first[:-1]])
+
+
+def span_keys(texts: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Keys of the spans with these numbers in the texts with these keys."""
+    return mix(texts + mix(number + 1))
+
+
 def _write_stretches(docs: DataFrame, repeated: HashArrays, words: int) -> DataFrame:
-    """A row for each place of each stretch: the stretch, its edges and their count, a second hash, the next stretch."""
+    """A row for each place of each stretch.
+
+    key: text and number of the stretch in it; first: its first word there; spans: the stretches of
+    the text; stretch, edges and their count; second: another hash; next: the stretch that follows.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 found = cut(piece.column("text"))
                 keys, at = word_runs(found, words)
                 counts = repeated.find(keys)["count"]
-                head, sizes, stretch = stretches(keys, at, counts)
+                head, sizes, stretch = stretches(keys, at, counts, found.text_of)
                 second = windows(found.hashes(seed=100), found.first, words, seed=100)[0]
+                text = found.text_of[at[head]]
                 follows = np.zeros(len(head), bool)
-                follows[:-1] = at[head[1:]] == at[head[:-1]] + sizes[:-1]
+                follows[:-1] = (at[head[1:]] == at[head[:-1]] + sizes[:-1]) & (text[1:] == text[:-1])
+                number = np.arange(len(head)) - np.searchsorted(text, text)
                 yield pa.record_batch({
+                    "key": pa.array(span_keys(text_keys(found)[text], number).view("i8")),
+                    "first": pa.array(at[head] - found.first[text], pa.int64()),
+                    "spans": pa.array(np.bincount(text, minlength=len(piece))[text], pa.int64()),
                     "stretch": pa.array(stretch.view("i8")), "edges": pa.array(sizes, pa.int64()),
                     "count": pa.array(counts[head], pa.int64()), "second": pa.array(second[head].view("i8")),
                     "next": pa.array(np.roll(stretch, -1).view("i8"), mask=~follows)})
 
     folder = new_folder(docs, "repeated-stretches")
-    docs.select("text").mapInArrow(run, "stretch long, edges long, count long, second long, next long").write.parquet(folder)
+    schema = "key long, first long, spans long, stretch long, edges long, count long, second long, next long"
+    docs.select("text").mapInArrow(run, schema).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
 def compact_paths(places: DataFrame) -> DataFrame:
-    """key (of a stretch) and path: stretches that are always next to each other share a path.
+    """stretch and path: stretches that are always next to each other share a path.
 
     An edge alone whose places all differ in their second hash is no repeat, and left out.
     """
@@ -80,10 +106,21 @@ def compact_paths(places: DataFrame) -> DataFrame:
     paths = components(single.select(F.col("stretch").alias("one"), F.col("next").alias("two")))
     return (
         real.groupBy(F.col("stretch").alias("node")).agg(F.lit(1)).join(paths, "node", "left")
-        .select(F.col("node").alias("key"), F.coalesce("component", "node").alias("path"))
+        .select(F.col("node").alias("stretch"), F.coalesce("component", "node").alias("path"))
     )
 
 
+def covered_spans(places: DataFrame, paths: DataFrame, words: int) -> DataFrame:
+    """key, first, length (in words), path and spans of each place; a place on no path has length 0.
+
+    Copies of a text have the same places, which become one row before they are joined.
+    """
+    places = places.groupBy("key").agg(*[F.min(name).alias(name) for name in ("first", "spans", "stretch", "edges")])
+    length = F.when(F.col("path").isNull(), 0).otherwise(F.col("edges") + words - 1)
+    return places.join(paths, "stretch", "left").select(
+        "key", "first", length.cast("long").alias("length"), F.coalesce("path", F.lit(0)).alias("path"), "spans")
+
+
 def drop_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     """``docs`` without the words of passages that occur elsewhere too.
 
@@ -94,20 +131,23 @@ def drop_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     and becomes empty. Equal rows repeat each other, whatever their ids.
     """
     repeated = count_keys(docs, lambda piece: word_runs(cut(piece.column("text")), words)[0], 2, "word-runs")
-    paths = store_rows(compact_paths(_write_stretches(docs, repeated, words)), shard_bits(docs, 1 << 28), "repeated-paths")
+    places = _write_stretches(docs, repeated, words)
+    spans = store_rows(covered_spans(places, compact_paths(places), words), shard_bits(docs, 1 << 26), "repeated-spans")
 
     def start():
         return clean
 
     def clean(piece: pa.RecordBatch) -> dict[str, pa.Array]:
         found = cut(piece.column("text"))
-        keys, at = word_runs(found, words)
-        head, sizes, stretch = stretches(keys, at, repeated.find(keys)["count"])
-        path = paths.find(stretch)["path"]
-        head, sizes, path = head[path != 0], sizes[path != 0], path[path != 0]
-        gone = covered(at[head], sizes + words - 1, len(found.starts))
-        text_of = found.text_of[at[head]]
-        different = np.unique(np.column_stack([text_of, path]), axis=0)[:, 0]
+        texts = text_keys(found)
+        held = spans.find(span_keys(texts, np.zeros(len(texts), np.int64)))["spans"]
+        text = np.repeat(np.arange(len(texts)), held)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(held) - held, held)
+        span = spans.find(span_keys(texts[text], number))
+        real = span["length"] > 0
+        text, first, length, path = text[real], span["first"][real], span["length"][real], span["path"][real]
+        gone = covered(found.first[text] + first, length, len(found.starts))
+        different = np.unique(np.column_stack([text, path]), axis=0)[:, 0]
         return {
             "text": found.joined(~gone).cast(piece.schema.field("text").type),
             "n_words": pa.array(found.counts, pa.int64()),

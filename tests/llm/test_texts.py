@@ -124,16 +124,28 @@ def test_one_document_of_each_group_stays_with_repeated_ids(spark):
     assert sorted(kept.collect(), key=str) == sorted([(1, text), (3, "another text"), (None, None)], key=str)
 
 
-def test_passages_equal_a_count_of_all_runs(docs, empty, texts):
-    runs = Counter(tuple(w[i:i + 35]) for w in map(words, texts.values()) for i in range(len(w) - 34))
-    found = by_id(passages.drop_repeated_passages(docs))
+@pytest.mark.parametrize("size", [1, 4, 35])
+def test_passages_equal_a_count_of_all_runs(docs, empty, texts, size):
+    runs = Counter(tuple(w[i:i + size]) for w in map(words, texts.values()) for i in range(len(w) - size + 1))
+    found = by_id(passages.drop_repeated_passages(docs, size))
     for i, text in texts.items():
         w = words(text)
-        gone = {j for s in range(len(w) - 34) if runs[tuple(w[s:s + 35])] > 1 for j in range(s, s + 35)}
+        gone = {j for s in range(len(w) - size + 1) if runs[tuple(w[s:s + size])] > 1 for j in range(s, s + size)}
         assert (found[i].text, found[i].n_removed) == (" ".join(x for j, x in enumerate(w) if j not in gone), len(gone))
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_only_compacted_paths_are_removed(spark, monkeypatch):
+    """Two passages that always follow each other are one path; without paths, nothing goes."""
+    run = " ".join(f"w{i}" for i in range(50))
+    rows = spark.createDataFrame([(1, f"a {run} b"), (2, f"{run}"), (3, "alone"), (4, f"c\n{run}")], "doc_id long, text string")
+    found = by_id(passages.drop_repeated_passages(rows))
+    assert {i: (row.text, row.n_passages) for i, row in found.items()} == {1: ("a b", 1), 2: ("", 1), 3: ("alone", 0), 4: ("c", 1)}
+    compact = passages.compact_paths
+    monkeypatch.setattr(passages, "compact_paths", lambda places: compact(places).where("false"))
+    assert {row.n_removed for row in passages.drop_repeated_passages(rows).collect()} == {0}
+
+
 def test_quality_measures_equal_a_search_of_all_pairs(spark, empty):
     rng = random.Random(2)
     made = [" ".join(rng.choice(["a", "bé", "c#"] + [f"d{k}" for k in range(rng.randint(1, 9))]) for _ in range(rng.randint(0, 60)))
