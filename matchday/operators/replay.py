@@ -110,6 +110,27 @@ class AccountVersions(AccountRows):
         return dict(zip(self.FIELDS, fact)) | {"fact": "version", "since": since, "until": until}
 
 
+class AccountTrail(AccountRows):
+    """The same, noting the username and role that an account went by, and which events changed its rows."""
+
+    def apply(self, event: dict) -> Iterator[dict]:
+        before = self._content()
+        yield from super().apply(event)
+        if self._content() != before:
+            yield {"user_id": self.user_id, "fact": "change", "since": event["rid"]}
+
+    def _content(self) -> Counter:
+        return Counter(tuple(row.values()) for row in self.rows)
+
+    def _facts(self) -> set[tuple]:
+        """One username and role; either is None if the rows of the account disagree."""
+        known = [{row[field] for row in self.rows} for field in ("username", "role")]
+        return {tuple(values.pop() if len(values) == 1 else None for values in known)} if self.rows else set()
+
+    def _span(self, fact: tuple, since: int, until: int | None) -> dict:
+        return {"user_id": self.user_id, "fact": "identity", "username": fact[0], "role": fact[1], "since": since, "until": until}
+
+
 def account_spans(events: DataFrame, rows_of: type[AccountRows] = AccountRows) -> DataFrame:
     """Apply all events to their account ids.
 
@@ -297,6 +318,44 @@ def accounts_at(history: DataFrame, moments: DataFrame) -> DataFrame:
     return moments.join(history, "user_id").filter(held).select("step", *AccountVersions.FIELDS)
 
 
+def audit_trail(accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame) -> DataFrame:
+    """Who acted in every console step, by which username and in which role, and whether it took effect.
+
+    A log-in takes effect when it succeeds, and then belongs to the account it opens. Steps
+    that change accounts take effect when the accounts table differs afterwards; for
+    others took_effect is NULL. Username and role are those just before the step.
+    """
+    steps = console_steps.dropDuplicates(["step_id"])
+    events, spans, _ = _settle_sessions(accounts, console_steps, valid_teams)
+    trail = materialize(account_spans(events, AccountTrail))
+    typed = steps.filter(F.col("action") == "log_in").select(F.col("step_id").alias("rid"), "username", "password")
+    before = Window.partitionBy("session_id").orderBy("rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    acted = steps.select(F.col("step_id").alias("rid"), "session_id", "typed_at", "action").join(
+        _successful_logins(typed, spans), "rid", "left").withColumn("user_id", F.last("logged_in", ignorenulls=True).over(before))
+
+    # Each step finds the identity that its account took on last; one that had ended by then doesn't count.
+    taken_on = trail.filter("fact = 'identity'").select(
+        "user_id", F.col("since").alias("rid"), F.struct("username", "role", "until").alias("identity"))
+    earlier = Window.partitionBy("user_id").orderBy("rid").rangeBetween(Window.unboundedPreceding, -1)
+    known = acted.filter("user_id IS NOT NULL").select("user_id", "rid", F.lit(True).alias("is_step")).unionByName(
+        taken_on, allowMissingColumns=True).withColumn("last", F.last("identity", ignorenulls=True).over(earlier))
+    known = known.filter("is_step AND (last.until IS NULL OR last.until >= rid)").select("rid", "last.username", "last.role")
+    changes = trail.filter("fact = 'change'").select(F.col("since").alias("rid"), F.lit(True).alias("changed"))
+    took_effect = F.when(F.col("action") == "log_in", F.col("logged_in").isNotNull()).when(
+        F.col("action").isin(MUTATING_ACTIONS), F.col("changed").isNotNull())
+    return acted.join(known, "rid", "left").join(changes, "rid", "left").select(
+        F.col("rid").alias("step_id"), "session_id", "typed_at", "action", "user_id", "username", "role",
+        took_effect.alias("took_effect"))
+
+
+def _successful_logins(typed: DataFrame, spans: DataFrame) -> DataFrame:
+    """rid and logged_in (an account id) of the log-ins that exactly one row matched at that time."""
+    held = _within(spans, "login")
+    logins = typed.select("rid", "username", "password").join(held, ["username", "password"]).filter(_holds())
+    return logins.groupBy("rid").agg(
+        F.sum("copies").alias("rows"), F.max("user_id").alias("logged_in")).filter(F.col("rows") == 1).drop("rows")
+
+
 def _settle_sessions(
     accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -309,12 +368,8 @@ def _settle_sessions(
         steps.select(F.explode(F.array("new_id", "target")).alias("user_id"))).distinct()
 
     def acting(spans: DataFrame) -> DataFrame:
-        held = _within(spans, "login")
-        logins = typed.select("rid", "username", "password").join(held, ["username", "password"]).filter(_holds())
-        successful = logins.groupBy("rid").agg(
-            F.sum("copies").alias("rows"), F.max("user_id").alias("logged_in")).filter(F.col("rows") == 1)
         before = Window.partitionBy("session_id").orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
-        known = steps.join(successful.select("rid", "logged_in"), "rid", "left").withColumn(
+        known = steps.join(_successful_logins(typed, spans), "rid", "left").withColumn(
             "user_id", F.last("logged_in", ignorenulls=True).over(before))
         return known.drop("logged_in").filter((F.col("action") != "log_in") & _can_act())
 

@@ -176,6 +176,12 @@ def account_history(spark: SparkSession, base: str) -> DataFrame:
         tables.accounts(spark, base), tables.console_steps(spark, base), latest_season_teams(spark, base))
 
 
+def console_audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Who acted in every console step, in which role, and whether it took effect."""
+    return replay_ops.audit_trail(
+        tables.accounts(spark, base), tables.console_steps(spark, base), latest_season_teams(spark, base))
+
+
 def rejected_requests(spark: SparkSession, base: str) -> DataFrame:
     """Changing requests that one mixed batch of the whole log would not apply, with a reason."""
     accounts, requests = _inputs(spark, base)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.operators import lineups, ratings
 from matchday.operators import matches as ops
+from matchday.operators import player_impact as impact
 from matchday.plans import players
 from matchday.plans.standings import current_standings
 from matchday.session import job_dir
@@ -68,6 +69,11 @@ def core_lineups(spark: SparkSession, base: str, share: float = 0.5) -> DataFram
     return lineups.core_lineups(ops.current_matches(tables.match_docs(spark, base)), share)
 
 
+def player_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Goals per match that every player is worth to the team, over all seasons and clubs."""
+    return impact.player_impact(ops.current_matches(tables.match_docs(spark, base)))
+
+
 def live_table_stream(
     spark: SparkSession, base: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
     file_glob: str = "match_docs.parquet",

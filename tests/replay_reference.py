@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 
 def parse_int(text):
@@ -16,11 +17,15 @@ def non_empty(v):
     return v is not None and v != ""
 
 
-def replay(accounts, requests, valid_teams):
+CHANGES = {"sign_up", "add_admin", "change_team", "change_password", "change_username", "delete_account", "remove_account"}
+
+
+def replay(accounts, requests, valid_teams, trail=None):
     """accounts: list of 7-tuples; requests: list of dicts; returns the final rows.
 
     Requests with a session_id act as the account that the session logged in to,
-    and bring the ids of new accounts with them.
+    and bring the ids of new accounts with them. For each request, ``trail`` gets who acted
+    under which username and role, and whether it took effect.
     """
     rows = [list(r) for r in accounts]
     seen, sessions = set(), {}
@@ -37,6 +42,11 @@ def replay(accounts, requests, valid_teams):
                 sessions[req["session_id"]] = matching[0][0]
         else:
             uid, new_id = req["user_id"], -rid - 1
+        if trail is not None:
+            opened = matching[0][0] if action == "log_in" and len(matching) == 1 else None
+            actor = uid if opened is None else opened
+            known = [{r[i] for r in rows if r[0] == actor} for i in (1, 6)]
+            held = Counter(map(tuple, rows))
         names = {r[1] for r in rows}
         mine = [r for r in rows if r[0] == uid] if uid is not None else []
         is_admin = any(r[6] == "admin" for r in mine)
@@ -73,4 +83,7 @@ def replay(accounts, requests, valid_teams):
             target = parse_int(req["target_input"])
             if is_admin and target is not None and target != uid:
                 rows = [r for r in rows if r[0] != target]
+        if trail is not None:
+            effect = opened is not None if action == "log_in" else held != Counter(map(tuple, rows)) if action in CHANGES else None
+            trail.append((rid, actor, *(v.pop() if len(v) == 1 else None for v in known), effect))
     return [tuple(r) for r in rows]

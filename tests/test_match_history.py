@@ -12,6 +12,7 @@ import pytest
 from matchday import schemas
 from matchday.operators import lineups, ratings
 from matchday.operators import matches as ops
+from matchday.operators import player_impact as impact
 from matchday.sources import tables
 
 START = dt.datetime(2020, 8, 1, 15)
@@ -71,6 +72,28 @@ def test_strengths_follow_both_rules(matches, rows):
             assert sum(got[league, season, t].strength for t in group if (league, season, t) in got) == pytest.approx(0, abs=1e-7)
 
 
+def test_impacts_solve_the_equations_of_all_matches(spark, matches, rows):
+    games, minutes, played = [], Counter(), Counter()
+    line_ups = {row[2]: row[10] for row in rows}
+    for match_id, _, _, _, home, away in counted(rows):
+        shares = Counter()
+        for team, player, time in line_ups[match_id]:
+            if player is not None and time and team in (home[0], away[0]):
+                shares[player] += time / 90 if team == home[0] else -time / 90
+                minutes[player] += time
+        played.update(list(shares))
+        games.append((home[2] - away[2], shares))
+    ids = sorted(minutes)
+    system = np.array([[1.0, *(shares[i] for i in ids)] for _, shares in games])
+    penalty = np.diag([0.0] + [5.0] * len(ids))
+    want = np.linalg.solve(system.T @ system + penalty, system.T @ np.array([margin for margin, _ in games]))[1:]
+    got = {r.player_id: r for r in impact.player_impact(matches, penalty=5.0).collect()}
+    assert sorted(got) == ids
+    for player, value in zip(ids, want):
+        assert (got[player].matches, got[player].minutes) == (played[player], minutes[player])
+        assert got[player].impact == pytest.approx(value, abs=1e-7)
+
+
 def test_runs_match_a_plain_walk_through_the_matches(matches, rows):
     games = defaultdict(list)
     for match_id, _, _, kickoff, home, away in counted(rows, need_kickoff=True):
@@ -141,4 +164,4 @@ def test_forecasts_beat_the_usual_shares(spark, data_root):
 def test_nothing_from_no_matches(spark):
     none = ops.current_matches(spark.createDataFrame([], schemas.MATCH_DOC))
     assert ratings.match_forecast(none).collect() == ratings.team_strength(ops.counted_results(none)).collect() == []
-    assert ops.team_runs(none).collect() == lineups.core_lineups(none).collect() == []
+    assert ops.team_runs(none).collect() == lineups.core_lineups(none).collect() == impact.player_impact(none).collect() == []

@@ -71,6 +71,21 @@ def test_sessions_match_reference_on_tables(spark, data_root, name):
     assert_same_rows(got.collect(), want)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_audit_trail_matches_reference_on_tables(spark, data_root, name):
+    base = os.path.join(data_root, name)
+    acc, steps = tables.accounts(spark, base), tables.console_steps(spark, base)
+    teams = latest_season_teams(current_standings(spark, base))
+    got = ops.audit_trail(acc, steps, teams)
+    want = []
+    reference_replay(
+        [tuple(r) for r in acc.collect()],
+        [r.asDict() | {"request_id": r.step_id} for r in steps.collect()],
+        {r.team_id for r in teams.collect()}, want)
+    assert_same_rows(got.select("step_id", "user_id", "username", "role", "took_effect").collect(), want)
+    assert {row[-1] for row in want} == {None, True, False}
+
+
 def _fields():
     from matchday import schemas
 
