@@ -132,7 +132,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     """
     repeated = count_keys(docs, lambda piece: word_runs(cut(piece.column("text")), words)[0], 2, "word-runs")
     places = _write_stretches(docs, repeated, words)
-    spans = store_rows(covered_spans(places, compact_paths(places), words), shard_bits(docs, 1 << 26), "repeated-spans")
+    spans = store_rows(covered_spans(places, compact_paths(places), words), shard_bits(docs), "repeated-spans")
 
     def start():
         return clean
