@@ -1,19 +1,19 @@
 """Models learned from earlier seasons: final rank, relegation risk, playing position.
 
 All models are Spark ML estimators trained on DataFrames, so fitting is a
-distributed aggregation. Linear ones are scored by a plain expression of their
+distributed aggregation. They are scored by a plain expression of their
 weights, which needs neither vectors nor the model in the tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,13 +90,18 @@ def _features() -> list:
     ]
 
 
+def _linear(names: list[str], scaler: StandardScalerModel, weights: Iterable[float], intercept: float) -> Column:
+    """A linear model over scaled columns as a plain expression."""
+    terms = [
+        (F.col(name) - float(mean)) * float(weight / spread if spread else 0.0)
+        for name, mean, spread, weight in zip(names, scaler.mean, scaler.std, weights)]
+    return reduce(add, terms, F.lit(float(intercept)))
+
+
 def weighted_sum(model: PipelineModel) -> Column:
     """What a linear model of ``SNAPSHOT_FEATURES`` gives for a row, on the scale of its weights."""
     _, scaler, linear = model.stages
-    terms = [
-        (F.col(name) - float(mean)) * float(weight / spread if spread else 0.0)
-        for name, mean, spread, weight in zip(SNAPSHOT_FEATURES, scaler.mean, scaler.std, linear.coefficients)]
-    return reduce(add, terms, F.lit(float(linear.intercept)))
+    return _linear(SNAPSHOT_FEATURES, scaler, linear.coefficients, linear.intercept)
 
 
 def fit_final_points(training: DataFrame) -> PipelineModel:
@@ -183,12 +188,14 @@ def fit_positions(known: DataFrame) -> PipelineModel:
 
 def predict_positions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted position group and its probability for each row."""
-    labels = model.stages[0].labels
-    scored = model.transform(rows)
-    probs = vector_to_array("probability")
-    label_of = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
+    indexer, _, scaler, logistic = model.stages
+    scores = [
+        F.struct(_linear(PLAYER_FEATURES, scaler, weights, intercept).alias("score"), F.lit(label).alias("label"))
+        for label, weights, intercept in zip(indexer.labels, logistic.coefficientMatrix.toArray(), logistic.interceptVector)]
+    scored = rows.withColumn("scores", F.array(*scores)).withColumn("best", F.array_max("scores"))
+    against_best = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s["score"] - F.col("best.score")))
     return scored.select(
         "season", "team_id", "player_id", "name", "position",
-        label_of.alias("predicted_position"),
-        F.round(F.array_max(probs), 4).alias("confidence"),
+        F.col("best.label").alias("predicted_position"),
+        F.round(1 / against_best, 4).alias("confidence"),
     )

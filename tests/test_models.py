@@ -58,6 +58,11 @@ def test_position_model_beats_majority_class_on_held_out_players(spark, data_roo
     predicted = ops.predict_positions(model, test.drop("position_group")).join(
         test.select("season", "team_id", "player_id", "position_group"), ["season", "team_id", "player_id"]
     )
+    by_library = {(r.season, r.team_id, r.player_id): (model.stages[0].labels[int(r.prediction)], max(r.probability))
+                  for r in model.transform(test.drop("position_group")).collect()}
+    for r in predicted.collect():
+        position, chance = by_library[r.season, r.team_id, r.player_id]
+        assert r.predicted_position == position and abs(r.confidence - chance) < 1e-4
     accuracy = predicted.select(F.avg((F.col("predicted_position") == F.col("position_group")).cast("double"))).first()[0]
     majority = test.groupBy("position_group").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > majority + 0.1
