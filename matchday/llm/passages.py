@@ -24,6 +24,10 @@ from matchday.llm.repetition import covered
 from matchday.llm.words import Words, cut, mix, pieces, windows
 
 
+# Places of one stretch that are joined with its path in one go.
+JOINED_PLACES = 4096
+
+
 def word_runs(found: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
     """A key for every run of ``words`` words, and the index of its first word."""
     return windows(found.hashes(), found.first, words)
@@ -92,7 +96,7 @@ def _write_stretches(docs: DataFrame, repeated: HashArrays, words: int) -> DataF
 
 
 def compact_paths(places: DataFrame) -> DataFrame:
-    """stretch and path: stretches that are always next to each other share a path.
+    """stretch, path and count (of its places): stretches that are always next to each other share a path.
 
     An edge alone whose places all differ in their second hash is no repeat, and left out.
     """
@@ -105,8 +109,8 @@ def compact_paths(places: DataFrame) -> DataFrame:
     single = leaves.select("stretch", "next").join(enters.select("stretch", "next"), ["stretch", "next"])
     paths = components(single.select(F.col("stretch").alias("one"), F.col("next").alias("two")))
     return (
-        real.groupBy(F.col("stretch").alias("node")).agg(F.lit(1)).join(paths, "node", "left")
-        .select(F.col("node").alias("stretch"), F.coalesce("component", "node").alias("path"))
+        real.groupBy(F.col("stretch").alias("node")).agg(F.max("count").alias("count")).join(paths, "node", "left")
+        .select(F.col("node").alias("stretch"), F.coalesce("component", "node").alias("path"), "count")
     )
 
 
@@ -114,10 +118,14 @@ def covered_spans(places: DataFrame, paths: DataFrame, words: int) -> DataFrame:
     """key, first, length (in words), path and spans of each place; a place on no path has length 0.
 
     Copies of a text have the same places, which become one row before they are joined.
+    A stretch with very many places is joined in parts.
     """
-    places = places.groupBy("key").agg(*[F.min(name).alias(name) for name in ("first", "spans", "stretch", "edges")])
+    parts = F.floor(F.col("count") / JOINED_PLACES)
+    places = places.groupBy("key").agg(*[F.min(name).alias(name) for name in ("first", "spans", "stretch", "edges", "count")])
+    places = places.withColumn("part", F.pmod("key", parts + 1)).drop("count")
+    paths = paths.select("stretch", "path", F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"))
     length = F.when(F.col("path").isNull(), 0).otherwise(F.col("edges") + words - 1)
-    return places.join(paths, "stretch", "left").select(
+    return places.join(paths, ["stretch", "part"], "left").select(
         "key", "first", length.cast("long").alias("length"), F.coalesce("path", F.lit(0)).alias("path"), "spans")
 
 

@@ -124,8 +124,9 @@ def test_one_document_of_each_group_stays_with_repeated_ids(spark):
     assert sorted(kept.collect(), key=str) == sorted([(1, text), (3, "another text"), (None, None)], key=str)
 
 
-@pytest.mark.parametrize("size", [1, 4, 35])
-def test_passages_equal_a_count_of_all_runs(docs, empty, texts, size):
+@pytest.mark.parametrize("size, joined", [(1, 4096), (4, 3), (35, 4096)])
+def test_passages_equal_a_count_of_all_runs(docs, empty, texts, monkeypatch, size, joined):
+    monkeypatch.setattr(passages, "JOINED_PLACES", joined)
     runs = Counter(tuple(w[i:i + size]) for w in map(words, texts.values()) for i in range(len(w) - size + 1))
     found = by_id(passages.drop_repeated_passages(docs, size))
     for i, text in texts.items():
