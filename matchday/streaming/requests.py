@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchday import schemas
 from matchday.functions import parse_int_text
 from matchday.functions.time import utc_date
+from matchday.sources.tables import read_table_stream
 
 # A row exactly as late as the watermark is dropped, so it lies just behind 72 hours.
 LATENESS = "72 hours 1 second"
@@ -39,11 +40,8 @@ def request_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The request log files of ``source_dir`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schemas.ACCOUNT_REQUEST).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    """The request log of ``source_dir`` as a stream with a declared schema."""
+    return read_table_stream(spark, source_dir, file_glob, schemas.ACCOUNT_REQUEST, max_files_per_trigger)
 
 
 def without_replays(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -141,3 +141,15 @@ def test_accounts_do_not_depend_on_the_order_of_files(spark, sf0001, scratch):
     got = jobs.account_requests_stream_apply(spark, source, os.path.join(scratch, "out"), 1, "*.parquet", sf0001)
     once = jobs.account_requests_stream_apply(spark, sf0001, os.path.join(scratch, "once"))
     assert_same_rows(got.collect(), once.collect())
+
+
+def save_in_folders(spark, base, scratch):
+    """The accounts and the request log as tables that are folders of several files."""
+    for name in ("accounts", "account_requests"):
+        tables.read_table(spark, base, name).repartition(3).write.parquet(tables.table_path(scratch, name))
+    return scratch
+
+
+def test_hourly_counts_read_a_log_saved_in_a_folder(spark, sf0001, scratch):
+    got = jobs.action_counts_hourly(spark, save_in_folders(spark, sf0001, scratch))
+    assert_same_rows(got.collect(), jobs.action_counts_hourly(spark, sf0001).collect())
