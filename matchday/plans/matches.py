@@ -84,10 +84,8 @@ def live_table_stream(
     replace earlier ones in whatever order they arrive.
     """
     root = out_root or job_dir(spark, "live_table")
-    reader = spark.readStream.schema(schemas.MATCH_DOC).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    newest = reader.parquet(base).groupBy("match_id").agg(ops.newest(*ops.MATCH_FIELDS).alias("m"))
+    docs = tables.read_table_stream(spark, base, file_glob, schemas.MATCH_DOC, max_files_per_trigger)
+    newest = docs.groupBy("match_id").agg(ops.newest(*ops.MATCH_FIELDS).alias("m"))
     path = os.path.join(root, "matches")
     rs.run_to_end(rs.start_upserts(newest, path, os.path.join(root, "_checkpoint")))
     return ops.live_table(rs.read_upserts(spark, path, ["match_id"]).select("match_id", "m.*"))

@@ -105,3 +105,8 @@ def test_live_table_stream_resumes_and_ignores_order(spark, scratch, sf0001):
     early.coalesce(1).write.mode("append").parquet(source)
     got = jobs.live_table_stream(spark, source, out, file_glob="*.parquet")
     assert_same_rows(got.collect(), ops.live_table(ops.current_matches(saved)).collect())
+
+
+def test_live_table_stream_reads_documents_saved_in_a_folder(spark, scratch, sf0001):
+    tables.match_docs(spark, sf0001).repartition(3).write.parquet(tables.table_path(scratch, "match_docs"))
+    assert_same_rows(jobs.live_table_stream(spark, scratch).collect(), jobs.live_table_stream(spark, sf0001).collect())
