@@ -158,3 +158,8 @@ def test_hourly_counts_read_a_log_saved_in_a_folder(spark, sf0001, scratch):
 def test_login_failures_read_a_log_saved_in_a_folder(spark, sf0001, scratch):
     got = jobs.login_failures_windowed(spark, save_in_folders(spark, sf0001, scratch))
     assert_same_rows(got.collect(), jobs.login_failures_windowed(spark, sf0001).collect())
+
+
+def test_visits_read_a_log_saved_in_a_folder(spark, sf0001, scratch):
+    got = jobs.user_visits(spark, save_in_folders(spark, sf0001, scratch))
+    assert_same_rows(got.collect(), jobs.user_visits(spark, sf0001).collect())
