@@ -210,6 +210,17 @@ def test_scores_equal_a_plain_model_and_probabilities_sum_to_one(docs, empty, te
     assert all(row.score == 0 for row in ngram_model.score_texts(docs.where("text = ''"), untrained).collect())
 
 
+def test_words_beside_a_very_frequent_one_are_counted_apart(spark):
+    """Invented text of 300,000 different words with the same word before each."""
+    text = " ".join(f"the w{i}" for i in range(300_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = ngram_model.score_texts(docs, ngram_model.train(docs)).first()
+    total = 600_001 + 300_002 + 1  # all words, different ones and an unseen one; the end of the text is a word too
+    assert (row.n_tokens, row.n_known) == (600_001, 600_001)
+    once = 300_001 * math.log10(2 / total)
+    assert row.base_score == pytest.approx(once + 300_000 * math.log10(300_001 / total), rel=1e-12)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = jobs.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     right = found.where("held_out AND lang IS NOT NULL").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
