@@ -24,6 +24,8 @@ MUTATING_ACTIONS = [
     "delete_account", "remove_account",
 ]
 NEW_ACCOUNT_ACTIONS = ["sign_up", "add_admin"]
+# Tasks that the requests of one account are shared out over when they are looked up.
+LOOKUP_COPIES = 8
 
 
 def new_account_id(request_id: Column) -> Column:
@@ -192,6 +194,20 @@ def admin_removals(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     return removal_requests(accounts, requests).select("user_id").distinct()
 
 
+def _flagged(log: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
+    """``log`` with ``flag`` true where ``column`` holds one of the ``known`` values, else NULL.
+
+    Most requests lack a value, and a few accounts make very many requests. So that neither
+    meet in one task, requests without a value are spread by their own ids, and the others
+    are shared out over copies of the known values.
+    """
+    copy = F.pmod("request_id", F.lit(LOOKUP_COPIES)).cast("string")
+    wanted = F.coalesce(F.concat(copy, F.lit(" "), F.col(column)), F.col("request_id").cast("string"))
+    copies = known.toDF("value").distinct().withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
+    found = copies.select(F.concat("copy", F.lit(" "), "value").alias("wanted"), F.lit(True).alias(flag))
+    return log.withColumn("wanted", wanted).join(found, "wanted", "left").drop("wanted")
+
+
 def without_personal_data(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The request log with nothing left that tells who a deleted account belonged to.
 
@@ -200,12 +216,13 @@ def without_personal_data(accounts: DataFrame, requests: DataFrame) -> DataFrame
     account, only that goes. Ids, times and actions of requests stay, so activity counts do too.
     """
     removed = deletions(requests).union(admin_removals(accounts, requests)).distinct()
-    remaining = accounts.join(removed, "user_id", "left_anti").select("user_id", F.lit(True).alias("remains")).distinct()
-    names = accounts.join(removed, "user_id", "left_semi").select("username", F.lit(True).alias("was_removed")).distinct()
-    log = distinct_requests(requests).withColumn("target_id", parse_int_text(F.col("target_input")))
-    marked = (
-        log.join(remaining, "user_id", "left").join(names, "username", "left")
-        .join(remaining.toDF("target_id", "target_remains"), "target_id", "left"))
+    remaining = accounts.join(removed, "user_id", "left_anti").select("user_id")
+    names = accounts.join(removed, "user_id", "left_semi").select("username")
+    marked = distinct_requests(requests).withColumn("target_id", parse_int_text(F.col("target_input")))
+    for column, known, flag in (
+        ("user_id", remaining, "remains"), ("username", names, "was_removed"), ("target_id", remaining, "target_remains"),
+    ):
+        marked = _flagged(marked, column, known, flag)
     by_user = F.col("user_id").isNotNull()
     personal = F.when(by_user, F.col("remains").isNull()).otherwise(F.col("was_removed").isNotNull())
     unknown_target = F.col("target_id").isNotNull() & F.col("target_remains").isNull()

@@ -307,3 +307,21 @@ def test_active_users_daily_matches_reference_sql(spark, sf001):
 
     assert_same_rows(jobs.active_users_daily(spark, sf001).collect(),
                      duckdb_rows(sf001, reference_sql.load("active_users_daily")))
+
+
+def test_requests_without_a_target_do_not_meet_in_one_task(spark):
+    """Made-up requests: all without a target, half of them by one user."""
+    empty = dict.fromkeys(schemas.ACCOUNT_REQUEST.fieldNames())
+    rows = [tuple((empty | {"request_id": i, "requested_at": dt.datetime(2021, 9, 1), "action": "view_table",
+                            "user_id": i if i % 2 else 1}).values()) for i in range(2000)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        cleaned = changes.without_personal_data(accounts(spark), spark.createDataFrame(rows, schemas.ACCOUNT_REQUEST))
+        sizes = [r["count"] for r in cleaned.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 2000 and max(sizes) < 1000
