@@ -12,8 +12,10 @@ replay alternates two steps until nothing changes:
 
 A decision depends only on earlier requests, so each turn settles at least one more
 link of every chain of dependent requests, and the settled result is the sequential
-one. Accounts that no request can reach take no part until the end. Every turn is
-checkpointed to the shared folder, so lineage stays short.
+one. Once a turn changes little, later ones apply only the accounts whose requests
+changed since, and decide only the sessions that name them. Accounts that no request
+can reach take no part until the end. Every turn is checkpointed to the shared folder,
+so lineage stays short.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ from matchday.session import materialize
 
 # Stored rows count as there before every request.
 BEFORE_ALL = -1
+# Turns that change less than one in so many events are followed by partial ones.
+PARTIAL_BELOW = 50
 TEXTS = ["username", "password", "new_password", "first_name", "last_name"]
-EVENT_COLUMNS = ["user_id", "rid", "action", *TEXTS, "team_id", "role"]
+EVENT_COLUMNS = ["user_id", "rid", "session_id", "action", *TEXTS, "team_id", "role"]
 
 # What an account id held, from request ``since`` until request ``until`` (NULL: to the
 # end): a username, admin rights, or ``copies`` rows with the same credentials.
@@ -164,7 +168,7 @@ def _events(accepted: DataFrame) -> DataFrame:
     return accepted.select(
         F.when(creates, F.col("new_id")).when(F.col("action") == "remove_account", F.col("target"))
         .otherwise(F.col("user_id")).alias("user_id"),
-        "rid",
+        "rid", "session_id",
         F.when(creates, "add_row").when(removes, "remove").otherwise(F.col("action")).alias("action"),
         F.when(F.col("action") == "change_username", F.col("new_username")).otherwise(F.col("username"))
         .alias("username"),
@@ -209,37 +213,79 @@ def _accepted(steps: DataFrame, spans: DataFrame, quiet_names: DataFrame) -> Dat
     return steps.join(taken, "rid", "left_anti")
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two turns accepted the same requests of the same accounts."""
+def _changes(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Request and account of the events that only one of two turns has."""
     key = ["rid", "user_id"]
-    both = a.select(*key).unionByName(b.select(*key))
-    return both.groupBy(*key).count().filter(F.col("count") != 2).isEmpty()
+    both = a.select(*key, F.lit(1).alias("side")).unionByName(b.select(*key, F.lit(-1).alias("side")))
+    return both.groupBy(*key).agg(F.sum("side").alias("side")).filter(F.col("side") != 0).drop("side")
 
 
 def _settle(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
-            acting: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+            acting: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All events that take effect, what accounts held then, and the stored rows that no step reaches.
 
     ``reachable`` has the account ids that steps can act on, and ``acting`` gives
-    the steps with their acting user_id, from what accounts held in the last turn.
+    the steps of whole sessions with their acting user_id, from what accounts held in the last turn.
     """
     stored = accounts.select(*ACCOUNT_COLUMNS)
     quiet = stored.join(reachable, "user_id", "left_anti")
     quiet_names = materialize(quiet.select(F.col("username").alias("name")).distinct().join(
         steps.select(F.explode(F.array("username", "new_username")).alias("name")).distinct(), "name", "left_semi"))
+    none = F.lit(None)
     start = materialize(stored.join(reachable, "user_id", "left_semi").select(
-        "user_id", F.lit(BEFORE_ALL).cast("long").alias("rid"), F.lit("add_row").alias("action"),
-        "username", "password", F.lit(None).cast("string").alias("new_password"), "first_name", "last_name",
-        "team_id", "role"))
-    spans, accepted = materialize(account_spans(start)), None
+        "user_id", F.lit(BEFORE_ALL).cast("long").alias("rid"), none.cast("long").alias("session_id"),
+        F.lit("add_row").alias("action"), "username", "password", none.cast("string").alias("new_password"),
+        "first_name", "last_name", "team_id", "role"))
+
+    def decide(asked: DataFrame, spans: DataFrame) -> DataFrame:
+        return materialize(_events(_accepted(acting(asked, spans), spans, quiet_names)).select(*EVENT_COLUMNS))
+
+    spans = materialize(account_spans(start))
+    applied = start.limit(0)
     while True:
-        decided = materialize(_accepted(acting(spans), spans, quiet_names))
-        if accepted is not None and _same(accepted, decided):
+        decided = decide(steps, spans)
+        changes = materialize(_changes(applied, decided))
+        if changes.count() * PARTIAL_BELOW <= decided.count():
             break
-        accepted = decided
-        events = start.unionByName(_events(accepted).select(*EVENT_COLUMNS))
-        spans = materialize(account_spans(events))
-    return events, spans, quiet
+        applied = decided
+        spans = materialize(account_spans(start.unionByName(applied)))
+    return *_settle_rest(steps, start, spans, decided, applied, changes, decide), quiet
+
+
+def _settle_rest(
+    steps: DataFrame, start: DataFrame, spans: DataFrame, decided: DataFrame, applied: DataFrame, changes: DataFrame,
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """All events that take effect and what accounts held then, from a turn that changed few events.
+
+    ``spans`` come from the events ``applied``, and ``decided`` from these spans. They stay
+    right for accounts without changed events, and for sessions that name no other account.
+    """
+    events, current = decided, spans
+    settled = changes.isEmpty()
+    while not settled:
+        changed = changes.select("user_id")
+        again = materialize(account_spans(start.unionByName(events).join(changed, "user_id", "left_semi")))
+        current = spans.join(changed, "user_id", "left_anti").unionByName(again)
+
+        # Log-ins and claims name the accounts they depend on, and who acts in a session has logged in.
+        names = materialize(
+            spans.join(changed, "user_id", "left_semi").unionByName(again).select("username").distinct())
+        mentions = steps.select("session_id", F.explode(F.array("username", "new_username")).alias("username"))
+        concerned = mentions.join(names, "username", "left_semi").select("session_id")
+        if "user_id" in steps.columns:  # requests tell who acts
+            concerned = concerned.unionByName(steps.join(changed, "user_id", "left_semi").select("session_id"))
+        in_concerned = F.col("session_id").eqNullSafe(F.col("concerned"))
+        asked = materialize(steps.join(concerned.select(F.col("session_id").alias("concerned")), in_concerned, "left_semi"))
+        asked_names = asked.select(F.explode(F.array("username", "new_username")).alias("username")).distinct()
+        known = materialize(current.filter("fact = 'admin'").unionByName(
+            current.filter("fact IN ('name', 'login')").join(asked_names, "username", "left_semi")))
+
+        events = decided.join(
+            asked.select(F.col("session_id").alias("concerned")), in_concerned, "left_anti").unionByName(decide(asked, known))
+        before, changes = changes, materialize(_changes(applied, events))
+        settled = _changes(before, changes).isEmpty()
+    return start.unionByName(events), current
 
 
 def _final(settled: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
@@ -276,10 +322,11 @@ def replay(accounts: DataFrame, requests: DataFrame, valid_teams: DataFrame) ->
     """
     changing = distinct_requests(requests.filter(F.col("action").isin(MUTATING_ACTIONS)))
     steps = _steps(changing.select(
-        F.col("request_id").alias("rid"), "action", "user_id", new_account_id(F.col("request_id")).alias("new_id"),
+        F.col("request_id").alias("rid"), F.col("request_id").alias("session_id"), "action", "user_id",
+        new_account_id(F.col("request_id")).alias("new_id"),
         *TEXTS, "confirm_password", "new_username", "team_input", "target_input"), valid_teams).filter(_can_act())
     reachable = steps.select(F.explode(F.array("user_id", "new_id", "target")).alias("user_id")).distinct()
-    return _final(_settle(accounts, steps, reachable, lambda spans: steps))
+    return _final(_settle(accounts, steps, reachable, lambda asked, spans: asked))
 
 
 def replay_sessions(accounts: DataFrame, console_steps: DataFrame, valid_teams: DataFrame) -> DataFrame:
@@ -367,9 +414,10 @@ def _settle_sessions(
     reachable = accounts.join(typed, ["username", "password"], "left_semi").select("user_id").unionByName(
         steps.select(F.explode(F.array("new_id", "target")).alias("user_id"))).distinct()
 
-    def acting(spans: DataFrame) -> DataFrame:
+    def acting(asked: DataFrame, spans: DataFrame) -> DataFrame:
         before = Window.partitionBy("session_id").orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
-        known = steps.join(_successful_logins(typed, spans), "rid", "left").withColumn(
+        typed = asked.filter(F.col("action") == "log_in")
+        known = asked.join(_successful_logins(typed, spans), "rid", "left").withColumn(
             "user_id", F.last("logged_in", ignorenulls=True).over(before))
         return known.drop("logged_in").filter((F.col("action") != "log_in") & _can_act())
 

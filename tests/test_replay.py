@@ -57,6 +57,24 @@ def test_new_accounts_act_like_any_other(spark):
     assert (-3, "newer", "p2", "N", "W", 5000, "user") in want and not any(r[0] in (-5, -8) for r in want)
 
 
+def test_late_turns_apply_only_accounts_with_changed_requests(spark, monkeypatch):
+    """Each rename waits for the name that the one before would have freed, had "ann" not been taken."""
+    teams = spark.createDataFrame([(5000,)], "team_id bigint")
+    rows = [req(i, "sign_up", username=f"u{i}", password="p", first_name="N", last_name="A") for i in range(1, 301)]
+    rows += [req(301, "change_username", user_id=-2, new_username="ann")]
+    rows += [req(300 + i, "change_username", user_id=-i - 1, new_username=f"u{i - 1}") for i in range(2, 6)]
+    applied, account_spans = [], ops.account_spans
+
+    def counted(events, *args):
+        applied.append(events.count())
+        return account_spans(events, *args)
+
+    monkeypatch.setattr(ops, "account_spans", counted)
+    got = ops.replay(accounts(spark), requests(spark, rows), teams)
+    assert_same_rows(got.collect(), reference_replay(ACCOUNTS, [dict(zip(_fields(), r)) for r in rows], {5000}))
+    assert max(applied) > 300 and len(applied) > 4 and max(applied[3:]) < 20
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_sessions_match_reference_on_tables(spark, data_root, name):
     base = os.path.join(data_root, name)
