@@ -111,6 +111,7 @@ def refresh_partitions(fresh: DataFrame, table_path: str) -> None:
         fresh.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**store.MOVED_BY_TASKS)
         .partitionBy(*PARTITIONS)
         .parquet(table_path)
     )

@@ -27,6 +27,10 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Each task moves its files into place, not one process those of all tasks at the end. Until
+# its commit row is there nobody reads a version, so a write that fails half-way does no harm.
+MOVED_BY_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def _new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -54,7 +58,7 @@ def write_version(
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
-    writer = writer_df.write.mode("errorifexists").format(fmt)
+    writer = writer_df.write.mode("errorifexists").format(fmt).options(**MOVED_BY_TASKS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "json":

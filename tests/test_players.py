@@ -248,6 +248,33 @@ def test_a_refresh_that_fails_leaves_the_old_table(spark, sf0001, scratch, monke
     assert store.read_current(spark, scratch, "players").count() == len(old)
 
 
+def test_tasks_move_their_own_files_into_a_version(spark, scratch):
+    """The first task's file is in place though the second one fails, and nobody reads that version."""
+    import glob
+    import time
+
+    from matchday.sources import store
+
+    def second_fails(batches):
+        for batch in batches:
+            if batch.column("id")[0].as_py():
+                time.sleep(4)
+                raise OSError("disk full")
+            yield batch
+
+    conf, name = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.algorithm.version"
+    usual = conf.get(name)
+    conf.set(name, "1")
+    try:
+        with pytest.raises(Exception, match="disk full"):
+            store.write_version(spark.range(0, 2, 1, 2).mapInArrow(second_fails, "id long"), scratch, "numbers")
+    finally:
+        conf.set(name, usual)
+    assert len(glob.glob(f"{scratch}/numbers/*/*.parquet")) == 1
+    with pytest.raises(FileNotFoundError):
+        store.read_current(spark, scratch, "numbers")
+
+
 def test_partial_refresh_replaces_only_new_partitions(spark, sf001, scratch):
     import os
     pages = jobs.tables.player_pages(spark, sf001)
