@@ -12,7 +12,7 @@ replay alternates two steps until nothing changes:
 
 A decision depends only on earlier requests, so each turn settles at least one more
 link of every chain of dependent requests, and the settled result is the sequential
-one. Once a turn changes little, later ones apply only the accounts whose requests
+one, wherever the turns start; those of console sessions start from a guess of who acts. Once a turn changes little, later ones apply only the accounts whose requests
 changed since, and decide only the sessions that name them. Accounts that no request
 can reach take no part until the end. Every turn is checkpointed to the shared folder,
 so lineage stays short.
@@ -221,11 +221,14 @@ def _changes(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def _settle(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
-            acting: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+            acting: Callable[[DataFrame, DataFrame], DataFrame],
+            guess: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All events that take effect, what accounts held then, and the stored rows that no step reaches.
 
     ``reachable`` has the account ids that steps can act on, and ``acting`` gives
     the steps of whole sessions with their acting user_id, from what accounts held in the last turn.
+    ``guess`` gives likely ones for the first turn, from the stored rows; the nearer they are, the fewer
+    turns follow, and the result is the same.
     """
     stored = accounts.select(*ACCOUNT_COLUMNS)
     quiet = stored.join(reachable, "user_id", "left_anti")
@@ -242,6 +245,9 @@ def _settle(accounts: DataFrame, steps: DataFrame, reachable: DataFrame,
 
     spans = materialize(account_spans(start))
     applied = start.limit(0)
+    if guess is not None:
+        applied = materialize(_events(_accepted(guess(start), spans, quiet_names)).select(*EVENT_COLUMNS))
+        spans = materialize(account_spans(start.unionByName(applied)))
     while True:
         decided = decide(steps, spans)
         changes = materialize(_changes(applied, decided))
@@ -414,11 +420,21 @@ def _settle_sessions(
     reachable = accounts.join(typed, ["username", "password"], "left_semi").select("user_id").unionByName(
         steps.select(F.explode(F.array("new_id", "target")).alias("user_id"))).distinct()
 
-    def acting(asked: DataFrame, spans: DataFrame) -> DataFrame:
+    def act(asked: DataFrame, opened: DataFrame) -> DataFrame:
         before = Window.partitionBy("session_id").orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
-        typed = asked.filter(F.col("action") == "log_in")
-        known = asked.join(_successful_logins(typed, spans), "rid", "left").withColumn(
-            "user_id", F.last("logged_in", ignorenulls=True).over(before))
+        known = asked.join(opened, "rid", "left").withColumn("user_id", F.last("logged_in", ignorenulls=True).over(before))
         return known.drop("logged_in").filter((F.col("action") != "log_in") & _can_act())
 
-    return _settle(accounts, steps, reachable, acting)
+    def acting(asked: DataFrame, spans: DataFrame) -> DataFrame:
+        return act(asked, _successful_logins(asked.filter(F.col("action") == "log_in"), spans))
+
+    def guess(start: DataFrame) -> DataFrame:
+        """Steps as if every log-in opened the account that last took its username, whatever the password."""
+        taken = start.select("username", "rid", F.col("user_id").alias("owner")).unionByName(
+            steps.filter(F.col("action").isin(NEW_ACCOUNT_ACTIONS)).select("username", "rid", F.col("new_id").alias("owner")))
+        earlier = Window.partitionBy("username").orderBy("rid")
+        opened = typed.select("username", "rid").unionByName(taken, allowMissingColumns=True).withColumn(
+            "logged_in", F.last("owner", ignorenulls=True).over(earlier)).filter("owner IS NULL").select("rid", "logged_in")
+        return act(steps, opened)
+
+    return _settle(accounts, steps, reachable, acting, guess)

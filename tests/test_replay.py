@@ -1,7 +1,9 @@
+import datetime as dt
 import os
 
 import pytest
 
+from matchday import schemas
 from matchday.operators import replay as ops
 from matchday.operators.accounts import latest_season_teams
 from matchday.plans.standings import current_standings
@@ -75,6 +77,23 @@ def test_late_turns_apply_only_accounts_with_changed_requests(spark, monkeypatch
     assert max(applied) > 300 and len(applied) > 4 and max(applied[3:]) < 20
 
 
+def test_a_chain_of_log_ins_with_new_passwords_takes_few_turns(spark, monkeypatch):
+    """Each session logs in with the password that the one before has set (all made up for the test)."""
+    base = dict.fromkeys(schemas.CONSOLE_STEP.fieldNames())
+    typed = [(1, "sign_up", {"new_user_id": 9, "username": "new", "password": "p1", "first_name": "N", "last_name": "A"})]
+    for i in range(1, 7):
+        typed += [(i, "log_in", {"username": "new", "password": f"p{i}"}), (i, "change_password", {
+            "password": f"p{i}", "new_password": f"p{i + 1}", "confirm_password": f"p{i + 1}"})]
+    steps = spark.createDataFrame([
+        tuple((base | {"step_id": i, "session_id": session, "typed_at": dt.datetime(2021, 9, 1), "action": action} | more).values())
+        for i, (session, action, more) in enumerate(typed, 1)], schemas.CONSOLE_STEP)
+    turns, account_spans = [], ops.account_spans
+    monkeypatch.setattr(ops, "account_spans", lambda *args: turns.append(1) or account_spans(*args))
+    got = ops.replay_sessions(accounts(spark), steps, spark.createDataFrame([(5000,)], "team_id bigint"))
+    assert [row.password for row in got.collect() if row.user_id == 9] == ["p7"]
+    assert len(turns) <= 3
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_sessions_match_reference_on_tables(spark, data_root, name):
     base = os.path.join(data_root, name)
