@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -210,6 +211,16 @@ def test_scores_equal_a_plain_model_and_probabilities_sum_to_one(docs, empty, te
     assert all(row.score == 0 for row in ngram_model.score_texts(docs.where("text = ''"), untrained).collect())
 
 
+def test_a_model_takes_few_bytes_for_each_run_of_words(spark):
+    """Invented texts of 200,000 words, drawn from 5,000 different ones."""
+    draw = random.Random(3)
+    texts = [[f"w{draw.randrange(5_000)}" for _ in range(1_000)] for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    folder = Path(ngram_model.train(docs).triples.folder.removeprefix("file:")).parent
+    runs = {run for t in texts for run in zip(t, t[1:], t[2:])}
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file()) < 15 * len(runs)
+
+
 def test_words_beside_a_very_frequent_one_are_counted_apart(spark):
     """Invented text of 300,000 different words with the same word before each."""
     text = " ".join(f"the w{i}" for i in range(300_000))
